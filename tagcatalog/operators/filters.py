@@ -206,6 +206,7 @@ def files_for_samples(cat: Catalog, samples: DataFrame) -> DataFrame:
     return (cat.sample_file.select("sample_id", "file_id")
             .join(samples.select("sample_id").distinct(), "sample_id", "left_semi")
             .join(cat.file.select(F.col("id").alias("file_id"), "full_path"), "file_id", "inner")
+            .select("sample_id", "file_id", "full_path")
             .distinct())
 
 
