@@ -244,10 +244,12 @@ def manifest_by_species_name(cat: Catalog, names: Sequence[str], storage: int =
               .join(ff.where(F.col("qc_ok") & ~F.col("rnd")), "file_id", "left_semi"))
     chosen = drop_superseded(chosen, cat)
     joined = {"codes": SAMPLE_CODE, "names": SUPPLIER_NAME, "taxa": TAXON}
-    aggs = [F.expr(f"listagg(DISTINCT CASE WHEN tag_id = {t} THEN value END, ',') WITHIN GROUP (ORDER BY "
-                   f"CASE WHEN tag_id = {t} THEN value END)").alias(n) for n, t in joined.items()]
+    aggs = [F.expr(f"listagg(CASE WHEN tag_id = {t} THEN value END, ',') WITHIN GROUP (ORDER BY value)").alias(n)
+            for n, t in joined.items()]
     vals = (cat.sample_file.select("sample_id", "file_id").join(chosen.select("file_id"), "file_id", "left_semi")
-            .join(cat.sample_tag.where(F.col("tag_id").isin(list(joined.values()))), "sample_id", "inner")
+            .join(cat.sample_tag.where(F.col("tag_id").isin(list(joined.values()))).select("sample_id", "tag_id", "value"),
+                  "sample_id", "inner")
+            .select("file_id", "tag_id", "value").distinct()
             .groupBy("file_id").agg(*aggs))
     return chosen.join(vals, "file_id", "left").select("file_id", "full_path", *joined.keys())
 
