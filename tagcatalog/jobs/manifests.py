@@ -12,6 +12,8 @@ from tagcatalog.model import load_catalog, load_sources
 from tagcatalog.operators import checks
 from tagcatalog.plans import manifest as mf
 from tagcatalog.plans import source_manifest as sm
+from tagcatalog.session import run_dir
+from tagcatalog.sources.files import read_key_list, write_manifest
 
 RELEASE = mf.ReleaseConfig()
 SPECIES_SPELLINGS = ("Anopheles gambiae", "anopheles gambiae")
@@ -35,8 +37,15 @@ WHERE EXISTS (SELECT 1 FROM catalog_sample s WHERE s.id = l.sample_id)
 
 
 def release_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The flagship release manifest (release 6.2, taxa 5833 and 36329), 27 columns."""
-    return mf.release_manifest(load_catalog(spark, base_dir), RELEASE)
+    """The flagship release manifest (release 6.2, taxa 5833 and 36329), 27 columns.
+
+    The manifest is also written under the shared folder as gzip-compressed tab-separated text
+    with a header, sorted by stored path then sample. It is persisted first so that the write and
+    the caller's use of the returned frame compute it once.
+    """
+    df = mf.release_manifest(load_catalog(spark, base_dir), RELEASE).persist()
+    write_manifest(df, run_dir(spark, "release-manifest"), ["stored_path", "sample"], gzip=True)
+    return df
 
 
 RELEASE_FILTERS_SQL = f"""
@@ -121,6 +130,43 @@ WHERE EXISTS (SELECT 1 FROM catalog_sample s WHERE s.id = l.sample_id)
 """
 
 
+def manifest_for_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sorted distinct (code, path) pairs for a list of sample codes, read from a text file.
+
+    The list holds every sample code ending in '-0' whose number is even, plus every supplier
+    name starting with 'Kwale-'. It is written as tab-separated lines (code, source tag) under the
+    shared folder and read back as a key list, as a hand-made list would be.
+    """
+    cat = load_catalog(spark, base_dir)
+    number = F.regexp_extract("value", r"([0-9]+)-0$", 1)
+    chosen = cat.sample_tag.where(
+        ((F.col("tag_id") == 3561) & F.col("value").endswith("-0") & (number != "")
+         & (F.pmod(number.cast("decimal(38,0)"), F.lit(2)) == 0))
+        | ((F.col("tag_id") == 3589) & F.col("value").startswith("Kwale-")))
+    path = run_dir(spark, "code-list")
+    chosen.select(F.concat_ws("\t", "value", F.col("tag_id").cast("string")).alias("value")).distinct().write.text(path)
+    return mf.manifest_for_codes(cat, read_key_list(spark, path, "code"))
+
+
+MANIFEST_FOR_CODES_SQL = f"""
+WITH codes AS (
+  SELECT DISTINCT value AS code FROM sample_tag
+  WHERE (tag_id = 3561 AND value LIKE '%-0' AND regexp_extract(value, '([0-9]+)-0$', 1) <> ''
+         AND TRY_CAST(regexp_extract(value, '([0-9]+)-0$', 1) AS HUGEINT) % 2 = 0)
+     OR (tag_id = 3589 AND starts_with(value, 'Kwale-')))
+SELECT DISTINCT t.value AS code, f.full_path AS path
+FROM sample_file l JOIN catalog_file f ON f.id = l.file_id
+JOIN sample_tag t ON t.sample_id = l.sample_id AND t.tag_id IN (3561, 3589)
+WHERE t.value IN (SELECT code FROM codes)
+  AND (f.full_path LIKE '%.bam' OR f.full_path LIKE '%.cram')
+  AND NOT contains(lower(f.full_path), '_phix') AND NOT contains(lower(f.full_path), '_human')
+  AND NOT contains(lower(f.full_path), '#0.')
+  AND NOT {sql_superseded('l.file_id')}
+  AND {sql_fhas('l.file_id', 3581, "t.value = '1'")}
+ORDER BY code, path
+"""
+
+
 def manifest_by_species_name(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per storage-1 file of samples spelled as Anopheles gambiae, with codes, names and taxa joined."""
     return mf.manifest_by_species_name(load_catalog(spark, base_dir), SPECIES_SPELLINGS)
@@ -221,6 +267,62 @@ FROM c GROUP BY 1
 """
 
 
+def map_study_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each LIMS study's code: the catalog's curated code for the study, else the study name."""
+    cat = load_catalog(spark, base_dir)
+    studies = load_sources(spark, base_dir).lims_study
+    coded = sm.map_study_codes(studies, sm.catalog_study_mapping(cat), study_id="id_study_lims", name="name")
+    return coded.select("id_study_tmp", F.col("study").alias("code"))
+
+
+MAP_STUDY_CODES_SQL = """
+WITH m AS (
+  SELECT a.value AS study_id, min(nullif(b.value, '')) AS code
+  FROM sample_tag a JOIN sample_tag b ON b.sample_id = a.sample_id AND b.tag_id = 3604
+  WHERE a.tag_id = 3560 GROUP BY a.value)
+SELECT s.id_study_tmp, coalesce((SELECT m.code FROM m WHERE m.study_id = s.id_study_lims), nullif(s.name, '')) AS code
+FROM lims_study s
+"""
+
+
+def _named_lanelets(spark: SparkSession, base_dir: str, cfg: sm.SourceConfig):
+    cat = load_catalog(spark, base_dir)
+    src = load_sources(spark, base_dir)
+    study, taxon, sample = sm.catalog_exceptions(cat)
+    named = (sm.lanelet_facts(src, cfg, taxon).transform(lambda d: sm.derive_filename(d, cfg.rules))
+             .transform(lambda d: sm.map_study_codes(d, sm.catalog_study_mapping(cat))))
+    return cat, src, named, (study, taxon, sample)
+
+
+def apply_exceptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Source-built lanelets with the catalog's curated study, taxon and sample applied by file name.
+
+    The catalog is the curated source: where it holds a study code, taxon or sample code for a
+    stored file, that value replaces the LIMS one, and a file the catalog puts under a taxon that
+    is not wanted is dropped. A lanelet outside the wanted taxa is kept when the catalog's taxon
+    for its file rescues it.
+    """
+    cfg = sm.SourceConfig()
+    _, _, named, (study, taxon, sample) = _named_lanelets(spark, base_dir, cfg)
+    out = sm.apply_exceptions(named, cfg, study, taxon, sample)
+    return out.select("id_iseq_flowcell_tmp", "name", "study", "taxon_id", "sample", "id_run", "position", "tag_index")
+
+
+def append_missing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Source-built lanelets plus the catalog files of the wanted taxa whose name no LIMS lanelet derives.
+
+    Those files are the ones the LIMS lacks; they are appended as they are, without
+    de-duplication, marked ``origin = 'catalog'`` (LIMS rows are ``'lims'``).
+    """
+    cfg = sm.SourceConfig()
+    cat, src, named, (study, taxon, sample) = _named_lanelets(spark, base_dir, cfg)
+    lims = sm.apply_exceptions(named, cfg, study, taxon, sample).withColumn("origin", F.lit("lims"))
+    all_names = sm.lanelet_names(src).select("name")
+    missing = sm.catalog_missing_files(cat, all_names, cfg).withColumn("origin", F.lit("catalog"))
+    out = sm.append_missing(lims, missing, cfg.taxa)
+    return out.select("origin", "name", "study", "taxon_id", "sample", "id_run", "position", "tag_index")
+
+
 def lanelet_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """QC-passed LIMS lanelets of the followed sponsor and the wanted taxa, with run, study and metrics."""
     return sm.lanelet_facts(load_sources(spark, base_dir), sm.SourceConfig())

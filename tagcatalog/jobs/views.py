@@ -41,6 +41,19 @@ WHERE EXISTS (SELECT 1 FROM catalog_sample s WHERE s.id = l.sample_id)
 """
 
 
+def pivot_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both pivot views in one frame: one row per file or sample (``entity``, ``entity_id``).
+
+    Tag columns are the union of both views' columns; a tag that only one kind of entity carries
+    is NULL on the other kind's rows. Files also carry ``full_path``.
+    """
+    cat = load_catalog(spark, base_dir)
+    files = views.pivot_tags(cat, "file").withColumnRenamed("file_id", "entity_id")
+    samples = views.pivot_tags(cat, "sample").withColumnRenamed("sample_id", "entity_id")
+    return (files.select(F.lit("file").alias("entity"), "*")
+            .unionByName(samples.select(F.lit("sample").alias("entity"), "*"), allowMissingColumns=True))
+
+
 def pivot_file_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per catalog file, one column per pivoted tag in use, multi-values joined with '|'."""
     return views.pivot_tags(load_catalog(spark, base_dir), "file")

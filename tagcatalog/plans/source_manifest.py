@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tagcatalog.functions.naming import DEFAULT_RULES, NamingRules, archive_name, basename, lanelet_filename, valid_study_code
 from tagcatalog.functions.values import as_int
-from tagcatalog.model import Sources
+from tagcatalog.model import LIMS_STUDY_ID, SAMPLE_CODE, STUDY_CODE, TAXON, Catalog, Sources
 from tagcatalog.operators.enrich import attach_run
 from tagcatalog.sources.listing import avu_value, latest_listed_files
 
@@ -247,3 +247,64 @@ def source_manifest(src: Sources, cfg: SourceConfig = SourceConfig(), exc: Excep
     df = join_archive(valid, src.archive_submission, "name", cfg.rules)
     df = df.join(listed_reads(src.listing), "name", "left")
     return finalize_manifest(df, cfg)
+
+
+def catalog_study_mapping(cat: Catalog) -> DataFrame:
+    """The catalog's curated study codes by LIMS study id: seqscape_study_id, alfresco_study_code.
+
+    Pairs the LIMS study id tag with the study code tag of the same sample; per study id the
+    smallest code is kept. Grouped passes over the sample tags only, no join between tag rows.
+    """
+    per_sample = (cat.sample_tag.where(F.col("tag_id").isin(LIMS_STUDY_ID, STUDY_CODE))
+                  .groupBy("sample_id")
+                  .agg(F.collect_set(F.when(F.col("tag_id") == LIMS_STUDY_ID, F.col("value"))).alias("study_ids"),
+                       F.min(F.when(F.col("tag_id") == STUDY_CODE, F.col("value"))).alias("code")))
+    # The smallest code over all (study id, code) pairs of a study id equals the smallest of each
+    # sample's smallest code, so each sample's ids are exploded against one code: no pair blow-up.
+    return (per_sample.where(F.col("code").isNotNull())
+            .select(F.explode("study_ids").alias("study_id"), "code")
+            .groupBy(F.col("study_id").alias("seqscape_study_id"))
+            .agg(F.min("code").alias("alfresco_study_code")))
+
+
+def catalog_exceptions(cat: Catalog) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The catalog's curated study, taxon and sample of each stored file, as exception tables.
+
+    Returns (study, taxon, sample) tables keyed by ``irods_filename``, each holding the smallest
+    curated value among the samples linked to the file; a file without the tag is not listed.
+    """
+    tags = {"alfresco_study_code": STUDY_CODE, "taxon": TAXON, "sample_id": SAMPLE_CODE}
+    per_sample = (cat.sample_tag.where(F.col("tag_id").isin(list(tags.values())))
+                  .groupBy("sample_id")
+                  .agg(*[F.min(F.when(F.col("tag_id") == t, F.col("value"))).alias(f"_{n}") for n, t in tags.items()]))
+    per_file = (cat.sample_file.select("sample_id", "file_id").join(per_sample, "sample_id", "inner")
+                .join(cat.file.select(F.col("id").alias("file_id"), F.col("filename").alias("irods_filename")),
+                      "file_id", "inner")
+                .groupBy("irods_filename")
+                .agg(*[F.min(f"_{n}").alias(n) for n in tags]))
+    study = per_file.where(F.col("alfresco_study_code").isNotNull()).select("irods_filename", "alfresco_study_code")
+    taxon = (per_file.select("irods_filename", as_int("taxon").alias("taxon_id"))
+             .where(F.col("taxon_id").isNotNull()))
+    sample = per_file.where(F.col("sample_id").isNotNull()).select("irods_filename", "sample_id")
+    return study, taxon, sample
+
+
+def catalog_missing_files(cat: Catalog, named: DataFrame, cfg: SourceConfig = SourceConfig()) -> DataFrame:
+    """Catalog BAM/CRAM files of the wanted taxa whose name no LIMS lanelet derives: the files the LIMS lacks.
+
+    ``named`` holds the derived lanelet names (column ``name``). Output columns: irods_filename,
+    sample_id (curated code), alfresco_study_code and taxon_id, one row per linked sample.
+    """
+    tags = {"sample_id": SAMPLE_CODE, "alfresco_study_code": STUDY_CODE, "taxon": TAXON}
+    per_sample = (cat.sample_tag.where(F.col("tag_id").isin(list(tags.values())))
+                  .groupBy("sample_id")
+                  .agg(*[F.min(F.when(F.col("tag_id") == t, F.col("value"))).alias(f"_{n}") for n, t in tags.items()]))
+    files = (cat.file.select(F.col("id").alias("file_id"), F.col("filename").alias("irods_filename"))
+             .where(F.col("irods_filename").endswith(".bam") | F.col("irods_filename").endswith(".cram"))
+             .join(named.select(F.col("name").alias("irods_filename")), "irods_filename", "left_anti"))
+    return (cat.sample_file.select("sample_id", "file_id").join(files, "file_id", "inner")
+            .join(per_sample, "sample_id", "inner")
+            .select("irods_filename", F.col("_sample_id").alias("sample_id"),
+                    F.col("_alfresco_study_code").alias("alfresco_study_code"),
+                    as_int("_taxon").alias("taxon_id"))
+            .where(F.col("taxon_id").isin([int(t) for t in cfg.taxa])))
