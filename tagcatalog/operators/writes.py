@@ -207,31 +207,28 @@ def _projection(df: DataFrame, table: str, prefix: str) -> DataFrame:
 
     return df.select(F.col("id").alias("table_id"),
                      c(subj, "bigint").alias(f"{prefix}subject"), c(subj2, "bigint").alias(f"{prefix}subject2"),
-                     c(tag, "bigint").alias(f"{prefix}tag"), c(value, "string").alias(f"{prefix}value"))
+                     c(tag, "bigint").alias(f"{prefix}tag"), c(value, "string").alias(f"{prefix}value"),
+                     F.lit(True).alias(f"{prefix}present"))
 
 
 def change_log(before: DataFrame, after: DataFrame, table: str, user: str, now: Column) -> DataFrame:
     """One audit row per row inserted, updated or deleted between two snapshots of a table.
 
-    Inserts and updates log the new row, deletes the old one; unchanged rows log nothing. A full
-    outer join on the row id with null-safe comparisons finds the changes.
+    Inserts and updates log the new row, deletes the old one; unchanged rows log nothing. One
+    full outer join on the row id, with a presence marker on each side and null-safe comparisons
+    of the logged fields, finds every change in a single shuffle of each snapshot.
     """
-    b = _projection(before, table, "b_")
-    a = _projection(after, table, "a_")
-    j = b.join(a, "table_id", "full_outer")
+    j = _projection(before, table, "b_").join(_projection(after, table, "a_"), "table_id", "full_outer")
     cols = ("subject", "subject2", "tag", "value")
     changed = F.lit(False)
     for c in cols:
         changed = changed | ~F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}"))
-    b_ids = before.select(F.col("id").alias("table_id"), F.lit(True).alias("_in_b"))
-    a_ids = after.select(F.col("id").alias("table_id"), F.lit(True).alias("_in_a"))
-    j = j.join(b_ids, "table_id", "left").join(a_ids, "table_id", "left")
-    action = (F.when(F.col("_in_a").isNull(), F.lit("delete"))
-              .when(F.col("_in_b").isNull(), F.lit("insert"))
+    action = (F.when(F.col("a_present").isNull(), F.lit("delete"))
+              .when(F.col("b_present").isNull(), F.lit("insert"))
               .when(changed, F.lit("update")))
 
     def src(c: str) -> Column:
-        return F.when(F.col("_in_a").isNull(), F.col(f"b_{c}")).otherwise(F.col(f"a_{c}"))
+        return F.when(F.col("a_present").isNull(), F.col(f"b_{c}")).otherwise(F.col(f"a_{c}"))
 
     return (j.withColumn("action", action).where(F.col("action").isNotNull())
             .select(F.lit(table).alias("table_name"), "table_id",
@@ -240,6 +237,22 @@ def change_log(before: DataFrame, after: DataFrame, table: str, user: str, now:
                     now.alias("edit_date"), F.lit(user).alias("edit_user")))
 
 
+def apply_link_corrections(cat: Catalog, edits: DataFrame) -> DataFrame:
+    """The sample-file links after annotated manual edits, as a new snapshot.
+
+    ``edits`` rows: sample_id, file_id, action ('insert' or 'delete'), edited_at and note_id. Per
+    pair the latest edit wins; a delete removes the link, an insert adds it if absent.
+    """
+    last = (edits.groupBy("sample_id", "file_id")
+            .agg(F.max(F.struct("edited_at", "action", "note_id")).alias("e"))
+            .select("sample_id", "file_id", "e.action", "e.note_id"))
+    kept = cat.sample_file.join(last.where(F.col("action") == "delete").select("sample_id", "file_id"),
+                                ["sample_id", "file_id"], "left_anti")
+    wanted = last.where(F.col("action") == "insert")
+    added = wanted.join(kept.select("sample_id", "file_id"), ["sample_id", "file_id"], "left_anti")
+    return kept.unionByName(link_rows(added, F.col("note_id")))
+
+
 def resolve_by_precedence(cat: Catalog, entity: str, ranks: Mapping[int, int]) -> DataFrame:
     """Per (entity, tag), the rows written under the best-ranked provenance note.
 

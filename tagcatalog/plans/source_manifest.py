@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tagcatalog.functions.naming import DEFAULT_RULES, NamingRules, archive_name, basename, lanelet_filename, valid_study_code
 from tagcatalog.functions.values import as_int
 from tagcatalog.model import LIMS_STUDY_ID, SAMPLE_CODE, STUDY_CODE, TAXON, Catalog, Sources
-from tagcatalog.operators.enrich import attach_run
+from tagcatalog.operators.enrich import attach_run, file_run_lane
 from tagcatalog.sources.listing import avu_value, latest_listed_files
 
 SOURCE_COLUMNS = (
@@ -272,6 +272,8 @@ def catalog_exceptions(cat: Catalog) -> tuple[DataFrame, DataFrame, DataFrame]:
 
     Returns (study, taxon, sample) tables keyed by ``irods_filename``, each holding the smallest
     curated value among the samples linked to the file; a file without the tag is not listed.
+    The taxon table also carries the file's lanelet key (id_run, position, tag_index) from its
+    run, lane and index tags, so that it can rescue lanelets of other taxa.
     """
     tags = {"alfresco_study_code": STUDY_CODE, "taxon": TAXON, "sample_id": SAMPLE_CODE}
     per_sample = (cat.sample_tag.where(F.col("tag_id").isin(list(tags.values())))
@@ -283,8 +285,15 @@ def catalog_exceptions(cat: Catalog) -> tuple[DataFrame, DataFrame, DataFrame]:
                 .groupBy("irods_filename")
                 .agg(*[F.min(f"_{n}").alias(n) for n in tags]))
     study = per_file.where(F.col("alfresco_study_code").isNotNull()).select("irods_filename", "alfresco_study_code")
+    keys = (file_run_lane(cat, with_index=True).withColumnRenamed("lane", "position")
+            .join(cat.file.select(F.col("id").alias("file_id"), F.col("filename").alias("irods_filename")), "file_id", "inner")
+            .groupBy("irods_filename")
+            .agg(F.min(F.struct("id_run", "position", "tag_index")).alias("k"))
+            .select("irods_filename", "k.id_run", F.col("k.position").cast("int").alias("position"),
+                    F.col("k.tag_index").cast("int").alias("tag_index")))
     taxon = (per_file.select("irods_filename", as_int("taxon").alias("taxon_id"))
-             .where(F.col("taxon_id").isNotNull()))
+             .where(F.col("taxon_id").isNotNull())
+             .join(keys, "irods_filename", "left"))
     sample = per_file.where(F.col("sample_id").isNotNull()).select("irods_filename", "sample_id")
     return study, taxon, sample
 
