@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagcatalog.functions.values import norm
 from tagcatalog.model import SAMPLE_CODE, Catalog
+from tagcatalog.operators.views import dictionary
 
 
 def orphan_files(cat: Catalog) -> DataFrame:
@@ -46,7 +47,7 @@ def tag_cardinality_violations(cat: Catalog, entity: str) -> DataFrame:
     minimum is at least 1 is reported with count 0; those candidates are generated per entity from
     the (dictionary-sized) list of such tags, not by a cross join.
     """
-    bounds = F.broadcast(_bounds(cat, entity))
+    bounds = dictionary(_bounds(cat, entity))
     counts = (cat.tag_table(entity).join(bounds.select("tag_id"), "tag_id", "left_semi")
               .groupBy("entity_id", "tag_id").agg(F.count(F.lit(1)).alias("count")))
     over_under = (counts.join(bounds, "tag_id", "inner")
@@ -80,7 +81,7 @@ def sanity_report(cat: Catalog) -> DataFrame:
         checks = _bounds(cat, entity).select("tag_id")
         found = (tag_cardinality_violations(cat, entity).groupBy("tag_id")
                  .agg(F.count_distinct("entity_id").alias("violations")))
-        parts.append(F.broadcast(checks).join(found, "tag_id", "left")
+        parts.append(dictionary(checks).join(found, "tag_id", "left")
                      .select(F.concat(F.lit(entity + ":"), F.col("tag_id").cast("string")).alias("check"),
                              F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")))
     out = parts[0]

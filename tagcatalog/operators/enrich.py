@@ -21,7 +21,7 @@ from tagcatalog.model import (
     SUBMISSION_ACCESSION, SUBMISSION_ID, TAG_INDEX, Catalog,
 )
 from tagcatalog.sources.listing import AVU, LISTED_OBJECT, file_avus
-from tagcatalog.operators.views import smallest
+from tagcatalog.operators.views import dictionary, smallest
 from pyspark.sql import types as T
 
 # Listing attribute -> file tag id. Other attributes are ignored.
@@ -179,7 +179,7 @@ def listing_to_tags(files: DataFrame, mapping: DataFrame, sample_mapping: Option
     """
     avus = file_avus(files.select("full_path", "id_sample_lims", "avus")).where(
         F.col("value").isNotNull() & (F.col("value") != ""))
-    m = F.broadcast(mapping)
+    m = dictionary(mapping)
     file_rows = (avus.join(m, "attribute", "inner")
                  .select(F.lit("file").alias("entity"), F.col("full_path").alias("entity_key"), "tag_id", "value"))
     base = files.select("full_path", "size")
@@ -190,7 +190,7 @@ def listing_to_tags(files: DataFrame, mapping: DataFrame, sample_mapping: Option
         F.lit(SIZE).cast("bigint").alias("tag_id"), F.col("size").cast("string").alias("value"))
     out = file_rows.unionByName(flags).unionByName(sizes)
     if sample_mapping is not None:
-        out = out.unionByName(avus.join(F.broadcast(sample_mapping), "attribute", "inner").select(
+        out = out.unionByName(avus.join(dictionary(sample_mapping), "attribute", "inner").select(
             F.lit("sample").alias("entity"), F.col("id_sample_lims").alias("entity_key"), "tag_id", "value"))
     return out.distinct()
 

@@ -16,13 +16,19 @@ from tagcatalog.functions.values import as_int
 from tagcatalog.model import SIZE, TOTAL_READS, Catalog
 
 
-def dictionary(df: DataFrame) -> DataFrame:
-    """Mark a dictionary-sized table (tags, notes, mappings) for broadcast.
+# Largest table that is sent whole to every task as the small side of a join.
+DICTIONARY_ROW_LIMIT = 100_000
 
-    These tables have one row per attribute or provenance note, not per file, so their size is
-    bounded by the dictionary, not by the data.
+
+def dictionary(df: DataFrame, max_rows: int = DICTIONARY_ROW_LIMIT) -> DataFrame:
+    """Mark a dictionary-sized table (tags, mappings, block lists) for broadcast, after checking its size.
+
+    Such tables have one row per attribute, not per file. The check reads at most ``max_rows + 1``
+    rows; a larger table is returned unmarked and Spark chooses the join strategy itself.
     """
-    return F.broadcast(df)
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
 
 
 def tag_rows(cat: Catalog, entity: str, tag_ids: Optional[Sequence[int]] = None) -> DataFrame:

@@ -17,6 +17,7 @@ from tagcatalog.functions.naming import extension
 from tagcatalog.functions.values import norm
 from tagcatalog.model import FILE_TYPE, LIMS_SAMPLE_ID, LIMS_STUDY_ID, Catalog
 from tagcatalog.operators.filters import same_data_pairs
+from tagcatalog.operators.views import dictionary
 
 POSITIVE_LONG = 0x7FFFFFFFFFFFFFFF
 
@@ -34,7 +35,7 @@ def normalise_tag_name(name) -> Column:
 
 def resolve_tags(rows: DataFrame, tags: DataFrame, name_col: str = "name") -> DataFrame:
     """Tag name to tag id; names matching no tag come back with a NULL id and ``rejected`` true."""
-    d = F.broadcast(tags.select(F.col("id").alias("tag_id"), F.col("name").alias("_tag_name")))
+    d = dictionary(tags.select(F.col("id").alias("tag_id"), F.col("name").alias("_tag_name")))
     return (rows.join(d, normalise_tag_name(name_col) == F.col("_tag_name"), "left")
             .drop("_tag_name")
             .withColumn("rejected", F.col("tag_id").isNull()))

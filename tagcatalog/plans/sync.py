@@ -145,33 +145,40 @@ class SyncRun:
         self.note_id = int(notes.select("id").first()["id"])
 
 
-def sync_catalog(spark: SparkSession, store: CatalogStore, src: Sources, params: SyncParams = SyncParams(),
-                 run_id: str = "run") -> SyncResult:
-    """Run the whole sync once. Returns the files it registered and per-stage counts."""
-    run = SyncRun(spark, store, src, params, run_id)
-    p = params
-    run.register_note(1)
+@dataclass
+class WorkSet:
+    """What a run looks at, fixed when the run starts: flowcell rows (with ``reason``) and LIMS sample ids."""
 
+    flowcells: DataFrame
+    samples: DataFrame
+    old_mark: Optional[str]
+
+
+def start_stages(run: SyncRun) -> WorkSet:
+    """Stages 1-2: the run's note, its work set, and new samples with their LIMS sample and study tags."""
+    src, p = run.src, run.params
+    run.register_note(1)
     cat = run.cat(2)
-    old_mark_text = saved_mark(store, p.mark)
+    old_mark_text = saved_mark(run.store, p.mark)
     old_mark = ts_literal(old_mark_text) if old_mark_text else None
-    store.put("quarantine", lst.rejected_fetches(src.listing), run_id)
     flowcells = work_flowcells(cat, src, p, old_mark).join(
-        src.lims_sample.select("id_sample_tmp"), "id_sample_tmp", "left_semi")
-    flowcells = flowcells.cache()
+        src.lims_sample.select("id_sample_tmp"), "id_sample_tmp", "left_semi").cache()
     samples = work_samples(cat, flowcells)
-    fc_run = enrich.attach_run(src.lims_flowcell, src.lane_metrics)
-
-    # New samples and their LIMS sample and study tags.
     new_samples = writes.register_samples(cat, flowcells.drop("id_sample_lims"), src.lims_sample, src.lims_study)
     sample_rows, sample_tags = writes.new_sample_rows(new_samples, F.lit(run.note_id))
     run.add(2, "sample", sample_rows)
     run.add(2, "sample_tag", sample_tags, entity="sample", label="sample_tag:new_samples")
+    return WorkSet(flowcells, samples, old_mark_text)
 
-    # Files of the work samples' latest listing: register, link, tag.
-    files = listed_work_files(src.listing, samples).cache()
-    registered = registered_files(cat, files, fc_run, p.storage)
-    reg_path = store.put("registered", registered, run_id)
+
+def listing_stages(run: SyncRun, work: WorkSet, files: DataFrame, registered: DataFrame, fc_run: DataFrame) -> str:
+    """Stages 3-8 for the listed files of work samples: register files, link, tag, store JSON, update pending.
+
+    ``registered`` is the run's output rows (see ``registered_files``); it is written first and its
+    path returned. ``files`` are admitted files of each work sample's latest fetch, with lanelet keys.
+    """
+    src, p, store = run.src, run.params, run.store
+    reg_path = store.put("registered", registered, run.run)
     cat = run.cat(3)
     reg = writes.register_files(cat, files.select("full_path", F.col("data_object").alias("filename")), p.storage)
     run.add(3, "file", writes.new_file_rows(reg, F.lit(run.note_id), run.now, p.storage))
@@ -202,15 +209,21 @@ def sync_catalog(spark: SparkSession, store: CatalogStore, src: Sources, params:
 
     # Pending flowcell rows: seen this run, resolved by any listed lanelet; never returns once resolved.
     cat = run.cat(8)
-    seen = (flowcells.where(F.col("id_lims") == SEQUENCING_LIMS).select("id_iseq_flowcell_tmp")
+    seen = (work.flowcells.where(F.col("id_lims") == SEQUENCING_LIMS).select("id_iseq_flowcell_tmp")
             .join(fc_run, "id_iseq_flowcell_tmp", "inner"))
     pending = enrich.update_pending(cat.pending, seen, enrich.listed_lanelets(files))
-    store.put_state("pending", pending, run_id, 8)
+    store.put_state("pending", pending, run.run, 8)
+    return reg_path
+
 
+def catalog_stages(run: SyncRun, work: WorkSet, listing: DataFrame, fc_run: DataFrame) -> None:
+    """Stages 9-17 over the whole catalog: JSON re-fetch, lane metrics, LIMS back-fills, study codes,
+    accessions, same-data relations, and last the mark (which never moves back)."""
+    src, p, store = run.src, run.params, run.store
     # Files whose stored JSON is missing: their samples' listing is read again (before lane metrics).
     cat = run.cat(9)
     missing = enrich.refetch_missing_json(cat).where(F.col("id_sample_lims").isNotNull()).select("id_sample_lims")
-    refetched = (enrich.lanelet_keys(lst.latest_listed_files(src.listing).join(missing, "id_sample_lims", "left_semi"))
+    refetched = (enrich.lanelet_keys(lst.latest_listed_files(listing).join(missing, "id_sample_lims", "left_semi"))
                  .join(_paths(cat, p.storage), "full_path", "inner"))
     rkeys = refetched.where(F.col("id_run").isNotNull() & F.col("lane").isNotNull()).select(
         "full_path", "id_run", "lane", "tag_index").distinct()
@@ -249,12 +262,25 @@ def sync_catalog(spark: SparkSession, store: CatalogStore, src: Sources, params:
                                                   "parent", "child", "relation", F.lit(run.note_id).alias("note_id")))
 
     # The mark is saved last, after every write of the run has succeeded, and never moves back.
-    processed = flowcells.where(F.col("reason") == "changed")
-    base_mark = old_mark if old_mark is not None else F.lit(None).cast("timestamp_ntz")
+    processed = work.flowcells.where(F.col("reason") == "changed")
+    base_mark = ts_literal(work.old_mark) if work.old_mark else F.lit(None).cast("timestamp_ntz")
     new_mark = enrich.advance_mark(processed, base_mark).select(
         F.lit(MARK_KEY).alias("kv_key"), F.date_format("new_mark", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("kv_value"))
-    store.put_state("kv", new_mark, run_id, 17)
-    flowcells.unpersist()
+    store.put_state("kv", new_mark, run.run, 17)
+
+
+def sync_catalog(spark: SparkSession, store: CatalogStore, src: Sources, params: SyncParams = SyncParams(),
+                 run_id: str = "run") -> SyncResult:
+    """Run the whole sync once. Returns the files it registered and per-stage counts."""
+    run = SyncRun(spark, store, src, params, run_id)
+    store.put("quarantine", lst.rejected_fetches(src.listing), run_id)
+    work = start_stages(run)
+    fc_run = enrich.attach_run(src.lims_flowcell, src.lane_metrics)
+    files = listed_work_files(src.listing, work.samples).cache()
+    registered = registered_files(run.cat(3), files, fc_run, params.storage)
+    reg_path = listing_stages(run, work, files, registered, fc_run)
+    catalog_stages(run, work, src.listing, fc_run)
+    work.flowcells.unpersist()
     files.unpersist()
     out = spark.read.parquet(reg_path).select(*REGISTERED_COLUMNS)
     return SyncResult(registered=out, added=run.added, mark=saved_mark(store, None))
