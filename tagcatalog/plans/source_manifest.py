@@ -27,10 +27,10 @@ from tagcatalog.operators.enrich import attach_run, file_run_lane
 from tagcatalog.sources.listing import avu_value, latest_listed_files
 
 SOURCE_COLUMNS = (
-    "path", "study", "sample", "lane", "reads", "paired", "irods_path", "sanger_sample_id", "taxon_id", "study_lims",
+    "path", "study", "sample", "lane", "reads", "paired", "stored_path", "lab_sample_id", "taxon_id", "study_lims",
     "study_name", "id_run", "position", "tag_index", "qc_complete", "manual_qc", "description", "instrument_name",
     "instrument_model", "forward_read_length", "requested_insert_size_from", "requested_insert_size_to",
-    "human_percent_mapped", "subtrack_filename", "subtrack_files_bytes", "ebi_run_acc",
+    "human_percent_mapped", "archived_filename", "archived_bytes", "ebi_run_acc",
 )
 
 
@@ -99,14 +99,14 @@ def map_study_codes(df: DataFrame, mapping: Optional[DataFrame], study_id: str =
                     name: str = "study_name") -> DataFrame:
     """Add ``study``: the curated code for the LIMS study id, else the study name ('' counts as NULL).
 
-    ``mapping`` has seqscape_study_id and alfresco_study_code; it is one row per study, so the
+    ``mapping`` has lims_study_id and study_code; it is one row per study, so the
     join is on the study id, never on names.
     """
     fallback = F.nullif(F.col(name), F.lit(""))
     if mapping is None:
         return df.withColumn("study", fallback)
-    m = (mapping.groupBy(F.col("seqscape_study_id").alias(study_id))
-         .agg(F.min(F.nullif(F.col("alfresco_study_code"), F.lit(""))).alias("_code")))
+    m = (mapping.groupBy(F.col("lims_study_id").alias(study_id))
+         .agg(F.min(F.nullif(F.col("study_code"), F.lit(""))).alias("_code")))
     return df.join(m, study_id, "left").withColumn("study", F.coalesce("_code", fallback)).drop("_code")
 
 
@@ -119,15 +119,15 @@ def apply_exceptions(df: DataFrame, cfg: SourceConfig, study_exc: Optional[DataF
     """
     out = df
     if study_exc is not None:
-        s = study_exc.groupBy(F.col("irods_filename").alias("name")).agg(F.min("alfresco_study_code").alias("_study"))
+        s = study_exc.groupBy(F.col("stored_name").alias("name")).agg(F.min("study_code").alias("_study"))
         out = out.join(s, "name", "left").withColumn("study", F.coalesce("_study", "study")).drop("_study")
     if taxon_exc is not None:
-        t = taxon_exc.groupBy(F.col("irods_filename").alias("name")).agg(F.min("taxon_id").alias("_taxon"))
+        t = taxon_exc.groupBy(F.col("stored_name").alias("name")).agg(F.min("taxon_id").alias("_taxon"))
         out = (out.join(t, "name", "left").withColumn("taxon_id", F.coalesce(F.col("_taxon").cast("bigint"), F.col("taxon_id")))
                .where(F.col("_taxon").isNull() | F.col("_taxon").isin([int(x) for x in cfg.taxa])).drop("_taxon"))
     sample = F.coalesce(F.nullif(F.trim(F.col("supplier_name")), F.lit("")), F.col("sample_name"))
     if sample_exc is not None:
-        e = sample_exc.groupBy(F.col("irods_filename").alias("name")).agg(F.min("sample_id").alias("_sample"))
+        e = sample_exc.groupBy(F.col("stored_name").alias("name")).agg(F.min("sample_id").alias("_sample"))
         out = out.join(e, "name", "left")
         sample = F.coalesce(F.col("_sample"), sample)
         return out.withColumn("sample", sample).drop("_sample")
@@ -137,8 +137,8 @@ def apply_exceptions(df: DataFrame, cfg: SourceConfig, study_exc: Optional[DataF
 def append_missing(df: DataFrame, missing: DataFrame, taxa: Sequence[int]) -> DataFrame:
     """Add hand-listed files of the wanted taxa that the LIMS lacks, without de-duplicating."""
     m = (missing.where(F.col("taxon_id").isin([int(t) for t in taxa]))
-         .withColumnRenamed("irods_filename", "name").withColumnRenamed("sample_id", "sample")
-         .withColumnRenamed("alfresco_study_code", "study"))
+         .withColumnRenamed("stored_name", "name").withColumnRenamed("sample_id", "sample")
+         .withColumnRenamed("study_code", "study"))
     return df.unionByName(m, allowMissingColumns=True)
 
 
@@ -198,8 +198,8 @@ def finalize_manifest(df: DataFrame, cfg: SourceConfig = SourceConfig()) -> Data
         F.regexp_replace("name", r"\.(cram|bam)$", "").alias("lane"),
         F.col("reads").cast("string").alias("reads"),
         F.col("paired_read").cast("string").alias("paired"),
-        F.concat(F.lit(cfg.storage_root + "/"), F.col("id_run").cast("string"), F.lit("/"), F.col("name")).alias("irods_path"),
-        F.col("lab_sample_id").alias("sanger_sample_id"),
+        F.concat(F.lit(cfg.storage_root + "/"), F.col("id_run").cast("string"), F.lit("/"), F.col("name")).alias("stored_path"),
+        F.col("lab_sample_id").alias("lab_sample_id"),
         F.col("taxon_id").cast("string").alias("taxon_id"),
         F.col("id_study_lims").alias("study_lims"),
         "study_name",
@@ -214,8 +214,8 @@ def finalize_manifest(df: DataFrame, cfg: SourceConfig = SourceConfig()) -> Data
         F.col("requested_insert_size_from").cast("string").alias("requested_insert_size_from"),
         F.col("requested_insert_size_to").cast("string").alias("requested_insert_size_to"),
         F.lit(None).cast("string").alias("human_percent_mapped"),
-        F.col("file_name").alias("subtrack_filename"),
-        F.col("bytes").cast("string").alias("subtrack_files_bytes"),
+        F.col("file_name").alias("archived_filename"),
+        F.col("bytes").cast("string").alias("archived_bytes"),
         "ebi_run_acc",
         F.col("id_run").alias("_run"), F.col("position").alias("_pos"), F.col("tag_index").alias("_idx"),
     )
@@ -250,7 +250,7 @@ def source_manifest(src: Sources, cfg: SourceConfig = SourceConfig(), exc: Excep
 
 
 def catalog_study_mapping(cat: Catalog) -> DataFrame:
-    """The catalog's curated study codes by LIMS study id: seqscape_study_id, alfresco_study_code.
+    """The catalog's curated study codes by LIMS study id: lims_study_id, study_code.
 
     Pairs the LIMS study id tag with the study code tag of the same sample; per study id the
     smallest code is kept. Grouped passes over the sample tags only, no join between tag rows.
@@ -263,57 +263,57 @@ def catalog_study_mapping(cat: Catalog) -> DataFrame:
     # sample's smallest code, so each sample's ids are exploded against one code: no pair blow-up.
     return (per_sample.where(F.col("code").isNotNull())
             .select(F.explode("study_ids").alias("study_id"), "code")
-            .groupBy(F.col("study_id").alias("seqscape_study_id"))
-            .agg(F.min("code").alias("alfresco_study_code")))
+            .groupBy(F.col("study_id").alias("lims_study_id"))
+            .agg(F.min("code").alias("study_code")))
 
 
 def catalog_exceptions(cat: Catalog) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The catalog's curated study, taxon and sample of each stored file, as exception tables.
 
-    Returns (study, taxon, sample) tables keyed by ``irods_filename``, each holding the smallest
+    Returns (study, taxon, sample) tables keyed by ``stored_name``, each holding the smallest
     curated value among the samples linked to the file; a file without the tag is not listed.
     The taxon table also carries the file's lanelet key (id_run, position, tag_index) from its
     run, lane and index tags, so that it can rescue lanelets of other taxa.
     """
-    tags = {"alfresco_study_code": STUDY_CODE, "taxon": TAXON, "sample_id": SAMPLE_CODE}
+    tags = {"study_code": STUDY_CODE, "taxon": TAXON, "sample_id": SAMPLE_CODE}
     per_sample = (cat.sample_tag.where(F.col("tag_id").isin(list(tags.values())))
                   .groupBy("sample_id")
                   .agg(*[F.min(F.when(F.col("tag_id") == t, F.col("value"))).alias(f"_{n}") for n, t in tags.items()]))
     per_file = (cat.sample_file.select("sample_id", "file_id").join(per_sample, "sample_id", "inner")
-                .join(cat.file.select(F.col("id").alias("file_id"), F.col("filename").alias("irods_filename")),
+                .join(cat.file.select(F.col("id").alias("file_id"), F.col("filename").alias("stored_name")),
                       "file_id", "inner")
-                .groupBy("irods_filename")
+                .groupBy("stored_name")
                 .agg(*[F.min(f"_{n}").alias(n) for n in tags]))
-    study = per_file.where(F.col("alfresco_study_code").isNotNull()).select("irods_filename", "alfresco_study_code")
+    study = per_file.where(F.col("study_code").isNotNull()).select("stored_name", "study_code")
     keys = (file_run_lane(cat, with_index=True).withColumnRenamed("lane", "position")
-            .join(cat.file.select(F.col("id").alias("file_id"), F.col("filename").alias("irods_filename")), "file_id", "inner")
-            .groupBy("irods_filename")
+            .join(cat.file.select(F.col("id").alias("file_id"), F.col("filename").alias("stored_name")), "file_id", "inner")
+            .groupBy("stored_name")
             .agg(F.min(F.struct("id_run", "position", "tag_index")).alias("k"))
-            .select("irods_filename", "k.id_run", F.col("k.position").cast("int").alias("position"),
+            .select("stored_name", "k.id_run", F.col("k.position").cast("int").alias("position"),
                     F.col("k.tag_index").cast("int").alias("tag_index")))
-    taxon = (per_file.select("irods_filename", as_int("taxon").alias("taxon_id"))
+    taxon = (per_file.select("stored_name", as_int("taxon").alias("taxon_id"))
              .where(F.col("taxon_id").isNotNull())
-             .join(keys, "irods_filename", "left"))
-    sample = per_file.where(F.col("sample_id").isNotNull()).select("irods_filename", "sample_id")
+             .join(keys, "stored_name", "left"))
+    sample = per_file.where(F.col("sample_id").isNotNull()).select("stored_name", "sample_id")
     return study, taxon, sample
 
 
 def catalog_missing_files(cat: Catalog, named: DataFrame, cfg: SourceConfig = SourceConfig()) -> DataFrame:
     """Catalog BAM/CRAM files of the wanted taxa whose name no LIMS lanelet derives: the files the LIMS lacks.
 
-    ``named`` holds the derived lanelet names (column ``name``). Output columns: irods_filename,
-    sample_id (curated code), alfresco_study_code and taxon_id, one row per linked sample.
+    ``named`` holds the derived lanelet names (column ``name``). Output columns: stored_name,
+    sample_id (curated code), study_code and taxon_id, one row per linked sample.
     """
-    tags = {"sample_id": SAMPLE_CODE, "alfresco_study_code": STUDY_CODE, "taxon": TAXON}
+    tags = {"sample_id": SAMPLE_CODE, "study_code": STUDY_CODE, "taxon": TAXON}
     per_sample = (cat.sample_tag.where(F.col("tag_id").isin(list(tags.values())))
                   .groupBy("sample_id")
                   .agg(*[F.min(F.when(F.col("tag_id") == t, F.col("value"))).alias(f"_{n}") for n, t in tags.items()]))
-    files = (cat.file.select(F.col("id").alias("file_id"), F.col("filename").alias("irods_filename"))
-             .where(F.col("irods_filename").endswith(".bam") | F.col("irods_filename").endswith(".cram"))
-             .join(named.select(F.col("name").alias("irods_filename")), "irods_filename", "left_anti"))
+    files = (cat.file.select(F.col("id").alias("file_id"), F.col("filename").alias("stored_name"))
+             .where(F.col("stored_name").endswith(".bam") | F.col("stored_name").endswith(".cram"))
+             .join(named.select(F.col("name").alias("stored_name")), "stored_name", "left_anti"))
     return (cat.sample_file.select("sample_id", "file_id").join(files, "file_id", "inner")
             .join(per_sample, "sample_id", "inner")
-            .select("irods_filename", F.col("_sample_id").alias("sample_id"),
-                    F.col("_alfresco_study_code").alias("alfresco_study_code"),
+            .select("stored_name", F.col("_sample_id").alias("sample_id"),
+                    F.col("_study_code").alias("study_code"),
                     as_int("_taxon").alias("taxon_id"))
             .where(F.col("taxon_id").isin([int(t) for t in cfg.taxa])))
