@@ -108,17 +108,23 @@ def new_sample_rows(new_samples: DataFrame, note_id: Column) -> tuple[DataFrame,
     return samples, tags
 
 
-def add_tags(cat: Catalog, entity: str, rows: DataFrame) -> DataFrame:
+def add_tags(cat: Catalog, entity: str, rows: DataFrame, tag_ids: Optional[Sequence[int]] = None) -> DataFrame:
     """Tag rows of the batch that the entity does not hold yet, compared on the normalised value.
 
     ``rows`` has ``<entity>_id``, tag_id and value. A differing value is added beside the old one;
     batch rows equal under the rule count once (smallest spelling kept); NULL values are skipped.
-    Existing rows are untouched, so they keep their note.
+    Existing rows are untouched, so they keep their note. When the caller knows which tags the
+    batch can hold, ``tag_ids`` restricts the existing rows read to those tags (pushed into the
+    scan), so other tags, such as the large stored documents, are never read; batch rows of other
+    tags are then compared with nothing.
     """
     id_col = f"{entity}_id"
     batch = (rows.where(F.col("value").isNotNull())
              .groupBy(id_col, "tag_id", norm("value").alias("_n")).agg(F.min("value").alias("value")))
-    existing = cat.tag_table(entity).select(F.col("entity_id").alias(id_col), "tag_id", norm("value").alias("_n"))
+    existing = cat.tag_table(entity)
+    if tag_ids is not None:
+        existing = existing.where(F.col("tag_id").isin([int(t) for t in tag_ids]))
+    existing = existing.select(F.col("entity_id").alias(id_col), "tag_id", norm("value").alias("_n"))
     return batch.join(existing, [id_col, "tag_id", "_n"], "left_anti").select(id_col, "tag_id", "value")
 
 

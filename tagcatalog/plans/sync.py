@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 
 from tagcatalog.functions.values import ts_literal
 from tagcatalog.model import (
-    EXTERNAL_SAMPLE_ID, LAB_SAMPLE_NAME, LIMS_SAMPLE_ID, SEQUENCING_LIMS, STORAGE_SEQ, STUDY_CODE, TAXON, Catalog, Sources,
+    ARCHIVED_NAME, ARCHIVED_SIZE, EXTERNAL_SAMPLE_ID, EXTERNAL_STUDY_ID, LAB_SAMPLE_NAME, LIMS_SAMPLE_ID, LIMS_STUDY_ID,
+    SAMPLE_ACCESSION, SEQUENCING_LIMS, SIZE, STORAGE_SEQ, STUDY_CODE, STUDY_NAME, TAXON, Catalog, Sources,
 )
+
+# The stored listing document of a file.
+STORED_JSON = 3575
 from tagcatalog.operators import enrich, writes
 from tagcatalog.plans.store import CatalogStore
 from tagcatalog.sources import listing as lst
@@ -126,12 +130,17 @@ class SyncRun:
     def cat(self, stage: int) -> Catalog:
         return self.store.catalog(before=(self.run, stage))
 
-    def add(self, stage: int, table: str, rows: DataFrame, entity: Optional[str] = None, label: str = "") -> None:
-        """Append rows to a catalog table; tag rows (entity given) are first made insert-if-absent."""
+    def add(self, stage: int, table: str, rows: DataFrame, entity: Optional[str] = None, label: str = "",
+            tags: Optional[Sequence[int]] = None) -> None:
+        """Append rows to a catalog table; tag rows (entity given) are first made insert-if-absent.
+
+        ``tags`` lists every tag id the stage writes, so that the existing rows compared against are
+        read for those tags only.
+        """
         cat = self.cat(stage)
         note = F.lit(self.note_id).cast("bigint")
         if entity is not None:
-            rows = writes.tag_table_rows(writes.add_tags(cat, entity, rows), entity, note)
+            rows = writes.tag_table_rows(writes.add_tags(cat, entity, rows, tags), entity, note)
         n = self.store.append(table, rows, self.run, stage)
         key = label or table
         self.added[key] = self.added.get(key, 0) + n
@@ -167,7 +176,8 @@ def start_stages(run: SyncRun) -> WorkSet:
     new_samples = writes.register_samples(cat, flowcells.drop("id_sample_lims"), src.lims_sample, src.lims_study)
     sample_rows, sample_tags = writes.new_sample_rows(new_samples, F.lit(run.note_id))
     run.add(2, "sample", sample_rows)
-    run.add(2, "sample_tag", sample_tags, entity="sample", label="sample_tag:new_samples")
+    run.add(2, "sample_tag", sample_tags, entity="sample", label="sample_tag:new_samples",
+            tags=[LIMS_SAMPLE_ID, LIMS_STUDY_ID])
     return WorkSet(flowcells, samples, old_mark_text)
 
 
@@ -190,8 +200,10 @@ def listing_stages(run: SyncRun, work: WorkSet, files: DataFrame, registered: Da
 
     cat = run.cat(5)
     f_rows, s_rows = listing_tag_rows(cat, files, p.storage)
-    run.add(5, "file_tag", f_rows, entity="file", label="file_tag:listing")
-    run.add(5, "sample_tag", s_rows, entity="sample", label="sample_tag:listing")
+    run.add(5, "file_tag", f_rows, entity="file", label="file_tag:listing",
+            tags=list(enrich.AVU_TO_FILE_TAG.values()) + [STORAGE_SEQ, SIZE])
+    run.add(5, "sample_tag", s_rows, entity="sample", label="sample_tag:listing",
+            tags=list(enrich.AVU_TO_SAMPLE_TAG.values()))
 
     cat = run.cat(6)
     keyed = files.where(F.col("id_run").isNotNull() & F.col("lane").isNotNull()).select(
@@ -199,13 +211,13 @@ def listing_stages(run: SyncRun, work: WorkSet, files: DataFrame, registered: Da
     matched = enrich.match_flowcells(keyed, fc_run)
     ftags = (enrich.flowcell_tags(matched, src.lims_flowcell).join(_paths(cat, p.storage), "full_path", "inner")
              .select("file_id", "tag_id", "value"))
-    run.add(6, "file_tag", ftags, entity="file", label="file_tag:flowcell")
+    run.add(6, "file_tag", ftags, entity="file", label="file_tag:flowcell", tags=list(enrich.FLOWCELL_TO_TAG.values()))
 
     cat = run.cat(7)
     with_ids = (files.join(_paths(cat, p.storage), "full_path", "inner")
                 .join(matched.select("full_path", "id_iseq_flowcell_tmp").distinct(), "full_path", "left"))
     run.add(7, "file_tag", enrich.archive_raw_json(cat, with_ids, src.lims_flowcell).drop("tag_id").withColumn(
-        "tag_id", F.lit(3575).cast("bigint")), entity="file", label="file_tag:json")
+        "tag_id", F.lit(STORED_JSON).cast("bigint")), entity="file", label="file_tag:json", tags=[STORED_JSON])
 
     # Pending flowcell rows: seen this run, resolved by any listed lanelet; never returns once resolved.
     cat = run.cat(8)
@@ -229,10 +241,10 @@ def catalog_stages(run: SyncRun, work: WorkSet, listing: DataFrame, fc_run: Data
         "full_path", "id_run", "lane", "tag_index").distinct()
     rmatched = enrich.match_flowcells(rkeys, fc_run).select("full_path", "id_iseq_flowcell_tmp").distinct()
     run.add(9, "file_tag", enrich.archive_raw_json(cat, refetched.join(rmatched, "full_path", "left"), src.lims_flowcell),
-            entity="file", label="file_tag:refetched_json")
+            entity="file", label="file_tag:refetched_json", tags=[STORED_JSON])
 
     run.add(10, "file_tag", enrich.enrich_lane_metrics(run.cat(10), src.lane_metrics), entity="file",
-            label="file_tag:lane_metrics")
+            label="file_tag:lane_metrics", tags=list(enrich.LANE_METRICS_TO_TAG.values()))
 
     cat = run.cat(11)
     backfills = (enrich.backfill_sample_tag(cat, src.lims_sample, EXTERNAL_SAMPLE_ID, "name",
@@ -240,20 +252,21 @@ def catalog_stages(run: SyncRun, work: WorkSet, listing: DataFrame, fc_run: Data
                  .unionByName(enrich.backfill_sample_tag(cat, src.lims_sample, LAB_SAMPLE_NAME, "lab_sample_id"))
                  .unionByName(enrich.backfill_sample_tag(cat, src.lims_sample, TAXON, "taxon_id"))
                  .unionByName(enrich.enrich_study(cat, src.lims_sample, src.lims_flowcell, src.lims_study)))
-    run.add(11, "sample_tag", backfills, entity="sample", label="sample_tag:lims")
+    run.add(11, "sample_tag", backfills, entity="sample", label="sample_tag:lims",
+            tags=[EXTERNAL_SAMPLE_ID, LAB_SAMPLE_NAME, TAXON, LIMS_STUDY_ID, EXTERNAL_STUDY_ID, STUDY_NAME])
 
     codes = enrich.infer_study_code(run.cat(12)).withColumn("tag_id", F.lit(STUDY_CODE).cast("bigint"))
-    run.add(12, "sample_tag", codes, entity="sample", label="sample_tag:study_code")
+    run.add(12, "sample_tag", codes, entity="sample", label="sample_tag:study_code", tags=[STUDY_CODE])
 
     run.add(13, "file_tag", enrich.match_submissions(run.cat(13), src.archive_submission), entity="file",
-            label="file_tag:submissions")
+            label="file_tag:submissions", tags=list(enrich.SUBMISSION_TO_TAG.values()))
     run.add(14, "file_tag", enrich.refresh_accessions(run.cat(14), src.archive_submission), entity="file",
-            label="file_tag:accessions")
+            label="file_tag:accessions", tags=list(enrich.SUBMISSION_TO_TAG.values()))
     details = enrich.submission_details(run.cat(15), src.archive_submission)
     run.add(15, "file_tag", details.where(F.col("entity") == "file").select(F.col("id").alias("file_id"), "tag_id", "value"),
-            entity="file", label="file_tag:archive")
+            entity="file", label="file_tag:archive", tags=[ARCHIVED_NAME, ARCHIVED_SIZE])
     run.add(15, "sample_tag", details.where(F.col("entity") == "sample").select(F.col("id").alias("sample_id"), "tag_id", "value"),
-            entity="sample", label="sample_tag:archive")
+            entity="sample", label="sample_tag:archive", tags=[SAMPLE_ACCESSION])
 
     cat = run.cat(16)
     pairs = writes.link_same_data(cat, storage=p.storage)
