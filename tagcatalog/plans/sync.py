@@ -228,15 +228,18 @@ def listing_stages(run: SyncRun, work: WorkSet, files: DataFrame, registered: Da
     return reg_path
 
 
-def catalog_stages(run: SyncRun, work: WorkSet, listing: DataFrame, fc_run: DataFrame) -> None:
+def catalog_stages(run: SyncRun, work: WorkSet, listed: DataFrame, fc_run: DataFrame) -> None:
     """Stages 9-17 over the whole catalog: JSON re-fetch, lane metrics, LIMS back-fills, study codes,
-    accessions, same-data relations, and last the mark (which never moves back)."""
+    accessions, same-data relations, and last the mark (which never moves back).
+
+    ``listed`` holds the admitted files of each sample's latest fetch with their lanelet keys, for at
+    least every sample whose catalog files lack the stored listing document (see ``listed_needed``).
+    """
     src, p, store = run.src, run.params, run.store
     # Files whose stored JSON is missing: their samples' listing is read again (before lane metrics).
     cat = run.cat(9)
     missing = enrich.refetch_missing_json(cat).where(F.col("id_sample_lims").isNotNull()).select("id_sample_lims")
-    refetched = (enrich.lanelet_keys(lst.latest_listed_files(listing).join(missing, "id_sample_lims", "left_semi"))
-                 .join(_paths(cat, p.storage), "full_path", "inner"))
+    refetched = listed.join(missing, "id_sample_lims", "left_semi").join(_paths(cat, p.storage), "full_path", "inner")
     rkeys = refetched.where(F.col("id_run").isNotNull() & F.col("lane").isNotNull()).select(
         "full_path", "id_run", "lane", "tag_index").distinct()
     rmatched = enrich.match_flowcells(rkeys, fc_run).select("full_path", "id_iseq_flowcell_tmp").distinct()
@@ -282,6 +285,22 @@ def catalog_stages(run: SyncRun, work: WorkSet, listing: DataFrame, fc_run: Data
     store.put_state("kv", new_mark, run.run, 17)
 
 
+def listed_needed(run: SyncRun, listing: DataFrame, samples: DataFrame) -> DataFrame:
+    """Admitted files of the latest fetch of the samples a run needs, parsed once and stored.
+
+    The samples are the run's work samples plus those whose catalog files lack the stored listing
+    document. Fetches are narrowed to those samples before their JSON is parsed, so a run parses
+    its own delta, not the whole listing; the result is written to the store and read back, which
+    also cuts the plan here.
+    """
+    cat = run.cat(3)
+    missing = enrich.refetch_missing_json(cat).where(F.col("id_sample_lims").isNotNull()).select("id_sample_lims")
+    needed = samples.select("id_sample_lims").unionByName(missing).distinct()
+    files = enrich.lanelet_keys(lst.latest_listed_files(listing.join(needed, "id_sample_lims", "left_semi")))
+    path = run.store.put("listed", files, run.run)
+    return run.spark.read.parquet(path)
+
+
 def sync_catalog(spark: SparkSession, store: CatalogStore, src: Sources, params: SyncParams = SyncParams(),
                  run_id: str = "run") -> SyncResult:
     """Run the whole sync once. Returns the files it registered and per-stage counts."""
@@ -289,11 +308,11 @@ def sync_catalog(spark: SparkSession, store: CatalogStore, src: Sources, params:
     store.put("quarantine", lst.rejected_fetches(src.listing), run_id)
     work = start_stages(run)
     fc_run = enrich.attach_run(src.lims_flowcell, src.lane_metrics)
-    files = listed_work_files(src.listing, work.samples).cache()
+    listed = listed_needed(run, src.listing, work.samples)
+    files = listed.join(work.samples, "id_sample_lims", "left_semi")
     registered = registered_files(run.cat(3), files, fc_run, params.storage)
     reg_path = listing_stages(run, work, files, registered, fc_run)
-    catalog_stages(run, work, src.listing, fc_run)
+    catalog_stages(run, work, listed, fc_run)
     work.flowcells.unpersist()
-    files.unpersist()
     out = spark.read.parquet(reg_path).select(*REGISTERED_COLUMNS)
     return SyncResult(registered=out, added=run.added, mark=saved_mark(store, None))

@@ -30,7 +30,7 @@ from tagcatalog.model import LISTING_SCHEMA, Sources
 from tagcatalog.operators import enrich
 from tagcatalog.plans.store import CatalogStore
 from tagcatalog.plans.sync import (
-    REGISTERED_COLUMNS, SyncParams, SyncRun, WorkSet, catalog_stages, listed_work_files, listing_stages, registered_files,
+    REGISTERED_COLUMNS, SyncParams, SyncRun, WorkSet, catalog_stages, listed_needed, listing_stages, registered_files,
     start_stages,
 )
 from tagcatalog.sources import listing as lst
@@ -88,9 +88,10 @@ def process_fetches(arrived: DataFrame, batch_id: int, store: CatalogStore, src:
     store.put("quarantine", lst.rejected_fetches(batch), run_id)
 
     so_far = store.read_runs("stream_listing", _batch_prefix(stream_id), LISTING_SCHEMA)
-    touched = batch.select("id_sample_lims").distinct()
+    touched = batch.select("id_sample_lims").distinct().join(work.samples, "id_sample_lims", "left_semi")
     fc_run = enrich.attach_run(src.lims_flowcell, src.lane_metrics)
-    files = listed_work_files(so_far.join(touched, "id_sample_lims", "left_semi"), work.samples).cache()
+    listed = listed_needed(run, so_far, touched)
+    files = listed.join(touched, "id_sample_lims", "left_semi")
     known = store.catalog(exclude=f"{stream_id}-")
     registered = registered_files(known, files, fc_run, params.storage)
     earlier = store.read_runs("registered", _batch_prefix(stream_id), but=run_id)
@@ -98,8 +99,7 @@ def process_fetches(arrived: DataFrame, batch_id: int, store: CatalogStore, src:
         registered = registered.join(earlier.select("full_path", "id_sample_lims"), ["full_path", "id_sample_lims"],
                                      "left_anti")
     listing_stages(run, work, files, registered, fc_run)
-    catalog_stages(run, work, so_far, fc_run)
-    files.unpersist()
+    catalog_stages(run, work, listed, fc_run)
 
 
 def start_sync_stream(spark: SparkSession, store: CatalogStore, src: Sources, landing: str, checkpoint: str,
