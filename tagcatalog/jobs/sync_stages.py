@@ -10,10 +10,12 @@ from tagcatalog.jobs.sqlparts import (
     FLOWCELL_RUN_SQL, LATEST_ADMITTED_SQL, LISTED_SQL, sql_avu_int, sql_avu_min, sql_int, sql_stag,
 )
 from tagcatalog.model import (
-    EXTERNAL_SAMPLE_ID, LAB_SAMPLE_NAME, LIBRARY_TYPE, MD5, FILE_TYPE, MANUAL_QC, SEQUENCING_LIMS, STORAGE_SEQ, TAXON,
-    TOTAL_READS, load_catalog, load_sources,
+    EXTERNAL_SAMPLE_ID, LAB_SAMPLE_NAME, LIBRARY_TYPE, LIMS_SAMPLE_ID, LIMS_STUDY_ID, MD5, FILE_TYPE, MANUAL_QC,
+    SEQUENCING_LIMS, STORAGE_SEQ, TAXON, TOTAL_READS, load_catalog, load_sources,
 )
 from tagcatalog.operators import checks, enrich, writes
+from tagcatalog.plans.store import CatalogStore
+from tagcatalog.plans.sync import MARK_KEY
 from tagcatalog.session import run_dir
 from tagcatalog.sources import listing as lst
 
@@ -107,11 +109,19 @@ FROM ({FLOWCELL_RUN_SQL}) f WHERE f.id_lims = 'SQSCP'
 
 
 def advance_mark(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The new high-water mark after processing the sequencing-LIMS rows changed since the old mark."""
+    """The new high-water mark after processing the sequencing-LIMS rows changed since the old mark.
+
+    The mark is saved to a store's state table as the run's last write; it never moves back.
+    """
     fc = load_sources(spark, base_dir).lims_flowcell
     mark = ts_literal(SYNC_MARK)
     processed = fc.where((F.col("id_lims") == SEQUENCING_LIMS) & (F.col("last_updated") >= mark))
-    return enrich.advance_mark(processed, mark)
+    result = enrich.advance_mark(processed, mark).persist()
+    store = CatalogStore(spark, load_catalog(spark, base_dir), run_dir(spark, "mark"))
+    store.put_state("kv", result.select(F.lit(MARK_KEY).alias("kv_key"),
+                                        F.date_format("new_mark", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("kv_value")),
+                    "r0001", 17)
+    return result
 
 
 ADVANCE_MARK_SQL = """
@@ -370,10 +380,25 @@ def register_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def register_samples(spark: SparkSession, base_dir: str) -> DataFrame:
-    """LIMS samples of flowcell rows that have no catalog sample yet, with their latest study."""
+    """LIMS samples of flowcell rows that have no catalog sample yet, with their latest study.
+
+    Each new sample is appended to a catalog store as a catalog sample row with its LIMS sample id
+    (1362) and LIMS study id (3560) tags, under a provenance note.
+    """
     cat = load_catalog(spark, base_dir)
     src = load_sources(spark, base_dir)
-    return writes.register_samples(cat, src.lims_flowcell, src.lims_sample, src.lims_study)
+    new = writes.register_samples(cat, src.lims_flowcell, src.lims_sample, src.lims_study).persist()
+    store = CatalogStore(spark, cat, run_dir(spark, "register-samples"))
+    req = spark.createDataFrame([("lims", "new samples from flowcell data", None)], "source string, rationale string, day string")
+    notes = writes.register_notes(None, req)
+    store.append("note", notes.drop("existing"), "r0001", 1)
+    note = F.lit(int(notes.first()["id"]))
+    rows, tags = writes.new_sample_rows(new, note)
+    store.append("sample", rows, "r0001", 2)
+    store.append("sample_tag", writes.tag_table_rows(
+        writes.add_tags(store.catalog(before=("r0001", 2)), "sample", tags, [LIMS_SAMPLE_ID, LIMS_STUDY_ID]),
+        "sample", note), "r0001", 2)
+    return new
 
 
 REGISTER_SAMPLES_SQL = """

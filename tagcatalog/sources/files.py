@@ -68,18 +68,34 @@ def weekday_slot(day: dt.date) -> str:
     return WEEKDAYS[day.weekday()]
 
 
-def export_snapshot(tables: Mapping[str, DataFrame], root: str, day: dt.date) -> DataFrame:
+def _fingerprint(df: DataFrame) -> DataFrame:
+    """Row count and an order-independent checksum (sum of 64-bit row hashes) of a table, in one pass."""
+    return df.agg(F.count(F.lit(1)).alias("rows"),
+                  F.coalesce(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")), F.lit(0)).alias("checksum"))
+
+
+def export_snapshot(tables: Mapping[str, DataFrame], root: str, day: dt.date,
+                    partition_by: Optional[Mapping[str, str]] = None) -> DataFrame:
     """Copy every table into the weekday slot of ``day`` under ``root``, replacing that slot.
 
-    Returns one row per table: its name, the slot and the row count read back from the copy.
+    Tables land as ``<root>/<slot>/<name>.parquet``, so a slot can be loaded back as a catalog.
+    ``partition_by`` names a column per table to lay its copy out by (tag tables by ``tag_id``:
+    a later filter on tag ids then skips whole directories, such as the large stored documents).
+    Each copy is read back and compared with its source by row count and row checksum; a copy
+    that differs raises an error. Returns one row per table: its name, the slot and the rows copied.
     """
     slot = weekday_slot(day)
     spark = next(iter(tables.values())).sparkSession
-    counts = None
+    rows = []
     for name, df in tables.items():
-        target = f"{root.rstrip('/')}/{slot}/{name}"
-        df.write.mode("overwrite").parquet(target)
-        c = spark.read.parquet(target).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), F.lit(slot).alias("slot"), F.col("rows").cast("bigint").alias("rows"))
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+        target = f"{root.rstrip('/')}/{slot}/{name}.parquet"
+        writer = df.write.mode("overwrite")
+        if partition_by and name in partition_by:
+            writer = writer.partitionBy(partition_by[name])
+        writer.parquet(target)
+        source = _fingerprint(df).first()
+        copy = _fingerprint(spark.read.schema(df.schema).parquet(target).select(*df.columns)).first()
+        if (source["rows"], source["checksum"]) != (copy["rows"], copy["checksum"]):
+            raise RuntimeError(f"snapshot copy of {name} in {slot} differs from its source")
+        rows.append((name, slot, int(copy["rows"])))
+    return spark.createDataFrame(rows, "table_name string, slot string, rows bigint")

@@ -134,3 +134,18 @@ def test_cardinality_does_not_depend_on_partitioning(spark, rows, parts):
                       + [("file", f, 3576, counts.get((f, 3576), 0), "min" if counts.get((f, 3576), 0) < 1 else "max")
                          for f in range(1, 6) if counts.get((f, 3576), 0) != 1])
     assert a == expected
+
+
+def test_snapshot_round_trips_and_loads_back_as_a_catalog_with_tag_pruning(spark, sf0001):
+    cat = load_catalog(spark, sf0001)
+    tables = {"tag_dict": cat.tags, "catalog_file": cat.file, "catalog_sample": cat.sample, "file_tag": cat.file_tag,
+              "sample_tag": cat.sample_tag, "sample_file": cat.sample_file}
+    root = tempfile.mkdtemp(prefix="snap-")
+    out = {r["table_name"]: (r["slot"], r["rows"]) for r in
+           io.export_snapshot(tables, root, dt.date(2019, 1, 29), {"file_tag": "tag_id"}).collect()}
+    assert out["file_tag"] == ("Tuesday", cat.file_tag.count())
+    again = load_catalog(spark, os.path.join(root, "Tuesday"))
+    assert sorted(tuple(r) for r in again.file_tag.select(*cat.file_tag.columns).collect()) == \
+        sorted(tuple(r) for r in cat.file_tag.collect())
+    assert "PartitionFilters: [isnotnull(tag_id" in again.file_tag.where("tag_id = 3576")._jdf.queryExecution() \
+        .executedPlan().toString()
