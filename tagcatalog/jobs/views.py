@@ -303,7 +303,7 @@ WITH s AS (SELECT sample_id, min(value) FILTER (WHERE tag_id = 3604) AS study FR
             FROM sf),
      ps AS (SELECT study, count(*) AS samples FROM s GROUP BY study),
      pf AS (SELECT study, count(*) AS files, count(*) FILTER (WHERE qc_ok) AS qc_passed,
-                   sum(reads) FILTER (WHERE qc_ok) AS reads FROM fq GROUP BY study)
+                   sum(reads) AS reads FROM fq GROUP BY study)
 SELECT ps.study, CAST(ps.samples AS BIGINT) AS samples, CAST(coalesce(pf.files, 0) AS BIGINT) AS files,
        CAST(coalesce(pf.qc_passed, 0) AS BIGINT) AS qc_passed, CAST(pf.reads AS BIGINT) AS reads
 FROM ps LEFT JOIN pf ON ps.study IS NOT DISTINCT FROM pf.study

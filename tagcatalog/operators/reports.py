@@ -93,7 +93,7 @@ def key_uniqueness(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def study_overview(cat: Catalog) -> DataFrame:
     """Per study code (smallest code of each sample; NULL its own group): samples, linked files,
-    QC-passed files and the sum of their read counts, for release planning."""
+    how many of those files passed QC, and the sum of the files' read counts, for release planning."""
     samples = (cat.sample_tag.groupBy("sample_id").agg(smallest(STUDY_CODE).alias("study")))
     files = cat.file.select(F.col("id").alias("file_id"))
     fvals = (cat.file_tag.where(F.col("tag_id").isin([MANUAL_QC, TOTAL_READS]))
@@ -107,7 +107,7 @@ def study_overview(cat: Catalog) -> DataFrame:
     per_files = study_files.groupBy("study").agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if(F.coalesce(F.col("qc_ok"), F.lit(False))).alias("qc_passed"),
-        F.sum(F.when(F.coalesce(F.col("qc_ok"), F.lit(False)), F.col("reads"))).alias("reads"))
+        F.sum("reads").alias("reads"))
     per_samples = samples.groupBy("study").agg(F.count(F.lit(1)).alias("samples"))
     return (per_samples.join(per_files, per_samples["study"].eqNullSafe(per_files["study"]), "left")
             .select(per_samples["study"],
