@@ -121,8 +121,10 @@ def listing_tag_rows(cat: Catalog, files: DataFrame, storage: int) -> tuple[Data
 class SyncRun:
     """One run of the sync against a store; stages are numbered so that replays are exact."""
 
-    def __init__(self, spark: SparkSession, store: CatalogStore, src: Sources, params: SyncParams, run_id: str):
+    def __init__(self, spark: SparkSession, store: CatalogStore, src: Sources, params: SyncParams, run_id: str,
+                 count: bool = True):
         self.spark, self.store, self.src, self.params, self.run = spark, store, src, params, run_id
+        self.count = count  # whether to report the rows each stage added
         self.added: dict = {}
         self.now = ts_literal(_now_text(params))
         self.note_id: Optional[int] = None
@@ -141,9 +143,10 @@ class SyncRun:
         note = F.lit(self.note_id).cast("bigint")
         if entity is not None:
             rows = writes.tag_table_rows(writes.add_tags(cat, entity, rows, tags), entity, note)
-        n = self.store.append(table, rows, self.run, stage)
-        key = label or table
-        self.added[key] = self.added.get(key, 0) + n
+        n = self.store.append(table, rows, self.run, stage, self.count)
+        if n is not None:
+            key = label or table
+            self.added[key] = self.added.get(key, 0) + n
 
     def register_note(self, stage: int) -> None:
         cat = self.cat(stage)

@@ -81,7 +81,7 @@ def process_fetches(arrived: DataFrame, batch_id: int, store: CatalogStore, src:
     """One micro-batch of listing fetches: keep, quarantine, register, tag, enrich; idempotent per batch id."""
     spark = arrived.sparkSession
     run_id = _batch_run(stream_id, batch_id)
-    run = SyncRun(spark, store, src, params, run_id)
+    run = SyncRun(spark, store, src, params, run_id, count=False)
     run.note_id = note_id
     kept = store.put("stream_listing", arrived, run_id)
     batch = spark.read.schema(LISTING_SCHEMA).parquet(kept)
