@@ -31,6 +31,20 @@ def dictionary(df: DataFrame, max_rows: int = DICTIONARY_ROW_LIMIT) -> DataFrame
     return df
 
 
+def restrict_to(big: DataFrame, keys: DataFrame, on: Sequence[str], max_rows: int = DICTIONARY_ROW_LIMIT) -> DataFrame:
+    """Rows of a large table whose key occurs among a small set of keys, found without shuffling the table.
+
+    When the distinct keys pass the size check they are broadcast into a semi join, so a daily
+    delta is matched against a whole catalog table by a scan and a hash probe. A larger key set
+    returns the table unchanged: the caller's own join on the same key then does the work, with
+    the same result either way.
+    """
+    k = keys.select(*on).distinct()
+    if k.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(k), list(on), "left_semi")
+    return big
+
+
 def tag_rows(cat: Catalog, entity: str, tag_ids: Optional[Sequence[int]] = None) -> DataFrame:
     """The entity's tag rows (entity_id, tag_id, value, ...), optionally for some tag ids only."""
     t = cat.tag_table(entity)

@@ -17,7 +17,7 @@ from tagcatalog.functions.naming import extension
 from tagcatalog.functions.values import norm
 from tagcatalog.model import FILE_TYPE, LIMS_SAMPLE_ID, LIMS_STUDY_ID, Catalog
 from tagcatalog.operators.filters import same_data_pairs
-from tagcatalog.operators.views import dictionary
+from tagcatalog.operators.views import dictionary, restrict_to
 
 POSITIVE_LONG = 0x7FFFFFFFFFFFFFFF
 
@@ -58,14 +58,17 @@ def register_notes(existing: Optional[DataFrame], requests: DataFrame, day: Opti
                         "source", "rationale", "day", F.col("id").isNotNull().alias("existing"))
 
 
-def register_files(cat: Catalog, candidates: DataFrame, storage: int = 1) -> DataFrame:
+def register_files(cat: Catalog, candidates: DataFrame, storage: int = 1, small_batch: bool = False) -> DataFrame:
     """Get or create catalog files by (storage, full_path), case-sensitive.
 
     ``candidates`` has full_path and filename. Output: one row per distinct path with the catalog
     id when the file exists (``existing`` true), else a new id that is the same on every run.
     """
     cand = candidates.groupBy("full_path").agg(F.min("filename").alias("filename"))
-    ex = (cat.file.where(F.col("storage") == storage).groupBy("full_path").agg(F.min("id").alias("_id")))
+    files = cat.file.where(F.col("storage") == storage)
+    if small_batch:
+        files = restrict_to(files, candidates, ["full_path"])
+    ex = files.groupBy("full_path").agg(F.min("id").alias("_id"))
     return (cand.join(ex, "full_path", "left")
             .select("full_path", "filename", F.col("_id").isNotNull().alias("existing"),
                     F.coalesce("_id", stable_id(F.lit(int(storage)), F.col("full_path"))).alias("id")))
@@ -108,7 +111,8 @@ def new_sample_rows(new_samples: DataFrame, note_id: Column) -> tuple[DataFrame,
     return samples, tags
 
 
-def add_tags(cat: Catalog, entity: str, rows: DataFrame, tag_ids: Optional[Sequence[int]] = None) -> DataFrame:
+def add_tags(cat: Catalog, entity: str, rows: DataFrame, tag_ids: Optional[Sequence[int]] = None,
+             small_batch: bool = False) -> DataFrame:
     """Tag rows of the batch that the entity does not hold yet, compared on the normalised value.
 
     ``rows`` has ``<entity>_id``, tag_id and value. A differing value is added beside the old one;
@@ -116,7 +120,9 @@ def add_tags(cat: Catalog, entity: str, rows: DataFrame, tag_ids: Optional[Seque
     Existing rows are untouched, so they keep their note. When the caller knows which tags the
     batch can hold, ``tag_ids`` restricts the existing rows read to those tags (pushed into the
     scan), so other tags, such as the large stored documents, are never read; batch rows of other
-    tags are then compared with nothing.
+    tags are then compared with nothing. With ``small_batch`` (a materialised batch, such as one
+    sync stage's rows) the existing rows are first narrowed to the batch's entities without a
+    shuffle of the tag table (see ``restrict_to``).
     """
     id_col = f"{entity}_id"
     batch = (rows.where(F.col("value").isNotNull())
@@ -125,6 +131,8 @@ def add_tags(cat: Catalog, entity: str, rows: DataFrame, tag_ids: Optional[Seque
     if tag_ids is not None:
         existing = existing.where(F.col("tag_id").isin([int(t) for t in tag_ids]))
     existing = existing.select(F.col("entity_id").alias(id_col), "tag_id", norm("value").alias("_n"))
+    if small_batch:
+        existing = restrict_to(existing, rows.select(id_col), [id_col])
     return batch.join(existing, [id_col, "tag_id", "_n"], "left_anti").select(id_col, "tag_id", "value")
 
 
@@ -136,10 +144,12 @@ def tag_table_rows(new_rows: DataFrame, entity: str, note_id: Column) -> DataFra
                            "value", note_id.cast("bigint").alias("note_id"))
 
 
-def link_samples_files(cat: Catalog, pairs: DataFrame) -> DataFrame:
-    """Sample-file pairs not yet linked in the catalog, each once."""
-    return (pairs.select("sample_id", "file_id").distinct()
-            .join(cat.sample_file.select("sample_id", "file_id"), ["sample_id", "file_id"], "left_anti"))
+def link_samples_files(cat: Catalog, pairs: DataFrame, small_batch: bool = False) -> DataFrame:
+    """Sample-file pairs not yet linked in the catalog, each once (``small_batch``: see ``add_tags``)."""
+    links = cat.sample_file.select("sample_id", "file_id")
+    if small_batch:
+        links = restrict_to(links, pairs, ["file_id"])
+    return pairs.select("sample_id", "file_id").distinct().join(links, ["sample_id", "file_id"], "left_anti")
 
 
 def link_rows(new_links: DataFrame, note_id: Column) -> DataFrame:

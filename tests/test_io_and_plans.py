@@ -149,3 +149,14 @@ def test_snapshot_round_trips_and_loads_back_as_a_catalog_with_tag_pruning(spark
         sorted(tuple(r) for r in cat.file_tag.collect())
     assert "PartitionFilters: [isnotnull(tag_id" in again.file_tag.where("tag_id = 3576")._jdf.queryExecution() \
         .executedPlan().toString()
+
+
+def test_a_small_batch_is_matched_without_shuffling_the_tag_table(spark, sf0001):
+    from tagcatalog.operators import writes
+    cat = load_catalog(spark, sf0001)
+    batch = spark.createDataFrame([(1, 3576, "bam"), (2, 3577, "10")], "file_id long, tag_id long, value string")
+    plan = _plan(writes.add_tags(cat, "file", batch, [3576, 3577], small_batch=True))
+    scan = plan[plan.index("file_tag.parquet") - 2000:plan.index("file_tag.parquet")]
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert "In(tag_id, [3576,3577])" in plan
+    assert "3575" not in scan
