@@ -31,17 +31,23 @@ def dictionary(df: DataFrame, max_rows: int = DICTIONARY_ROW_LIMIT) -> DataFrame
     return df
 
 
-def restrict_to(big: DataFrame, keys: DataFrame, on: Sequence[str], max_rows: int = DICTIONARY_ROW_LIMIT) -> DataFrame:
+def is_small(df: DataFrame, max_rows: int = DICTIONARY_ROW_LIMIT) -> bool:
+    """Whether a frame has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def restrict_to(big: DataFrame, keys: DataFrame, on: Sequence[str], small: Optional[bool] = None) -> DataFrame:
     """Rows of a large table whose key occurs among a small set of keys, found without shuffling the table.
 
-    When the distinct keys pass the size check they are broadcast into a semi join, so a daily
-    delta is matched against a whole catalog table by a scan and a hash probe. A larger key set
-    returns the table unchanged: the caller's own join on the same key then does the work, with
-    the same result either way.
+    When the key set is small (``small``, or checked here with ``is_small`` when not given) its
+    distinct keys are broadcast into a semi join, so a daily delta is matched against a whole
+    catalog table by a scan and a hash probe. A larger key set returns the table unchanged: the
+    caller's own join on the same key then does the work, with the same result either way.
     """
-    k = keys.select(*on).distinct()
-    if k.limit(max_rows + 1).count() <= max_rows:
-        return big.join(F.broadcast(k), list(on), "left_semi")
+    if small is None:
+        small = is_small(keys)
+    if small:
+        return big.join(F.broadcast(keys.select(*on).distinct()), list(on), "left_semi")
     return big
 
 

@@ -67,7 +67,7 @@ def register_files(cat: Catalog, candidates: DataFrame, storage: int = 1, small_
     cand = candidates.groupBy("full_path").agg(F.min("filename").alias("filename"))
     files = cat.file.where(F.col("storage") == storage)
     if small_batch:
-        files = restrict_to(files, candidates, ["full_path"])
+        files = restrict_to(files, candidates, ["full_path"], small=True)
     ex = files.groupBy("full_path").agg(F.min("id").alias("_id"))
     return (cand.join(ex, "full_path", "left")
             .select("full_path", "filename", F.col("_id").isNotNull().alias("existing"),
@@ -120,9 +120,9 @@ def add_tags(cat: Catalog, entity: str, rows: DataFrame, tag_ids: Optional[Seque
     Existing rows are untouched, so they keep their note. When the caller knows which tags the
     batch can hold, ``tag_ids`` restricts the existing rows read to those tags (pushed into the
     scan), so other tags, such as the large stored documents, are never read; batch rows of other
-    tags are then compared with nothing. With ``small_batch`` (a materialised batch, such as one
-    sync stage's rows) the existing rows are first narrowed to the batch's entities without a
-    shuffle of the tag table (see ``restrict_to``).
+    tags are then compared with nothing. ``small_batch`` says the caller has checked the batch's
+    size (``is_small``): the existing rows are then first narrowed to the batch's entities without
+    a shuffle of the tag table (see ``restrict_to``).
     """
     id_col = f"{entity}_id"
     batch = (rows.where(F.col("value").isNotNull())
@@ -132,7 +132,7 @@ def add_tags(cat: Catalog, entity: str, rows: DataFrame, tag_ids: Optional[Seque
         existing = existing.where(F.col("tag_id").isin([int(t) for t in tag_ids]))
     existing = existing.select(F.col("entity_id").alias(id_col), "tag_id", norm("value").alias("_n"))
     if small_batch:
-        existing = restrict_to(existing, rows.select(id_col), [id_col])
+        existing = restrict_to(existing, rows.select(id_col), [id_col], small=True)
     return batch.join(existing, [id_col, "tag_id", "_n"], "left_anti").select(id_col, "tag_id", "value")
 
 
@@ -148,7 +148,7 @@ def link_samples_files(cat: Catalog, pairs: DataFrame, small_batch: bool = False
     """Sample-file pairs not yet linked in the catalog, each once (``small_batch``: see ``add_tags``)."""
     links = cat.sample_file.select("sample_id", "file_id")
     if small_batch:
-        links = restrict_to(links, pairs, ["file_id"])
+        links = restrict_to(links, pairs, ["file_id"], small=True)
     return pairs.select("sample_id", "file_id").distinct().join(links, ["sample_id", "file_id"], "left_anti")
 
 

@@ -25,7 +25,7 @@ from tagcatalog.model import (
 # The stored listing document of a file.
 STORED_JSON = 3575
 from tagcatalog.operators import enrich, writes
-from tagcatalog.operators.views import restrict_to
+from tagcatalog.operators.views import is_small, restrict_to
 from tagcatalog.plans.store import CatalogStore
 from tagcatalog.sources import listing as lst
 
@@ -87,9 +87,13 @@ def listed_work_files(listing: DataFrame, samples: DataFrame) -> DataFrame:
     return enrich.lanelet_keys(files)
 
 
-def registered_files(cat: Catalog, files: DataFrame, flowcells_with_run: DataFrame, storage: int = STORAGE_SEQ) -> DataFrame:
-    """Listed files not yet in the catalog, one row per (path, sample), with their matched flowcell row."""
-    known = restrict_to(cat.file.where(F.col("storage") == storage).select("full_path"), files, ["full_path"])
+def registered_files(cat: Catalog, files: DataFrame, flowcells_with_run: DataFrame, storage: int = STORAGE_SEQ,
+                     small: Optional[bool] = None) -> DataFrame:
+    """Listed files not yet in the catalog, one row per (path, sample), with their matched flowcell row.
+
+    ``small`` says whether ``files`` passed the size check (checked here when not given).
+    """
+    known = restrict_to(cat.file.where(F.col("storage") == storage).select("full_path"), files, ["full_path"], small)
     new = files.join(known, "full_path", "left_anti")
     keys = new.select("full_path", "id_run", "lane", "tag_index").distinct()
     matched = enrich.match_flowcells(keys, flowcells_with_run)
@@ -100,26 +104,30 @@ def registered_files(cat: Catalog, files: DataFrame, flowcells_with_run: DataFra
 
 
 def _paths(cat: Catalog, storage: int, of: Optional[DataFrame] = None) -> DataFrame:
-    """Catalog file ids by path in one storage; with ``of``, only those of its paths (see ``restrict_to``)."""
+    """Catalog file ids by path in one storage; with ``of`` (a frame known to be small), only those of its paths."""
     paths = cat.file.where(F.col("storage") == storage).select(F.col("id").alias("file_id"), "full_path")
-    return paths if of is None else restrict_to(paths, of, ["full_path"])
+    return paths if of is None else restrict_to(paths, of, ["full_path"], small=True)
 
 
 def _lims_ids(cat: Catalog, of: Optional[DataFrame] = None) -> DataFrame:
-    """Catalog sample ids by LIMS sample id; with ``of``, only those of its samples (see ``restrict_to``)."""
+    """Catalog sample ids by LIMS sample id; with ``of`` (a frame known to be small), only those of its samples."""
     ids = cat.sample_tag.where(F.col("tag_id") == LIMS_SAMPLE_ID).select("sample_id", F.col("value").alias("id_sample_lims"))
-    return ids if of is None else restrict_to(ids, of, ["id_sample_lims"])
+    return ids if of is None else restrict_to(ids, of, ["id_sample_lims"], small=True)
 
 
-def listing_tag_rows(cat: Catalog, files: DataFrame, storage: int) -> tuple[DataFrame, DataFrame]:
-    """Listing tags of files mapped to catalog file ids and sample ids: (file rows, sample rows)."""
+def listing_tag_rows(cat: Catalog, files: DataFrame, storage: int, small: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Listing tags of files mapped to catalog file ids and sample ids: (file rows, sample rows).
+
+    ``small`` says ``files`` passed the size check, so the lookups are narrowed to its keys.
+    """
+    of = files if small else None
     spark = files.sparkSession
     rows = enrich.listing_to_tags(files, enrich.mapping_frame(spark, enrich.AVU_TO_FILE_TAG),
                                   enrich.mapping_frame(spark, enrich.AVU_TO_SAMPLE_TAG))
     file_rows = (rows.where(F.col("entity") == "file").withColumnRenamed("entity_key", "full_path")
-                 .join(_paths(cat, storage, files), "full_path", "inner").select("file_id", "tag_id", "value"))
+                 .join(_paths(cat, storage, of), "full_path", "inner").select("file_id", "tag_id", "value"))
     sample_rows = (rows.where(F.col("entity") == "sample").withColumnRenamed("entity_key", "id_sample_lims")
-                   .join(_lims_ids(cat, files), "id_sample_lims", "inner").select("sample_id", "tag_id", "value"))
+                   .join(_lims_ids(cat, of), "id_sample_lims", "inner").select("sample_id", "tag_id", "value"))
     return file_rows, sample_rows
 
 
@@ -150,7 +158,8 @@ class SyncRun:
         if entity is not None:
             # The stage's candidate rows are kept for the size check that narrows the tag table to them.
             batch = rows.persist()
-            rows = writes.tag_table_rows(writes.add_tags(cat, entity, batch, tags, small_batch=True), entity, note)
+            rows = writes.tag_table_rows(writes.add_tags(cat, entity, batch, tags, small_batch=is_small(batch)),
+                                         entity, note)
         n = self.store.append(table, rows, self.run, stage, self.count)
         if batch is not rows:
             batch.unpersist()
@@ -202,19 +211,21 @@ def listing_stages(run: SyncRun, work: WorkSet, files: DataFrame, registered: Da
     """
     src, p, store = run.src, run.params, run.store
     reg_path = store.put("registered", registered, run.run)
+    small = is_small(files)
+    of = files if small else None
     cat = run.cat(3)
     reg = writes.register_files(cat, files.select("full_path", F.col("data_object").alias("filename")), p.storage,
-                                small_batch=True)
+                                small_batch=small)
     run.add(3, "file", writes.new_file_rows(reg, F.lit(run.note_id), run.now, p.storage))
 
     cat = run.cat(4)
-    pairs = (files.select("full_path", "id_sample_lims").join(_paths(cat, p.storage, files), "full_path", "inner")
-             .join(_lims_ids(cat, files), "id_sample_lims", "inner"))
-    run.add(4, "sample_file", writes.link_rows(writes.link_samples_files(cat, pairs, small_batch=True),
+    pairs = (files.select("full_path", "id_sample_lims").join(_paths(cat, p.storage, of), "full_path", "inner")
+             .join(_lims_ids(cat, of), "id_sample_lims", "inner"))
+    run.add(4, "sample_file", writes.link_rows(writes.link_samples_files(cat, pairs, small_batch=small and is_small(pairs)),
                                                F.lit(run.note_id)))
 
     cat = run.cat(5)
-    f_rows, s_rows = listing_tag_rows(cat, files, p.storage)
+    f_rows, s_rows = listing_tag_rows(cat, files, p.storage, small)
     run.add(5, "file_tag", f_rows, entity="file", label="file_tag:listing",
             tags=list(enrich.AVU_TO_FILE_TAG.values()) + [STORAGE_SEQ, SIZE])
     run.add(5, "sample_tag", s_rows, entity="sample", label="sample_tag:listing",
@@ -224,12 +235,12 @@ def listing_stages(run: SyncRun, work: WorkSet, files: DataFrame, registered: Da
     keyed = files.where(F.col("id_run").isNotNull() & F.col("lane").isNotNull()).select(
         "full_path", "id_run", "lane", "tag_index").distinct()
     matched = enrich.match_flowcells(keyed, fc_run)
-    ftags = (enrich.flowcell_tags(matched, src.lims_flowcell).join(_paths(cat, p.storage, files), "full_path", "inner")
+    ftags = (enrich.flowcell_tags(matched, src.lims_flowcell).join(_paths(cat, p.storage, of), "full_path", "inner")
              .select("file_id", "tag_id", "value"))
     run.add(6, "file_tag", ftags, entity="file", label="file_tag:flowcell", tags=list(enrich.FLOWCELL_TO_TAG.values()))
 
     cat = run.cat(7)
-    with_ids = (files.join(_paths(cat, p.storage, files), "full_path", "inner")
+    with_ids = (files.join(_paths(cat, p.storage, of), "full_path", "inner")
                 .join(matched.select("full_path", "id_iseq_flowcell_tmp").distinct(), "full_path", "left"))
     run.add(7, "file_tag", enrich.archive_raw_json(cat, with_ids, src.lims_flowcell).drop("tag_id").withColumn(
         "tag_id", F.lit(STORED_JSON).cast("bigint")), entity="file", label="file_tag:json", tags=[STORED_JSON])
@@ -254,7 +265,8 @@ def catalog_stages(run: SyncRun, work: WorkSet, listed: DataFrame, fc_run: DataF
     # Files whose stored JSON is missing: their samples' listing is read again (before lane metrics).
     cat = run.cat(9)
     missing = enrich.refetch_missing_json(cat).where(F.col("id_sample_lims").isNotNull()).select("id_sample_lims")
-    refetched = listed.join(missing, "id_sample_lims", "left_semi").join(_paths(cat, p.storage, listed), "full_path", "inner")
+    of = listed if is_small(listed) else None
+    refetched = listed.join(missing, "id_sample_lims", "left_semi").join(_paths(cat, p.storage, of), "full_path", "inner")
     rkeys = refetched.where(F.col("id_run").isNotNull() & F.col("lane").isNotNull()).select(
         "full_path", "id_run", "lane", "tag_index").distinct()
     rmatched = enrich.match_flowcells(rkeys, fc_run).select("full_path", "id_iseq_flowcell_tmp").distinct()
