@@ -11,8 +11,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", partitions: int = 8, app: str = "tagcatalog") -> SparkSession:
-    """A session with AQE, UTC time and no web UI; sized by ``partitions`` shuffle partitions."""
+def build_session(master: str = "local[*]", partitions: int = 8, app: str = "tagcatalog",
+                  partition_bytes: str = "128m") -> SparkSession:
+    """A session with AQE, UTC time and no web UI.
+
+    ``partitions`` is the number of shuffle partitions before adaptive coalescing; on a cluster set
+    it to a few times the total cores, so that each reduce task holds about ``partition_bytes``
+    even for the largest tag table. Adaptive execution then merges small partitions toward
+    ``partition_bytes`` and splits skewed join partitions; file scans are split at the same size.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -21,7 +28,9 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "tag
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.files.maxPartitionBytes", partition_bytes)
         .getOrCreate()
     )
 
