@@ -213,3 +213,50 @@ def test_register_notes_keeps_existing_ids(spark):
     assert out[("listing", "2019-01-02")][1] is False
     again = writes.register_notes(existing, req, "2019-01-02").collect()
     assert sorted(r["id"] for r in again) == sorted(v[0] for v in out.values())
+
+
+def test_number_literals_match_numeric_spellings_only(spark):
+    from tests_support import tiny_catalog
+    c = tiny_catalog(spark, [(1, 3577, "5833"), (2, 3577, "5833.0"), (3, 3577, "x"), (4, 3577, "5833a")])
+    files = c.file.select(F.col("id").alias("file_id"))
+    assert _set(filters.with_tag(files, c, "file", filters.equals_number(3577, 5833)), "file_id") == {(1,), (2,)}
+
+
+def test_split_fragments_are_literal(spark):
+    df = spark.createDataFrame([("/seq/1/1_1_human.bam",), ("/seq/1/1_1_nonhuman.bam",), ("/seq/1/1_1_phix.bam",)],
+                               "full_path string")
+    assert _set(filters.exclude_paths(df, ["_phix", "_human"]), "full_path") == {("/seq/1/1_1_nonhuman.bam",)}
+
+
+def test_admission_rejects_index_zero_and_uncalibrated_collections(spark):
+    from tagcatalog.sources.listing import admitted
+    df = spark.createDataFrame([("/seq/1", "1_1#0.cram"), ("/seq/1", "1_1#0_phix.cram"), ("/seq/1", "1_1#10.cram"),
+                                ("/seq/1/no_cal/x", "1_1#11.cram")], "c string, d string")
+    assert _set(df.where(admitted("c", "d")), "d") == {("1_1#10.cram",)}
+
+
+def test_each_leaf_of_a_predicate_is_tested_on_its_own(spark):
+    from tagcatalog.plans.manifest import All, Leaf, select_by_tags
+    files = [(1, "/seq/1/a.bam"), (2, "/seq/1/b.bam")]
+    c = make_catalog(spark, files, [(10, "s")], [(1, 3577, "1"), (1, 3577, "9"), (2, 3577, "4")], [], [(10, 1), (10, 2)])
+    pred = All((Leaf("file", 3577, ">", 5), Leaf("file", 3577, "<", 3)))
+    assert _set(select_by_tags(c, pred), "file_id") == {(1,)}
+
+
+def test_study_codes_need_four_leading_digits(spark):
+    from tagcatalog.functions.naming import valid_study_code
+    df = spark.createDataFrame([("12",), ("-123",), ("1234-AB-CD",), (None,)], "code string")
+    assert _set(df.where(valid_study_code("code")), "code") == {("1234-AB-CD",)}
+
+
+def test_inferred_type_is_the_text_after_the_last_dot(spark):
+    files = [(1, "/seq/1/README"), (2, "/seq/1/a.b.CRAM"), (3, "/seq/1/c.bam")]
+    c = make_catalog(spark, files, [], [(3, 3576, "bam")], [], [])
+    assert _set(writes.infer_file_type(c), "file_id", "value") == {(1, ""), (2, "CRAM")}
+
+
+def test_joined_values_are_sorted_distinct_and_null_when_absent(spark, cat):
+    from tagcatalog.operators import reports
+    got = {r["sample_id"]: r["values"] for r in reports.concat_tag_values(cat, "sample", [3561, 3600]).collect()}
+    assert got[10] == "5833,CODE-1,code-2"
+    assert got[12] is None
