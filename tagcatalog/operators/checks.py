@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tagcatalog.functions.values import norm
 from tagcatalog.model import SAMPLE_CODE, Catalog
-from tagcatalog.operators.views import dictionary
+from tagcatalog.operators.views import dictionary, restrict_to
 
 
 def orphan_files(cat: Catalog) -> DataFrame:
@@ -170,6 +170,17 @@ def constraint_violations(cat: Catalog) -> DataFrame:
         ks = [f"_k{i}" for i in range(len(key))]
         return duplicate_rows(keyed, ks, "_n").select(F.lit(name).alias("check"), "row_id")
 
+    def dup_text(df: DataFrame, name: str, ids: Sequence[str], text: Column) -> DataFrame:
+        # Tag values can be whole documents. Group a 64-bit hash of the value first (small rows to
+        # shuffle); only rows whose hashed key repeats are then compared on the text itself. Equal
+        # text always hashes equal, so no duplicate is missed.
+        keyed = df.select(F.col("id").alias("row_id"), *[F.col(c).alias(f"_k{i}") for i, c in enumerate(ids)],
+                          text.alias("_t")).withColumn("_h", F.xxhash64("_t"))
+        ks = [f"_k{i}" for i in range(len(ids))]
+        suspects = keyed.groupBy(*ks, "_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
+        narrowed = restrict_to(keyed, suspects, ks + ["_h"])
+        return duplicate_rows(narrowed.drop("_h"), ks + ["_t"], "_n").select(F.lit(name).alias("check"), "row_id")
+
     def dangling(df: DataFrame, name: str, col: str, target: DataFrame) -> DataFrame:
         return (df.select(F.col("id").alias("row_id"), F.col(col).alias("_ref"))
                 .join(target.select(F.col("id").alias("_ref")), "_ref", "left_anti")
@@ -177,8 +188,8 @@ def constraint_violations(cat: Catalog) -> DataFrame:
 
     parts = [
         dup(cat.file, "duplicate_file_path", ["storage", "full_path"]),
-        dup(cat.file_tag, "duplicate_file_tag", ["file_id", "tag_id", norm("value")]),
-        dup(cat.sample_tag, "duplicate_sample_tag", ["sample_id", "tag_id", norm("value")]),
+        dup_text(cat.file_tag, "duplicate_file_tag", ["file_id", "tag_id"], norm("value")),
+        dup_text(cat.sample_tag, "duplicate_sample_tag", ["sample_id", "tag_id"], norm("value")),
         dup(cat.sample_file, "duplicate_link", ["sample_id", "file_id"]),
         dangling(cat.sample_file, "dangling_link_file", "file_id", cat.file),
         dangling(cat.sample_file, "dangling_link_sample", "sample_id", cat.sample),

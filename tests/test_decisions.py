@@ -260,3 +260,14 @@ def test_joined_values_are_sorted_distinct_and_null_when_absent(spark, cat):
     got = {r["sample_id"]: r["values"] for r in reports.concat_tag_values(cat, "sample", [3561, 3600]).collect()}
     assert got[10] == "5833,CODE-1,code-2"
     assert got[12] is None
+
+
+def test_duplicate_tag_values_are_found_exactly_even_for_long_documents(spark):
+    doc = '{"file": "' + "x" * 5000 + '"}'  # a made-up stored document
+    file_tags = [(1, 3576, "bam"), (1, 3576, "BAM "), (1, 3576, "cram"), (2, 3575, doc), (2, 3575, doc + " "),
+                 (2, 3575, doc + "y"), (3, 3579, None), (3, 3579, None)]
+    c = make_catalog(spark, [(1, "/seq/1/a.bam"), (2, "/seq/1/b.bam"), (3, "/seq/1/c.bam")], [], file_tags, [], [])
+    got = _set(checks.constraint_violations(c).where(F.col("check") == "duplicate_file_tag"), "row_id")
+    # Rows are numbered in list order: 0 and 1 differ only by case and a trailing space, 3 and 4 only by a
+    # trailing space; the two NULL values share their key too.
+    assert got == {(0,), (1,), (3,), (4,), (6,), (7,)}
