@@ -127,8 +127,8 @@ WHERE NOT {sql_fhas('f.id', 3592, sql_norm('t.value') + " = 'gbs'")}
 """
 
 # Files over a million reads that are not BAM, in samples of the wanted taxa or of P. vivax.
-SELECT_BY_TAGS_PREDICATE = mf.All((
-    mf.Any_((mf.Leaf("sample", TAXON, "IN", WANTED_TAXA), mf.Leaf("sample", COMMON_NAME, "=", "Plasmodium vivax"))),
+SELECT_BY_TAGS_PREDICATE = mf.AllOf((
+    mf.AnyOf((mf.Leaf("sample", TAXON, "IN", WANTED_TAXA), mf.Leaf("sample", COMMON_NAME, "=", "Plasmodium vivax"))),
     mf.Leaf("file", TOTAL_READS, ">", 1000000),
     mf.Leaf("file", FILE_TYPE, "!=", "bam"),
 ))

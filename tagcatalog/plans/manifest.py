@@ -301,16 +301,20 @@ class Leaf:
 
 
 @dataclass(frozen=True)
-class All:
+class AllOf:
+    """True when every part is true."""
+
     parts: tuple = field(default_factory=tuple)
 
 
 @dataclass(frozen=True)
-class Any_:
+class AnyOf:
+    """True when at least one part is true."""
+
     parts: tuple = field(default_factory=tuple)
 
 
-Predicate = Union[Leaf, All, Any_]
+Predicate = Union[Leaf, AllOf, AnyOf]
 
 
 def _leaves(p: Predicate) -> list:
@@ -337,7 +341,7 @@ def select_by_tags(cat: Catalog, predicate: Predicate) -> DataFrame:
         parts = [expr(x) for x in p.parts]
         out = parts[0]
         for x in parts[1:]:
-            out = (out & x) if isinstance(p, All) else (out | x)
+            out = (out & x) if isinstance(p, AllOf) else (out | x)
         return out
 
     return links.where(expr(predicate)).select("sample_id", "file_id")

@@ -236,10 +236,10 @@ def test_admission_rejects_index_zero_and_uncalibrated_collections(spark):
 
 
 def test_each_leaf_of_a_predicate_is_tested_on_its_own(spark):
-    from tagcatalog.plans.manifest import All, Leaf, select_by_tags
+    from tagcatalog.plans.manifest import AllOf, Leaf, select_by_tags
     files = [(1, "/seq/1/a.bam"), (2, "/seq/1/b.bam")]
     c = make_catalog(spark, files, [(10, "s")], [(1, 3577, "1"), (1, 3577, "9"), (2, 3577, "4")], [], [(10, 1), (10, 2)])
-    pred = All((Leaf("file", 3577, ">", 5), Leaf("file", 3577, "<", 3)))
+    pred = AllOf((Leaf("file", 3577, ">", 5), Leaf("file", 3577, "<", 3)))
     assert _set(select_by_tags(c, pred), "file_id") == {(1,)}
 
 
