@@ -271,3 +271,23 @@ def test_duplicate_tag_values_are_found_exactly_even_for_long_documents(spark):
     # Rows are numbered in list order: 0 and 1 differ only by case and a trailing space, 3 and 4 only by a
     # trailing space; the two NULL values share their key too.
     assert got == {(0,), (1,), (3,), (4,), (6,), (7,)}
+
+
+def test_changed_flowcells_reads_the_mark_inclusively_and_skips_resolved_rows(spark):
+    from tagcatalog.functions.values import ts_literal
+    c = make_catalog(spark, [(1, "/seq/1/a.bam")], [(10, "s10"), (11, "s11")], [],
+                     [(10, 1362, "L10"), (11, 1362, "L11")], [(10, 1)])
+    mark = dt.datetime(2018, 7, 1)
+    fc = spark.createDataFrame(
+        [(1, 100, 7, "SQSCP", mark), (2, 100, 7, "SQSCP", mark - dt.timedelta(seconds=1)),
+         (3, 100, 7, "SQSCP", dt.datetime(2018, 9, 1)), (4, 101, 7, "OTHER", dt.datetime(2018, 9, 1)),
+         (5, 100, 7, "SQSCP", None)],
+        "id_iseq_flowcell_tmp long, id_sample_tmp long, id_study_tmp long, id_lims string, last_updated timestamp_ntz")
+    lims = spark.createDataFrame([(100, "L10"), (101, "L11")], "id_sample_tmp long, id_sample_lims string")
+    studies = spark.createDataFrame([(7, "followed")], "id_study_tmp long, name string")
+    pending = spark.createDataFrame([(3, False)], "id long, missing_file boolean")
+    got = _set(enrich.changed_flowcells(c, fc, lims, studies, ts_literal("2018-07-01 00:00:00"), pending),
+               "id_iseq_flowcell_tmp", "reason")
+    # 1 is exactly at the mark; 2 is before it and its sample has files; 3 changed but was resolved
+    # already; 4 belongs to a sample without files; 5 has no update time.
+    assert got == {(1, "changed"), (4, "no_files")}
