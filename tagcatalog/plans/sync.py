@@ -103,31 +103,30 @@ def registered_files(cat: Catalog, files: DataFrame, flowcells_with_run: DataFra
                     "id_iseq_flowcell_tmp"))
 
 
-def _paths(cat: Catalog, storage: int, of: Optional[DataFrame] = None) -> DataFrame:
-    """Catalog file ids by path in one storage; with ``of`` (a frame known to be small), only those of its paths."""
-    paths = cat.file.where(F.col("storage") == storage).select(F.col("id").alias("file_id"), "full_path")
-    return paths if of is None else restrict_to(paths, of, ["full_path"], small=True)
+def _paths(cat: Catalog, storage: int) -> DataFrame:
+    """Catalog file ids by path in one storage.
 
+    Inner joins of a run's small delta to this table need no narrowing: Spark broadcasts the
+    delta side by its size estimate and scans the table without shuffling it. Anti and outer
+    joins, which can only broadcast their right side, narrow the table with ``restrict_to``.
+    """
+    return cat.file.where(F.col("storage") == storage).select(F.col("id").alias("file_id"), "full_path")
 
-def _lims_ids(cat: Catalog, of: Optional[DataFrame] = None) -> DataFrame:
-    """Catalog sample ids by LIMS sample id; with ``of`` (a frame known to be small), only those of its samples."""
-    ids = cat.sample_tag.where(F.col("tag_id") == LIMS_SAMPLE_ID).select("sample_id", F.col("value").alias("id_sample_lims"))
-    return ids if of is None else restrict_to(ids, of, ["id_sample_lims"], small=True)
 
+def _lims_ids(cat: Catalog) -> DataFrame:
+    """Catalog sample ids by LIMS sample id (joined like ``_paths``)."""
+    return cat.sample_tag.where(F.col("tag_id") == LIMS_SAMPLE_ID).select("sample_id", F.col("value").alias("id_sample_lims"))
 
-def listing_tag_rows(cat: Catalog, files: DataFrame, storage: int, small: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Listing tags of files mapped to catalog file ids and sample ids: (file rows, sample rows).
 
-    ``small`` says ``files`` passed the size check, so the lookups are narrowed to its keys.
-    """
-    of = files if small else None
+def listing_tag_rows(cat: Catalog, files: DataFrame, storage: int) -> tuple[DataFrame, DataFrame]:
+    """Listing tags of files mapped to catalog file ids and sample ids: (file rows, sample rows)."""
     spark = files.sparkSession
     rows = enrich.listing_to_tags(files, enrich.mapping_frame(spark, enrich.AVU_TO_FILE_TAG),
                                   enrich.mapping_frame(spark, enrich.AVU_TO_SAMPLE_TAG))
     file_rows = (rows.where(F.col("entity") == "file").withColumnRenamed("entity_key", "full_path")
-                 .join(_paths(cat, storage, of), "full_path", "inner").select("file_id", "tag_id", "value"))
+                 .join(_paths(cat, storage), "full_path", "inner").select("file_id", "tag_id", "value"))
     sample_rows = (rows.where(F.col("entity") == "sample").withColumnRenamed("entity_key", "id_sample_lims")
-                   .join(_lims_ids(cat, of), "id_sample_lims", "inner").select("sample_id", "tag_id", "value"))
+                   .join(_lims_ids(cat), "id_sample_lims", "inner").select("sample_id", "tag_id", "value"))
     return file_rows, sample_rows
 
 
@@ -146,23 +145,18 @@ class SyncRun:
         return self.store.catalog(before=(self.run, stage))
 
     def add(self, stage: int, table: str, rows: DataFrame, entity: Optional[str] = None, label: str = "",
-            tags: Optional[Sequence[int]] = None) -> None:
+            tags: Optional[Sequence[int]] = None, small: bool = False) -> None:
         """Append rows to a catalog table; tag rows (entity given) are first made insert-if-absent.
 
         ``tags`` lists every tag id the stage writes, so that the existing rows compared against are
-        read for those tags only.
+        read for those tags only. ``small`` says the rows' entities are known to pass the size check
+        (they come from a checked delta), so the tag table is narrowed to them without a shuffle.
         """
         cat = self.cat(stage)
         note = F.lit(self.note_id).cast("bigint")
-        batch = rows
         if entity is not None:
-            # The stage's candidate rows are kept for the size check that narrows the tag table to them.
-            batch = rows.persist()
-            rows = writes.tag_table_rows(writes.add_tags(cat, entity, batch, tags, small_batch=is_small(batch)),
-                                         entity, note)
+            rows = writes.tag_table_rows(writes.add_tags(cat, entity, rows, tags, small_batch=small), entity, note)
         n = self.store.append(table, rows, self.run, stage, self.count)
-        if batch is not rows:
-            batch.unpersist()
         if n is not None:
             key = label or table
             self.added[key] = self.added.get(key, 0) + n
@@ -203,47 +197,52 @@ def start_stages(run: SyncRun) -> WorkSet:
     return WorkSet(flowcells, samples, old_mark_text)
 
 
-def listing_stages(run: SyncRun, work: WorkSet, files: DataFrame, registered: DataFrame, fc_run: DataFrame) -> str:
+def listing_stages(run: SyncRun, work: WorkSet, files: DataFrame, registered: DataFrame, fc_run: DataFrame,
+                   small: Optional[bool] = None) -> str:
     """Stages 3-8 for the listed files of work samples: register files, link, tag, store JSON, update pending.
 
     ``registered`` is the run's output rows (see ``registered_files``); it is written first and its
     path returned. ``files`` are admitted files of each work sample's latest fetch, with lanelet keys.
+    Every row these stages add belongs to a file or sample of ``files``, so one size check of ``files``
+    (``small``, checked here when not given) bounds all of them.
     """
     src, p, store = run.src, run.params, run.store
     reg_path = store.put("registered", registered, run.run)
-    small = is_small(files)
-    of = files if small else None
+    if small is None:
+        small = is_small(files)
     cat = run.cat(3)
     reg = writes.register_files(cat, files.select("full_path", F.col("data_object").alias("filename")), p.storage,
                                 small_batch=small)
     run.add(3, "file", writes.new_file_rows(reg, F.lit(run.note_id), run.now, p.storage))
 
     cat = run.cat(4)
-    pairs = (files.select("full_path", "id_sample_lims").join(_paths(cat, p.storage, of), "full_path", "inner")
-             .join(_lims_ids(cat, of), "id_sample_lims", "inner"))
-    run.add(4, "sample_file", writes.link_rows(writes.link_samples_files(cat, pairs, small_batch=small and is_small(pairs)),
+    pairs = (files.select("full_path", "id_sample_lims").join(_paths(cat, p.storage), "full_path", "inner")
+             .join(_lims_ids(cat), "id_sample_lims", "inner"))
+    run.add(4, "sample_file", writes.link_rows(writes.link_samples_files(cat, pairs, small_batch=small),
                                                F.lit(run.note_id)))
 
     cat = run.cat(5)
-    f_rows, s_rows = listing_tag_rows(cat, files, p.storage, small)
+    f_rows, s_rows = listing_tag_rows(cat, files, p.storage)
     run.add(5, "file_tag", f_rows, entity="file", label="file_tag:listing",
-            tags=list(enrich.AVU_TO_FILE_TAG.values()) + [STORAGE_SEQ, SIZE])
+            tags=list(enrich.AVU_TO_FILE_TAG.values()) + [STORAGE_SEQ, SIZE], small=small)
     run.add(5, "sample_tag", s_rows, entity="sample", label="sample_tag:listing",
-            tags=list(enrich.AVU_TO_SAMPLE_TAG.values()))
+            tags=list(enrich.AVU_TO_SAMPLE_TAG.values()), small=small)
 
     cat = run.cat(6)
     keyed = files.where(F.col("id_run").isNotNull() & F.col("lane").isNotNull()).select(
         "full_path", "id_run", "lane", "tag_index").distinct()
     matched = enrich.match_flowcells(keyed, fc_run)
-    ftags = (enrich.flowcell_tags(matched, src.lims_flowcell).join(_paths(cat, p.storage, of), "full_path", "inner")
+    ftags = (enrich.flowcell_tags(matched, src.lims_flowcell).join(_paths(cat, p.storage), "full_path", "inner")
              .select("file_id", "tag_id", "value"))
-    run.add(6, "file_tag", ftags, entity="file", label="file_tag:flowcell", tags=list(enrich.FLOWCELL_TO_TAG.values()))
+    run.add(6, "file_tag", ftags, entity="file", label="file_tag:flowcell", tags=list(enrich.FLOWCELL_TO_TAG.values()),
+            small=small)
 
     cat = run.cat(7)
-    with_ids = (files.join(_paths(cat, p.storage, of), "full_path", "inner")
+    with_ids = (files.join(_paths(cat, p.storage), "full_path", "inner")
                 .join(matched.select("full_path", "id_iseq_flowcell_tmp").distinct(), "full_path", "left"))
     run.add(7, "file_tag", enrich.archive_raw_json(cat, with_ids, src.lims_flowcell).drop("tag_id").withColumn(
-        "tag_id", F.lit(STORED_JSON).cast("bigint")), entity="file", label="file_tag:json", tags=[STORED_JSON])
+        "tag_id", F.lit(STORED_JSON).cast("bigint")), entity="file", label="file_tag:json", tags=[STORED_JSON],
+        small=small)
 
     # Pending flowcell rows: seen this run, resolved by any listed lanelet; never returns once resolved.
     cat = run.cat(8)
@@ -265,13 +264,13 @@ def catalog_stages(run: SyncRun, work: WorkSet, listed: DataFrame, fc_run: DataF
     # Files whose stored JSON is missing: their samples' listing is read again (before lane metrics).
     cat = run.cat(9)
     missing = enrich.refetch_missing_json(cat).where(F.col("id_sample_lims").isNotNull()).select("id_sample_lims")
-    of = listed if is_small(listed) else None
-    refetched = listed.join(missing, "id_sample_lims", "left_semi").join(_paths(cat, p.storage, of), "full_path", "inner")
+    small = is_small(listed)
+    refetched = listed.join(missing, "id_sample_lims", "left_semi").join(_paths(cat, p.storage), "full_path", "inner")
     rkeys = refetched.where(F.col("id_run").isNotNull() & F.col("lane").isNotNull()).select(
         "full_path", "id_run", "lane", "tag_index").distinct()
     rmatched = enrich.match_flowcells(rkeys, fc_run).select("full_path", "id_iseq_flowcell_tmp").distinct()
     run.add(9, "file_tag", enrich.archive_raw_json(cat, refetched.join(rmatched, "full_path", "left"), src.lims_flowcell),
-            entity="file", label="file_tag:refetched_json", tags=[STORED_JSON])
+            entity="file", label="file_tag:refetched_json", tags=[STORED_JSON], small=small)
 
     run.add(10, "file_tag", enrich.enrich_lane_metrics(run.cat(10), src.lane_metrics), entity="file",
             label="file_tag:lane_metrics", tags=list(enrich.LANE_METRICS_TO_TAG.values()))
@@ -337,8 +336,9 @@ def sync_catalog(spark: SparkSession, store: CatalogStore, src: Sources, params:
     fc_run = enrich.attach_run(src.lims_flowcell, src.lane_metrics)
     listed = listed_needed(run, src.listing, work.samples)
     files = listed.join(work.samples, "id_sample_lims", "left_semi")
-    registered = registered_files(run.cat(3), files, fc_run, params.storage)
-    reg_path = listing_stages(run, work, files, registered, fc_run)
+    small = is_small(files)
+    registered = registered_files(run.cat(3), files, fc_run, params.storage, small)
+    reg_path = listing_stages(run, work, files, registered, fc_run, small)
     catalog_stages(run, work, listed, fc_run)
     work.flowcells.unpersist()
     out = spark.read.parquet(reg_path).select(*REGISTERED_COLUMNS)

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagcatalog.model import LISTING_SCHEMA, Sources
 from tagcatalog.operators import enrich
+from tagcatalog.operators.views import is_small
 from tagcatalog.plans.store import CatalogStore
 from tagcatalog.plans.sync import (
     REGISTERED_COLUMNS, SyncParams, SyncRun, WorkSet, catalog_stages, listed_needed, listing_stages, registered_files,
@@ -93,12 +94,13 @@ def process_fetches(arrived: DataFrame, batch_id: int, store: CatalogStore, src:
     listed = listed_needed(run, so_far, touched)
     files = listed.join(touched, "id_sample_lims", "left_semi")
     known = store.catalog(exclude=f"{stream_id}-")
-    registered = registered_files(known, files, fc_run, params.storage)
+    small = is_small(files)
+    registered = registered_files(known, files, fc_run, params.storage, small)
     earlier = store.read_runs("registered", _batch_prefix(stream_id), but=run_id)
     if earlier is not None:
         registered = registered.join(earlier.select("full_path", "id_sample_lims"), ["full_path", "id_sample_lims"],
                                      "left_anti")
-    listing_stages(run, work, files, registered, fc_run)
+    listing_stages(run, work, files, registered, fc_run, small)
     catalog_stages(run, work, listed, fc_run)
 
 
