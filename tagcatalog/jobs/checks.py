@@ -191,3 +191,21 @@ VALUE_COUNTS_SQL = """
 SELECT supplier_name AS value, CAST(count(*) AS BIGINT) AS rows FROM lims_sample
 GROUP BY supplier_name ORDER BY rows DESC, value ASC NULLS LAST LIMIT 20
 """
+
+
+def taxon_disagreements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog samples whose LIMS taxon is not among their taxon tags, with both sides."""
+    return checks.taxon_disagreements(load_catalog(spark, base_dir), load_sources(spark, base_dir).lims_sample)
+
+
+TAXON_DISAGREEMENTS_SQL = """
+WITH ids AS (SELECT DISTINCT k.sample_id, k.value AS id_sample_lims FROM sample_tag k
+             WHERE k.tag_id = 1362 AND EXISTS (SELECT 1 FROM catalog_sample s WHERE s.id = k.sample_id)),
+     l AS (SELECT DISTINCT ids.sample_id, ids.id_sample_lims, CAST(ls.taxon_id AS VARCHAR) AS lims_taxon
+           FROM ids JOIN lims_sample ls ON ls.id_sample_lims = ids.id_sample_lims WHERE ls.taxon_id IS NOT NULL)
+SELECT l.sample_id, l.id_sample_lims, l.lims_taxon,
+       (SELECT string_agg(DISTINCT t.value, ',' ORDER BY t.value) FROM sample_tag t
+        WHERE t.sample_id = l.sample_id AND t.tag_id = 3600) AS catalog_taxa
+FROM l
+WHERE NOT EXISTS (SELECT 1 FROM sample_tag t WHERE t.sample_id = l.sample_id AND t.tag_id = 3600 AND t.value = l.lims_taxon)
+"""

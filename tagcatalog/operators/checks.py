@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagcatalog.functions.values import norm
-from tagcatalog.model import SAMPLE_CODE, Catalog
+from tagcatalog.model import LIMS_SAMPLE_ID, SAMPLE_CODE, TAXON, Catalog
 from tagcatalog.operators.views import dictionary, restrict_to
 
 
@@ -202,3 +202,25 @@ def constraint_violations(cat: Catalog) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
+
+
+def taxon_disagreements(cat: Catalog, lims_sample: DataFrame) -> DataFrame:
+    """Catalog samples whose LIMS sample's taxon is not among the sample's own taxon values.
+
+    Each catalog sample is matched to LIMS samples through its LIMS sample id tag; a LIMS taxon
+    (as decimal text) that the sample does not hold as a taxon tag, including when it holds none,
+    is reported with the sample's taxa sorted and joined with ','. One grouped pass collects
+    each sample's few taxa, so no tag row is joined to another.
+    """
+    taxa = (cat.sample_tag.where(F.col("tag_id") == TAXON).groupBy("sample_id")
+            .agg(F.collect_set("value").alias("_vals"),
+                 F.expr("listagg(DISTINCT value, ',') WITHIN GROUP (ORDER BY value)").alias("catalog_taxa")))
+    ids = (cat.sample_tag.where(F.col("tag_id") == LIMS_SAMPLE_ID)
+           .join(cat.sample.select(F.col("id").alias("sample_id")), "sample_id", "left_semi")
+           .select("sample_id", F.col("value").alias("id_sample_lims")))
+    lims = (lims_sample.where(F.col("taxon_id").isNotNull())
+            .select("id_sample_lims", F.col("taxon_id").cast("string").alias("lims_taxon")))
+    return (ids.join(lims, "id_sample_lims", "inner").distinct()
+            .join(taxa, "sample_id", "left")
+            .where(~F.coalesce(F.array_contains("_vals", F.col("lims_taxon")), F.lit(False)))
+            .select("sample_id", "id_sample_lims", "lims_taxon", "catalog_taxa"))
