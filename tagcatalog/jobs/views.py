@@ -364,3 +364,23 @@ SELECT DISTINCT t.sample_id, t.value FROM sample_tag t
 WHERE t.tag_id = 3594 AND regexp_matches(t.value, '^[0-9]{4}-[A-Za-z]{2}-[A-Za-z]{2}')
   AND NOT EXISTS (SELECT 1 FROM sample_tag c WHERE c.sample_id = t.sample_id AND c.tag_id = 3604)
 """
+
+
+def accession_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per study code: samples with and without an archive sample accession, linked files with and without a run accession."""
+    return reports.accession_coverage(load_catalog(spark, base_dir))
+
+
+ACCESSION_COVERAGE_SQL = """
+WITH s AS (SELECT sample_id, min(value) FILTER (WHERE tag_id = 3604) AS study,
+                  bool_or(tag_id = 3587) AS has_acc FROM sample_tag GROUP BY sample_id),
+     sf AS (SELECT DISTINCT s.study, l.file_id FROM s JOIN sample_file l ON l.sample_id = s.sample_id
+            WHERE EXISTS (SELECT 1 FROM catalog_file f WHERE f.id = l.file_id)),
+     ps AS (SELECT study, count(*) AS samples, count(*) FILTER (WHERE has_acc) AS with_acc FROM s GROUP BY study),
+     pf AS (SELECT study, count(*) AS files,
+                   count(*) FILTER (WHERE EXISTS (SELECT 1 FROM file_tag t WHERE t.file_id = sf.file_id AND t.tag_id = 3602)) AS with_run
+            FROM sf GROUP BY study)
+SELECT ps.study, CAST(ps.samples AS BIGINT) AS samples, CAST(ps.with_acc AS BIGINT) AS samples_with_accession,
+       CAST(coalesce(pf.files, 0) AS BIGINT) AS files, CAST(coalesce(pf.with_run, 0) AS BIGINT) AS files_with_run_accession
+FROM ps LEFT JOIN pf ON ps.study IS NOT DISTINCT FROM pf.study
+"""

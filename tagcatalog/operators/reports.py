@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagcatalog.functions.values import as_int
-from tagcatalog.model import COMMON_NAME, MANUAL_QC, STUDY_CODE, TAXON, TOTAL_READS, Catalog
+from tagcatalog.model import (
+    COMMON_NAME, MANUAL_QC, RUN_ACCESSION, SAMPLE_ACCESSION, STUDY_CODE, TAXON, TOTAL_READS, Catalog,
+)
 from tagcatalog.operators.views import smallest, tag_values
 
 
@@ -115,3 +117,30 @@ def study_overview(cat: Catalog) -> DataFrame:
                     F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
                     F.coalesce("qc_passed", F.lit(0)).cast("bigint").alias("qc_passed"),
                     F.col("reads").cast("bigint").alias("reads")))
+
+
+def accession_coverage(cat: Catalog) -> DataFrame:
+    """Per study code (smallest code of each sample; NULL its own group): samples and how many hold an
+    archive sample accession, linked files and how many hold a run accession, for submission tracking.
+
+    Each tag table is reduced to one row per entity in one grouped pass before anything is joined.
+    """
+    samples = (cat.sample_tag.where(F.col("tag_id").isin(STUDY_CODE, SAMPLE_ACCESSION)).groupBy("sample_id")
+               .agg(smallest(STUDY_CODE).alias("study"),
+                    F.bool_or(F.col("tag_id") == SAMPLE_ACCESSION).alias("has_acc")))
+    everyone = cat.sample_tag.select("sample_id").distinct()
+    samples = everyone.join(samples, "sample_id", "left")
+    run_acc = cat.file_tag.where(F.col("tag_id") == RUN_ACCESSION).select("file_id").distinct().withColumn("has_run", F.lit(True))
+    files = (samples.select("sample_id", "study").join(cat.sample_file.select("sample_id", "file_id"), "sample_id", "inner")
+             .join(cat.file.select(F.col("id").alias("file_id")), "file_id", "left_semi")
+             .select("study", "file_id").distinct()
+             .join(run_acc, "file_id", "left"))
+    per_files = files.groupBy("study").agg(F.count(F.lit(1)).alias("files"),
+                                           F.count_if(F.coalesce("has_run", F.lit(False))).alias("files_with_run_accession"))
+    per_samples = samples.groupBy("study").agg(F.count(F.lit(1)).alias("samples"),
+                                               F.count_if(F.coalesce("has_acc", F.lit(False))).alias("samples_with_accession"))
+    return (per_samples.join(per_files, per_samples["study"].eqNullSafe(per_files["study"]), "left")
+            .select(per_samples["study"], F.col("samples").cast("bigint").alias("samples"),
+                    F.col("samples_with_accession").cast("bigint").alias("samples_with_accession"),
+                    F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
+                    F.coalesce("files_with_run_accession", F.lit(0)).cast("bigint").alias("files_with_run_accession")))
