@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagcatalog.model import load_catalog, load_sources
 from tagcatalog.operators import checks, enrich, reports

@@ -11,6 +11,7 @@ from typing import Mapping, Optional, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagcatalog.functions.naming import is_bam_or_cram, path_has_any
 from tagcatalog.functions.values import as_int, nonempty, time_text
@@ -20,9 +21,8 @@ from tagcatalog.model import (
     SAMPLE_ACCESSION, SEQUENCING_LIMS, SIZE, STORAGE_SEQ, STUDY_ACCESSION, STUDY_CODE, STUDY_NAME,
     SUBMISSION_ACCESSION, SUBMISSION_ID, TAG_INDEX, Catalog,
 )
-from tagcatalog.sources.listing import AVU, LISTED_OBJECT, file_avus
-from tagcatalog.operators.views import dictionary, smallest
-from pyspark.sql import types as T
+from tagcatalog.operators.views import dictionary
+from tagcatalog.sources.listing import LISTED_OBJECT, file_avus
 
 # Listing attribute -> file tag id. Other attributes are ignored.
 AVU_TO_FILE_TAG = {

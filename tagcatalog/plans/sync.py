@@ -19,11 +19,8 @@ from pyspark.sql import functions as F
 from tagcatalog.functions.values import ts_literal
 from tagcatalog.model import (
     ARCHIVED_NAME, ARCHIVED_SIZE, EXTERNAL_SAMPLE_ID, EXTERNAL_STUDY_ID, LAB_SAMPLE_NAME, LIMS_SAMPLE_ID, LIMS_STUDY_ID,
-    SAMPLE_ACCESSION, SEQUENCING_LIMS, SIZE, STORAGE_SEQ, STUDY_CODE, STUDY_NAME, TAXON, Catalog, Sources,
+    RAW_JSON, SAMPLE_ACCESSION, SEQUENCING_LIMS, SIZE, STORAGE_SEQ, STUDY_CODE, STUDY_NAME, TAXON, Catalog, Sources,
 )
-
-# The stored listing document of a file.
-STORED_JSON = 3575
 from tagcatalog.operators import enrich, writes
 from tagcatalog.operators.views import is_small, restrict_to
 from tagcatalog.plans.store import CatalogStore
@@ -241,7 +238,7 @@ def listing_stages(run: SyncRun, work: WorkSet, files: DataFrame, registered: Da
     with_ids = (files.join(_paths(cat, p.storage), "full_path", "inner")
                 .join(matched.select("full_path", "id_iseq_flowcell_tmp").distinct(), "full_path", "left"))
     run.add(7, "file_tag", enrich.archive_raw_json(cat, with_ids, src.lims_flowcell).drop("tag_id").withColumn(
-        "tag_id", F.lit(STORED_JSON).cast("bigint")), entity="file", label="file_tag:json", tags=[STORED_JSON],
+        "tag_id", F.lit(RAW_JSON).cast("bigint")), entity="file", label="file_tag:json", tags=[RAW_JSON],
         small=small)
 
     # Pending flowcell rows: seen this run, resolved by any listed lanelet; never returns once resolved.
@@ -270,7 +267,7 @@ def catalog_stages(run: SyncRun, work: WorkSet, listed: DataFrame, fc_run: DataF
         "full_path", "id_run", "lane", "tag_index").distinct()
     rmatched = enrich.match_flowcells(rkeys, fc_run).select("full_path", "id_iseq_flowcell_tmp").distinct()
     run.add(9, "file_tag", enrich.archive_raw_json(cat, refetched.join(rmatched, "full_path", "left"), src.lims_flowcell),
-            entity="file", label="file_tag:refetched_json", tags=[STORED_JSON], small=small)
+            entity="file", label="file_tag:refetched_json", tags=[RAW_JSON], small=small)
 
     run.add(10, "file_tag", enrich.enrich_lane_metrics(run.cat(10), src.lane_metrics), entity="file",
             label="file_tag:lane_metrics", tags=list(enrich.LANE_METRICS_TO_TAG.values()))

@@ -23,7 +23,6 @@ from typing import Optional
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagcatalog.model import LISTING_SCHEMA, Sources

@@ -13,7 +13,6 @@ import tempfile
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tagcatalog.model import LISTING_SCHEMA, load_catalog
 from tagcatalog.operators import checks, filters, views
