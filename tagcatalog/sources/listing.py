@@ -76,14 +76,10 @@ def _unique_paths(objects: Column) -> Column:
     return F.filter(ordered, lambda x, i: (i == 0) | ~F.get(ordered, i - 1)["full_path"].eqNullSafe(x["full_path"]))
 
 
-def listed_files(listing: DataFrame) -> DataFrame:
-    """One row per object of each valid fetch, a path repeated in one body kept once.
-
-    Columns: fetch_id, fetched_at, id_sample_lims, collection, data_object, full_path, size (bigint),
-    avus, avu_count and admitted.
-    """
+def _files_of(fetches: DataFrame) -> DataFrame:
+    """One row per object of each parsed fetch (columns fetch_id, fetched_at, id_sample_lims, objects)."""
     return (
-        valid_fetches(listing)
+        fetches
         .select("fetch_id", "fetched_at", "id_sample_lims", F.explode(_unique_paths(F.col("objects"))).alias("o"))
         .select(
             "fetch_id", "fetched_at", "id_sample_lims",
@@ -98,6 +94,15 @@ def listed_files(listing: DataFrame) -> DataFrame:
     )
 
 
+def listed_files(listing: DataFrame) -> DataFrame:
+    """One row per object of each valid fetch, a path repeated in one body kept once.
+
+    Columns: fetch_id, fetched_at, id_sample_lims, collection, data_object, full_path, size (bigint),
+    avus, avu_count and admitted.
+    """
+    return _files_of(valid_fetches(listing))
+
+
 def latest_fetches(listing: DataFrame) -> DataFrame:
     """Each sample's latest valid fetch (largest fetched_at, then fetch_id): columns fetch_id, id_sample_lims.
 
@@ -110,8 +115,18 @@ def latest_fetches(listing: DataFrame) -> DataFrame:
 
 
 def latest_listed_files(listing: DataFrame, admitted_only: bool = True) -> DataFrame:
-    """The files of each sample's latest valid fetch; only admitted ones unless told otherwise."""
-    files = listed_files(listing).join(latest_fetches(listing).select("fetch_id"), "fetch_id", "left_semi")
+    """The files of each sample's latest valid fetch; only admitted ones unless told otherwise.
+
+    Each body is parsed once: a grouped ``max_by`` keeps, per sample, the parsed objects of the
+    fetch with the largest (fetched_at, fetch_id). It combines map-side, so a sample fetched many
+    times costs one parsed fetch per task before the shuffle, and the winners are exploded after it.
+    """
+    order = F.struct("fetched_at", "fetch_id")
+    latest = (valid_fetches(listing)
+              .groupBy("id_sample_lims")
+              .agg(F.max_by(F.struct("fetch_id", "fetched_at", "objects"), order).alias("f"))
+              .select("f.fetch_id", "f.fetched_at", "id_sample_lims", "f.objects"))
+    files = _files_of(latest)
     return files.where(F.col("admitted")) if admitted_only else files
 
 
