@@ -20,8 +20,10 @@ _BASE, _SEED = 0x9E3779B97F4A7C15 | 5, 20260
 _BYTE = np.random.default_rng(_SEED).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+SPACES = np.zeros(256, bool)
+SPACES[[32, 9, 10, 11, 12, 13]] = True
+#: Every ASCII character but letters and digits.
+SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -86,10 +88,11 @@ def span_hash(h: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix((h[end] - h[start]) * _power(len(h))[1][start])
 
 
-def words(texts: pa.Array) -> Words:
+def words(texts: pa.Array, between: np.ndarray = SPACES) -> Words:
+    """Words are runs of bytes that are not ``between`` words."""
     data, at = text_bytes(texts)
     data = _LOWER[data]
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = at[:-1][at[:-1] < at[1:]]
