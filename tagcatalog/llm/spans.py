@@ -13,19 +13,23 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Characters of context kept before a match.
+CONTEXT = 40
+
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """Matches from left to right: an array of (``start``, ``end``, ``found``, ``part``), end exclusive; ``part`` is
-    the capture group ``group``."""
+    """Matches from left to right: an array of (``start``, ``end``, ``found``, ``part``, ``before``), end exclusive;
+    ``part`` is the capture group ``group``, ``before`` the last CONTEXT characters between the match and the one before it."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
     zipped = F.arrays_zip(found.alias("found"), parts.alias("part"), F.split(text, pattern, -1).alias("gap"))
-    nothing = F.array().cast("array<struct<start:int,end:int,found:string,part:string>>")
+    nothing = F.array().cast("array<struct<start:int,end:int,found:string,part:string,before:string>>")
 
     def step(done: Column, now: Column) -> Column:
         start = done["at"] + F.length(now["gap"])
         end = start + F.length(now["found"])
-        row = F.struct(start.alias("start"), end.alias("end"), now["found"].alias("found"), now["part"].alias("part"))
+        row = F.struct(start.alias("start"), end.alias("end"), now["found"].alias("found"), now["part"].alias("part"),
+                       F.substring(now["gap"], -CONTEXT, CONTEXT).alias("before"))
         return F.struct(end.alias("at"), F.concat(done["rows"], F.array(row)).alias("rows"))
 
     placed = F.aggregate(F.filter(zipped, lambda x: x["found"].isNotNull()), F.struct(F.lit(0).alias("at"), nothing.alias("rows")), step, lambda x: x["rows"])
