@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcatalog.llm.shared import join_by_key, saved, table, texts_of
+from tagcatalog.llm.shared import join_by_key, saved, table, texts_of, with_decisions
 
 #: Buckets of the index; a power of two lets batches of any smaller parallelism join it without a shuffle.
 BUCKETS = 16
@@ -69,6 +69,11 @@ def new_index(spark: SparkSession) -> DigestIndex:
     return DigestIndex(spark, f"text_digests_{uuid.uuid4().hex[:12]}")
 
 
+def without_exact_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document for each text."""
+    return with_decisions(docs, new_index(docs.sparkSession).add(docs))
+
+
 def documents_by_digest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which document stays for every document's text, over a fresh index."""
     return new_index(spark).add(table(spark, sf_dir, "documents"))

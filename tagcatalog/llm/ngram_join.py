@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tagcatalog.llm import words as W
 from tagcatalog.llm.components import connected_components
-from tagcatalog.llm.shared import join_by_key, saved, table, texts_of
+from tagcatalog.llm.shared import join_by_key, saved, table, texts_of, with_decisions
 
 WIDTH = 5
 #: Counters of the shingle counts, a fixed megabyte whatever the corpus; shingles share a counter by their first bits.
@@ -247,6 +247,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document, that of the smallest ``doc_id``, for each near-duplicate group."""
+    groups = near_duplicate_groups(docs)
+    return with_decisions(docs, groups.select("doc_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
+
+
 def documents_by_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(table(spark, sf_dir, "documents"))

@@ -68,12 +68,42 @@ class SecretLedger:
         once = texts.join(chosen.hint("shuffle_hash"), (texts["doc_id"].eqNullSafe(chosen["chosen"])) & (texts["blob"] == chosen["blob"]), "left_semi")
         found = once.select("blob", in_order(all_of(find_secrets(F.col("text")))).alias("found"), F.lit(version).alias("version"))
         (found.dropDuplicates(["blob"]).write.format("parquet").mode("append").bucketBy(self.buckets, "blob").sortBy("blob").saveAsTable(self.name))
-        hits = self.read().where((F.col("version") == version) & (F.size("found") > 0)).select("blob", "found")
-        per_blob = saved(blobs.select("blob", "paths").join(hits, "blob"), "findings")
+        per_blob = saved(blobs.select("blob", "paths").join(self.findings(version), "blob"), "findings")
         nothing = F.array().cast(per_blob.schema["found"].dataType)
         return join_by_key(paths, per_blob, "blob", F.col("paths"), paths.count()).select("doc_id", "blob", F.coalesce("found", nothing).alias("found"))
 
 
+    def findings(self, version: int = RULES_VERSION) -> DataFrame:
+        """``blob`` and ``found`` of every scanned text that holds a secret."""
+        return self.read().where((F.col("version") == version) & (F.size("found") > 0)).select("blob", "found")
+
+
+def masked(text: Column, found: Column, mark: str = "[secret]") -> Column:
+    """``text`` with each run of overlapping spans (in order of start) replaced by ``mark``."""
+
+    def step(done: Column, now: Column) -> Column:
+        between = F.substring(text, done["at"] + 1, now["start"] - done["at"])
+        out = F.when(now["start"] < done["at"], done["out"]).otherwise(F.concat(done["out"], between, F.lit(mark)))
+        return F.struct(F.greatest(done["at"], now["end"]).alias("at"), out.alias("out"))
+
+    rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+    return F.aggregate(found, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest)
+
+
+def without_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with every secret in ``text`` masked, and ``n_chars``, if there, counted anew for those texts."""
+    ledger = new_ledger(docs.sparkSession)
+    ledger.scan(docs)
+    found = ledger.findings().select(F.col("blob").alias("__blob"), F.col("found").alias("__found")).hint("shuffle_hash")
+    rows = docs.join(found, F.sha2(docs["text"].cast("binary"), 256) == F.col("__blob"), "left")
+    text = F.when(F.col("__found").isNotNull(), masked(docs["text"], F.col("__found"))).otherwise(docs["text"])
+    rows = rows.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.col("__found").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+        rows = rows.withColumn("n_chars", n_chars)
+    return rows.select(docs.columns)
+
+
 def new_ledger(spark: SparkSession) -> SecretLedger:
     """An empty ledger under a name of its own."""
     return SecretLedger(spark, f"secret_ledger_{uuid.uuid4().hex[:12]}")

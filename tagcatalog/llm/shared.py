@@ -43,3 +43,18 @@ def join_by_key(rows: DataFrame, per_key: DataFrame, key: str, rows_per_key: Col
     return (rows.join(hot, key, "inner").unionByName(
         rest.join(per_key.where(~crowded), key, "left").select(*rows.columns, *[c for c in per_key.columns if c != key]),
         allowMissingColumns=False))
+
+
+def with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents that stay. ``decisions`` has ``doc_id`` and ``kept`` for every row of ``docs``.
+
+    A document goes when none of its rows is kept. Rows that repeat both ``doc_id`` and text count once; rows without a
+    ``doc_id`` stay.
+    """
+    by_id = saved(decisions.where("doc_id is not null").groupBy("doc_id").agg(F.count_if("kept").alias("rows_kept")).where("rows_kept <> 1"), "decided")
+    gone, repeated = (by_id.where(c).select("doc_id").hint("shuffle_hash") for c in ("rows_kept = 0", "rows_kept > 1"))
+    stay = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    if repeated.isEmpty():
+        return stay
+    return (stay.join(repeated, "doc_id", "left_anti").select(docs.columns)
+            .unionByName(stay.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])))

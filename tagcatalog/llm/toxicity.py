@@ -269,6 +269,24 @@ def score_toxicity(docs: DataFrame, field: Field) -> DataFrame:
     return rows.mapInArrow(_score(field), SCORED)
 
 
+def _clean_only(field: Field) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in W.slices(batch):
+                w = W.words(part.column("text"), W.SIGNS)
+                word, p = toxic_words(field, w)
+                clean = np.ones(part.num_rows, bool)
+                clean[w.row[word[p >= 0.5]]] = False
+                yield part.filter(pa.array(clean))
+
+    return run
+
+
+def without_toxic(docs: DataFrame, field: Field) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text has no toxic word (those that score below 0.5)."""
+    return docs.mapInArrow(_clean_only(field), docs.schema)
+
+
 def documents_by_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity score of every document, by a model trained on the labelled ones."""
     docs = table(spark, sf_dir, "documents")
