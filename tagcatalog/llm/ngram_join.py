@@ -38,6 +38,8 @@ BLOCKS = 16
 FREQUENT_LEAST = 24
 #: Parts into which the order of the frequent shingles' groups is dealt when looking for central nodes.
 SPREAD = 64
+#: Bits of a node by which it is marked as wanted.
+MARK_BITS = 20
 #: Vertical cuts of the global shingle order.
 FRAGMENTS = 4
 
@@ -142,44 +144,73 @@ def _prefixes(frequent: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iter
     return run
 
 
-def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each set cut at fixed places of the hash range."""
+def _segments(wanted: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The wanted sets, each cut at fixed places of the hash range."""
     cuts = np.array([(i << 64) // FRAGMENTS for i in range(1, FRAGMENTS)], np.uint64)
-    for batch in batches:
-        for part in W.slices(batch):
-            out: list[tuple] = []
-            for _, node, own in _sets(part):
-                at = [0, *np.searchsorted(own, cuts), len(own)]
-                out += [(node, f, len(own), own[at[f]: at[f + 1]].tobytes()) for f in range(FRAGMENTS)]
-            if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, kind) for x, kind in zip(zip(*out), (pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
-                    ["node", "fragment", "size", "shingles"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: set[int] = set()
+            for part in W.slices(batch):
+                out: list[tuple] = []
+                for _, node, own in _sets(part):
+                    if node in seen or not wanted[node % 2**64 >> 64 - MARK_BITS]:
+                        continue
+                    seen.add(node)
+                    at = [0, *np.searchsorted(own, cuts), len(own)]
+                    out += [(node, f, len(own), own[at[f]: at[f + 1]].tobytes()) for f in range(FRAGMENTS)]
+                if out:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x, kind) for x, kind in zip(zip(*out), (pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
+                        ["node", "fragment", "size", "shingles"])
+
+    return run
+
+
+def _segments_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The segments of the nodes in ``pairs``, and of some others: nodes are marked by their first bits, so that the
+    marks have a fixed size and the texts need no shuffle."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    marks = nodes.select(F.shiftrightunsigned("node", 64 - MARK_BITS).alias("mark")).distinct().toArrow()["mark"].to_numpy()
+    wanted = np.zeros(1 << MARK_BITS, bool)
+    wanted[marks] = True
+    return saved(texts.mapInArrow(_segments(wanted), SEGMENTS).dropDuplicates(["node", "fragment"]), "segments")
 
 
-def _overlaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _common(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         common = [len(np.intersect1d(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), True))
                   for a, b in zip(batch.column("left_part"), batch.column("right_part"))]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("a", "b", "sizes")), pa.array(common, pa.int32())],
-                                         ["a", "b", "sizes", "common"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("a", "b", "sizes", "rest")), pa.array(common, pa.int32())],
+                                         ["a", "b", "sizes", "rest", "common"])
 
 
-def _linked(pairs: DataFrame, segments: DataFrame) -> DataFrame:
-    """The pairs (a, b) that reach the threshold: overlaps counted by fragment and summed."""
+def _overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
+    """For each pair and fragment: ``common`` shingles, the ``sizes`` of both sets together, and how many shingles at
+    most they can share outside the fragment (``rest``)."""
     side = lambda name, part: segments.select(F.col("node").alias(name), "fragment", F.col("size").alias(f"{name}_size"), F.col("shingles").alias(part))
-    both = (pairs.join(side("a", "left_part"), "a").join(side("b", "right_part"), ["b", "fragment"])
-            .select("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes"), "left_part", "right_part"))
-    counted = both.mapInArrow(_overlaps, "a long, b long, sizes int, common int")
-    return (counted.groupBy("a", "b", "sizes").agg(F.sum("common").alias("common"))
+    both = pairs.join(side("a", "left_part"), "a").join(side("b", "right_part"), ["b", "fragment"])
+    rest = F.expr("int(least(a_size - length(left_part) / 8, b_size - length(right_part) / 8))").alias("rest")
+    return (both.select("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes"), rest, "left_part", "right_part")
+            .mapInArrow(_common, "a long, b long, sizes int, rest int, common int"))
+
+
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) that reach the threshold: overlaps counted by fragment and summed. Pairs that the first fragment
+    already rules out go no further."""
+    pairs = saved(pairs, "pairs")
+    segments = _segments_of(pairs, texts)
+    first = saved(_overlaps(pairs, segments.where("fragment = 0")).where("9 * (common + rest) >= 4 * sizes"), "first-fragment")
+    others = _overlaps(first.select("a", "b"), segments.where("fragment > 0"))
+    return (first.union(others).groupBy("a", "b", "sizes").agg(F.sum("common").alias("common"))
             .where("9 * common >= 4 * sizes").select("a", "b"))
 
 
 def _star_pairs(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The prefix entries whose shingle several nodes share, and a pair of each such node with its most central one.
 
-    The most central node of a shingle has the fewest rare shingles. Groups of frequent shingles are dealt into parts;
-    the centres of the parts are then paired among themselves.
+    The most central node of a shingle has the fewest rare shingles. Groups of frequent shingles are dealt into parts
+    first, and the most central of the parts' centres counts.
     """
     part = F.when(F.col("token") < 0, F.pmod("node", F.lit(SPREAD))).otherwise(0)
     w = Window.partitionBy("token", "part")
@@ -187,12 +218,11 @@ def _star_pairs(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
                    .withColumn("centre", F.min(F.struct("rare", "node", "size")).over(w))
                    .withColumn("least", F.min("node").over(w)).withColumn("most", F.max("node").over(w))
                    .where("token < 0 or least <> most").drop("least", "most", "part"), "shared")
-    tops = (shared.where("token < 0").select("token", "centre").distinct()
-            .groupBy("token").agg(F.min("centre").alias("top"), F.collect_set("centre").alias("centres"))
-            .select(F.explode("centres").alias("c"), "top")
-            .select(F.col("c.node").alias("node"), F.col("c.size").alias("size"), F.col("top").alias("centre")))
-    met = shared.select("node", "size", "centre").union(tops).where(
-        "node <> centre.node and 5 * least(size, centre.size) >= 4 * greatest(size, centre.size)")
+    frequent = shared.where("token < 0")
+    tops = frequent.groupBy("token").agg(F.min("centre").alias("centre"))
+    met = shared.where("token >= 0").select("node", "size", "centre").union(
+        frequent.drop("centre").join(saved(tops, "centres"), "token").select("node", "size", "centre"))
+    met = met.where("node <> centre.node and 5 * least(size, centre.size) >= 4 * greatest(size, centre.size)")
     best = (met.groupBy("node", "centre").count().groupBy("node")
             .agg(F.max_by("centre.node", F.struct("count", "centre.node")).alias("centre")))
     return shared, best.select(F.col("node").alias("a"), F.col("centre").alias("b"))
@@ -230,13 +260,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared, pairs = _star_pairs(texts.mapInArrow(_prefixes(_frequent_counters(described)), ENTRIES))
     sets = described.where("block is null").select("doc_id", "n_shingles", "node")
     n_rows = sets.count()
-    wanted = shared.select("node").distinct()
-    rows = sets.select("doc_id", "node").where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node", "left_semi")
-    segments = saved(texts.join(rows.select("doc_id"), "doc_id", "left_semi").mapInArrow(_segments, SEGMENTS)
-                     .dropDuplicates(["node", "fragment"]), "segments")
-    near = saved(_linked(pairs, segments), "links")
+    near = saved(_linked(pairs, texts), "links")
     groups = saved(connected_components(near, "a", "b"), "groups")
-    across = _linked(_cross_pairs(shared, groups), segments)
+    across = _linked(_cross_pairs(shared, groups), texts)
     groups = connected_components(near.union(across), "a", "b")
     nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
     nodes = saved(nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "nodes")
