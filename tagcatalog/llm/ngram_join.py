@@ -38,6 +38,8 @@ BLOCKS = 16
 FREQUENT_LEAST = 24
 #: Parts into which the order of the frequent shingles' groups is dealt when looking for central nodes.
 SPREAD = 64
+#: Prefix shingles that a pair must have in common. One alone is often chance.
+SHARED = 3
 #: Bits of a node by which it is marked as wanted.
 MARK_BITS = 20
 #: Vertical cuts of the global shingle order.
@@ -50,14 +52,18 @@ SEGMENTS = "node long, fragment int, size int, shingles binary"
 # For Jaccard similarity 0.8, overlap i of sets of x and y shingles: 5 i >= 4 (x + y - i), so 9 i >= 4 (x + y).
 
 
-def index_prefix(n):
-    """Shingles of which a set shares one with every similar set that is no smaller: n - ceil(8n / 9) + 1."""
-    return n + (-8 * n) // 9 + 1
+# So x and y share SHARED of the first x - i + SHARED shingles of x and y - i + SHARED of y (all i, if those are fewer).
 
 
-def probe_prefix(n):
-    """Shingles of which a set shares one with every similar set that is no larger: n - ceil(4n / 5) + 1."""
-    return n + (-4 * n) // 5 + 1
+def probe_prefix(n: int) -> int:
+    """Shingles that decide about the similar sets that are no larger: at least ceil(4n / 5) are in common."""
+    return n + (-4 * n) // 5 + SHARED
+
+
+#: The same for similar sets that are no smaller: at least ceil(8n / 9) are in common.
+INDEX_PREFIX = "a_size - (8 * a_size + 8) div 9 + {shared}"
+#: What the pair needs to have in common among those shingles.
+ENOUGH = "least({shared}, (4 * sizes + 8) div 9)"
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -223,7 +229,8 @@ def _star_pairs(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     met = shared.where("token >= 0").select("node", "size", "centre").union(
         frequent.drop("centre").join(saved(tops, "centres"), "token").select("node", "size", "centre"))
     met = met.where("node <> centre.node and 5 * least(size, centre.size) >= 4 * greatest(size, centre.size)")
-    best = (met.groupBy("node", "centre").count().groupBy("node")
+    best = (met.groupBy("node", "size", "centre").count().withColumn("sizes", F.expr("size + centre.size"))
+            .where("count >= " + ENOUGH.format(shared=SHARED)).groupBy("node")
             .agg(F.max_by("centre.node", F.struct("count", "centre.node")).alias("centre")))
     return shared, best.select(F.col("node").alias("a"), F.col("centre").alias("b"))
 
@@ -234,18 +241,15 @@ def _cross_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
                .withColumn("component", F.coalesce("component", "node")))
     mixed = (entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("size").alias("least"))
              .where("low <> high").select("token", "least"))
-    # A partner has at most (5 (size - pos) / 4) - pos shingles, which none may have.
-    live = saved(entries.join(mixed, "token").where("4 * least <= 5 * (size - pos) - 4 * pos").drop("least").distinct(), "mixed")
-    short, long = (live.select("token", *(F.col(c).alias(f"{s}_{c}") for c in ("node", "size", "pos", "component"))) for s in ("a", "b"))
-    short = short.where(F.col("a_pos") < index_prefix_sql("a_size"))
-    return (short.join(long, "token").where(
-        "a_component <> b_component and (a_size < b_size or a_size = b_size and a_node <> b_node) and 4 * b_size <= 5 * a_size"
-        " and 9 * least(a_size - a_pos, b_size - b_pos) >= 4 * (a_size + b_size)")
-        .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct())
-
-
-def index_prefix_sql(size: str):
-    return F.expr(f"{size} - (8 * {size} + 8) div 9 + 1")
+    # If a shingle is among the first SHARED in common, the rest of the set bounds the overlap, and so a partner's size.
+    live = saved(entries.join(mixed, "token").withColumn("left", F.col("size") - F.col("pos") + SHARED - 1)
+                 .where("4 * (least + size) <= 9 * left").drop("least").distinct(), "mixed")
+    short, long = (live.select("token", *(F.col(c).alias(f"{s}_{c}") for c in ("node", "size", "pos", "left", "component"))) for s in ("a", "b"))
+    pairs = short.where("a_pos < " + INDEX_PREFIX.format(shared=SHARED)).join(long, "token").where(
+        "a_component <> b_component and (a_size < b_size or a_size = b_size and a_node < b_node) and 4 * b_size <= 5 * a_size"
+        " and 9 * least(a_left, b_left) >= 4 * (a_size + b_size)")
+    return (pairs.groupBy("a_node", "b_node", (F.col("a_size") + F.col("b_size")).alias("sizes")).count()
+            .where("count >= " + ENOUGH.format(shared=SHARED)).select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
