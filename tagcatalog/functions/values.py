@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 INTEGER_TEXT = r"^-?[0-9]+$"
 NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -61,3 +62,14 @@ def text_in(c, values) -> Column:
     if not values:
         return F.lit(False)
     return col(c).isin(values)
+
+
+def strict_json(text: Column, schema: T.DataType) -> Column:
+    """The parsed text, or NULL unless all of it is one JSON document of this schema.
+
+    ``from_json`` alone ignores what follows a document and wraps a lone object into an array; as a field of an object
+    the text must fit exactly, or the whole record counts as corrupt.
+    """
+    whole = T.StructType([T.StructField("value", schema), T.StructField("corrupt", T.StringType())])
+    record = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), whole, {"columnNameOfCorruptRecord": "corrupt"})
+    return F.when(record["corrupt"].isNull(), record["value"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagcatalog.functions.naming import is_bam_or_cram, path_has_any
-from tagcatalog.functions.values import as_int, nonempty, time_text
+from tagcatalog.functions.values import as_int, nonempty, strict_json, time_text
 from tagcatalog.model import (
     ARCHIVED_NAME, ARCHIVED_SIZE, EXPERIMENT_ACCESSION, EXTERNAL_STUDY_ID, INSTRUMENT_MODEL, INSTRUMENT_NAME,
     LANE, LIMS_SAMPLE_ID, LIMS_STUDY_ID, QC_COMPLETE, RAW_JSON, RUN, RUN_ACCESSION, RUN_COMPLETE,
@@ -139,8 +139,8 @@ def lanelet_keys(files: DataFrame) -> DataFrame:
     def pick(attr: str) -> Column:
         vals = F.transform(F.filter("avus", lambda a: a["attribute"] == attr), lambda a: as_int(a["value"]))
         return F.array_min(vals)
-    return files.withColumn("id_run", pick("id_run")).withColumn("lane", pick("lane").cast("int")).withColumn(
-        "tag_index", pick("tag_index").cast("int"))
+    return files.withColumn("id_run", pick("id_run")).withColumn("lane", pick("lane").try_cast("int")).withColumn(
+        "tag_index", pick("tag_index").try_cast("int"))
 
 
 def match_flowcells(files: DataFrame, flowcells_with_run: DataFrame) -> DataFrame:
@@ -242,13 +242,12 @@ def archive_raw_json(cat: Catalog, files: DataFrame, flowcells: Optional[DataFra
 def backfill_from_json(cat: Catalog, tag_id: int, attribute: str) -> DataFrame:
     """Fill a missing file tag from the AVUs kept in the stored JSON (tag 3575).
 
-    A cheap substring test skips documents that cannot mention the attribute before parsing.
     Invalid JSON gives nothing; NULL and empty values are dropped; one row per (file, value).
     """
     have = cat.file_tag.where(F.col("tag_id") == tag_id).select("file_id")
-    docs = (cat.file_tag.where((F.col("tag_id") == RAW_JSON) & F.col("value").contains(attribute))
+    docs = (cat.file_tag.where(F.col("tag_id") == RAW_JSON)
             .join(have, "file_id", "left_anti")
-            .select("file_id", F.from_json("value", STORED_JSON).alias("j")))
+            .select("file_id", strict_json(F.col("value"), STORED_JSON).alias("j")))
     vals = docs.select("file_id", F.explode(F.filter("j.file.avus", lambda a: a["attribute"] == attribute)).alias("a"))
     return (vals.select("file_id", F.col("a.value").alias("value"))
             .where(F.col("value").isNotNull() & (F.col("value") != "")).distinct())
@@ -382,14 +381,14 @@ def submission_details(cat: Catalog, archive: DataFrame) -> DataFrame:
     """Archived name and size for files with a submission id, and the sample accession for their samples.
 
     Output (entity, id, tag_id, value). The name is the submission's smallest file name and the size
-    that row's bytes; the sample accession is the smallest non-empty one over the sample's files.
+    its smallest known size; the sample accession is the smallest non-empty one over the sample's files.
     """
     subs = (cat.file_tag.where(F.col("tag_id") == SUBMISSION_ID)
             .select("file_id", as_int("value").alias("sub_id")).where(F.col("sub_id").isNotNull()).distinct())
     a = archive.select("sub_id", "file_name", "bytes", "ebi_sample_acc")
     j = subs.join(a, "sub_id", "inner")
     per_file = j.groupBy("file_id").agg(
-        F.min(F.when(nonempty("file_name").isNotNull(), F.struct("file_name", "bytes"))).alias("f"),
+        F.min(F.when(nonempty("file_name").isNotNull(), F.struct("file_name", F.col("bytes").isNull().alias("no_size"), "bytes"))).alias("f"),
         F.min(nonempty("ebi_sample_acc")).alias("acc"))
     file_rows = unpivot_tags(per_file.select("file_id", "f.file_name", "f.bytes"), ["file_id"],
                              {"file_name": ARCHIVED_NAME, "bytes": ARCHIVED_SIZE})

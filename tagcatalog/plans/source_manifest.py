@@ -258,7 +258,7 @@ def catalog_study_mapping(cat: Catalog) -> DataFrame:
     per_sample = (cat.sample_tag.where(F.col("tag_id").isin(LIMS_STUDY_ID, STUDY_CODE))
                   .groupBy("sample_id")
                   .agg(F.collect_set(F.when(F.col("tag_id") == LIMS_STUDY_ID, F.col("value"))).alias("study_ids"),
-                       F.min(F.when(F.col("tag_id") == STUDY_CODE, F.col("value"))).alias("code")))
+                       F.min(F.when((F.col("tag_id") == STUDY_CODE) & (F.col("value") != ""), F.col("value"))).alias("code")))
     # The smallest code over all (study id, code) pairs of a study id equals the smallest of each
     # sample's smallest code, so each sample's ids are exploded against one code: no pair blow-up.
     return (per_sample.where(F.col("code").isNotNull())

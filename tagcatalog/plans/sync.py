@@ -10,6 +10,7 @@ moves back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 from typing import Optional, Sequence
 
@@ -93,9 +94,10 @@ def registered_files(cat: Catalog, files: DataFrame, flowcells_with_run: DataFra
     known = restrict_to(cat.file.where(F.col("storage") == storage).select("full_path"), files, ["full_path"], small)
     new = files.join(known, "full_path", "left_anti")
     keys = new.select("full_path", "id_run", "lane", "tag_index").distinct()
-    matched = enrich.match_flowcells(keys, flowcells_with_run)
+    key = ("full_path", "id_run", "lane", "tag_index")
+    matched = enrich.match_flowcells(keys, flowcells_with_run).select(*(F.col(c).alias(f"m_{c}") for c in key), "id_iseq_flowcell_tmp")
     return (new.select("full_path", "id_sample_lims", "id_run", "lane", "tag_index").distinct()
-            .join(matched, ["full_path", "id_run", "lane", "tag_index"], "left")
+            .join(matched, [F.col(c).eqNullSafe(F.col(f"m_{c}")) for c in key], "left")
             .select("full_path", "id_sample_lims", "id_run", F.col("lane").alias("position"), "tag_index",
                     "id_iseq_flowcell_tmp"))
 
@@ -324,9 +326,15 @@ def listed_needed(run: SyncRun, listing: DataFrame, samples: DataFrame) -> DataF
     return run.spark.read.parquet(path)
 
 
+def new_run_id() -> str:
+    """An id that no other run has; ids of later runs sort after those of earlier ones."""
+    return f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+
+
 def sync_catalog(spark: SparkSession, store: CatalogStore, src: Sources, params: SyncParams = SyncParams(),
-                 run_id: str = "run") -> SyncResult:
-    """Run the whole sync once. Returns the files it registered and per-stage counts."""
+                 run_id: Optional[str] = None) -> SyncResult:
+    """Run the whole sync once, as a new run unless ``run_id`` names one to replay. Returns the files it registered and per-stage counts."""
+    run_id = run_id or new_run_id()
     run = SyncRun(spark, store, src, params, run_id)
     store.put("quarantine", lst.rejected_fetches(src.listing), run_id)
     work = start_stages(run)

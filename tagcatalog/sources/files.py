@@ -48,19 +48,24 @@ def write_manifest(df: DataFrame, path: str, order: Sequence[str], gzip: bool =
     """Write a manifest as tab-separated text with a header, sorted, NULL as an empty field.
 
     Sorting is a range-partitioned global sort, so the part files concatenated in name order are
-    the sorted manifest; no single task holds the whole output.
+    the sorted manifest, with one header; no single task holds the whole output.
     """
-    w = (df.orderBy(*[F.col(c).asc_nulls_last() for c in order]).write.mode("overwrite")
-         .option("sep", "\t").option("header", "true").option("nullValue", "").option("emptyValue", ""))
+    form = {"sep": "\t", "nullValue": "", "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    lines = df.select(F.lit(1).alias("part"), F.struct(*order).alias("row_order"), F.to_csv(F.struct(*df.columns), form).alias("value"))
+    header = df.sparkSession.createDataFrame([("\t".join(df.columns),)], "value string").select(
+        F.lit(0).alias("part"), F.lit(None).cast(lines.schema["row_order"].dataType).alias("row_order"), "value")
+    keys = [F.col("row_order")[c].asc_nulls_last() for c in order]
+    w = header.unionByName(lines).orderBy("part", *keys).select("value").write.mode("overwrite")
     if gzip:
         w = w.option("compression", "gzip")
-    w.csv(path)
+    w.text(path)
 
 
 def read_manifest(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a manifest written by ``write_manifest`` back, every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return read_delimited(spark, path, schema, sep="\t", header=True)
+    rows = read_delimited(spark, path, schema, sep="\t", header=False)
+    return rows.where(~F.forall(F.array(*(F.col(c).eqNullSafe(F.lit(c)) for c in columns)), lambda same: same))
 
 
 def weekday_slot(day: dt.date) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagcatalog.functions.values import as_int
+from tagcatalog.functions.values import as_int, strict_json
 
 AVU = T.StructType([
     T.StructField("attribute", T.StringType()),
@@ -27,12 +27,9 @@ BODY_SCHEMA = T.ArrayType(LISTED_OBJECT)
 
 
 def parsed_body(body="body") -> Column:
-    """The body as an array of listed objects, or NULL when it is not a JSON array of them.
-
-    ``from_json`` would wrap a lone object into a one-element array, so the text must open an array.
-    """
-    b = F.col(body) if isinstance(body, str) else body
-    return F.when(F.ltrim(b).startswith("["), F.from_json(b, BODY_SCHEMA))
+    """The body as an array of listed objects, or NULL when it is not a JSON array of them, as a whole."""
+    objects = strict_json(F.col(body) if isinstance(body, str) else body, BODY_SCHEMA)
+    return F.when(~F.exists(objects, lambda o: o.isNull()), objects)
 
 
 def with_parsed(listing: DataFrame) -> DataFrame:
