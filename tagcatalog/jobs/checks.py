@@ -131,6 +131,16 @@ SELECT DISTINCT "check", row_id FROM (
 """
 
 
+def id_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row ids that several rows of one catalog table share."""
+    return checks.id_collisions(load_catalog(spark, base_dir))
+
+
+ID_COLLISIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, id AS row_id, CAST(count(*) AS BIGINT) AS rows FROM {t} GROUP BY id HAVING count(*) > 1"
+    for t in ("catalog_file", "catalog_sample", "file_tag", "sample_tag", "sample_file"))
+
+
 def duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every archive row whose lanelet key (run, lane, mux) repeats, NULL mux equal to NULL mux."""
     arch = load_sources(spark, base_dir).archive_submission

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcatalog.functions.values import ts_literal
-from tagcatalog.model import FILE_TYPE, LIMS_SAMPLE_ID, Catalog, load_catalog, load_sources
+from tagcatalog.model import (
+    CURATED_PATH_CODE_SCHEMA, FILE_RELATION_SCHEMA, FILE_TYPE, Catalog, load_catalog, load_sources, read_table,
+)
 from tagcatalog.operators import checks, writes
 
 # The day the catalog was last synced: notes of earlier days already exist.
@@ -20,33 +22,20 @@ NORMALISED_FILE_TAGS = (FILE_TYPE, 3591, 3592)
 
 
 def identifier_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Paths whose LIMS sample name is neither the catalog's sample code nor that code plus 'X'.
-
-    The LIMS sample name is reached from each linked sample through its LIMS sample id tag; it
-    is the independent, curated identifier the catalog's codes are checked against.
-    """
-    cat = load_catalog(spark, base_dir)
-    lims = load_sources(spark, base_dir).lims_sample
-    curated = (cat.file.select(F.col("id").alias("file_id"), "full_path")
-               .join(cat.sample_file.select("file_id", "sample_id"), "file_id", "inner")
-               .join(cat.sample_tag.where(F.col("tag_id") == LIMS_SAMPLE_ID)
-                     .select("sample_id", F.col("value").alias("id_sample_lims")), "sample_id", "inner")
-               .join(lims.select("id_sample_lims", F.col("name").alias("curated_code")), "id_sample_lims", "inner")
-               .select("full_path", "curated_code").distinct())
-    return checks.identifier_mismatches(cat, curated)
+    """Paths whose curated sample code is neither one of the catalog's codes for the path nor such a code plus 'X'."""
+    curated = read_table(spark, base_dir, "curated_path_code", CURATED_PATH_CODE_SCHEMA)
+    return checks.identifier_mismatches(load_catalog(spark, base_dir), curated, code_col="sample_code")
 
 
 IDENTIFIER_MISMATCHES_SQL = """
-WITH curated AS (
-  SELECT DISTINCT f.full_path, s.name AS curated_code
-  FROM catalog_file f JOIN sample_file l ON l.file_id = f.id
-  JOIN sample_tag k ON k.sample_id = l.sample_id AND k.tag_id = 1362
-  JOIN lims_sample s ON s.id_sample_lims = k.value)
-SELECT c.full_path, f.id AS file_id, l.sample_id, c.curated_code, t.value AS catalog_code
-FROM curated c JOIN catalog_file f ON f.full_path = c.full_path
-JOIN sample_file l ON l.file_id = f.id
-JOIN sample_tag t ON t.sample_id = l.sample_id AND t.tag_id = 3561
-WHERE c.curated_code <> t.value AND c.curated_code <> t.value || 'X'
+WITH k AS (
+  SELECT f.full_path, t.value AS code FROM catalog_file f JOIN sample_file l ON l.file_id = f.id
+  JOIN sample_tag t ON t.sample_id = l.sample_id AND t.tag_id = 3561 WHERE t.value IS NOT NULL)
+SELECT DISTINCT c.full_path, c.sample_code,
+       (SELECT string_agg(DISTINCT k.code, ',' ORDER BY k.code) FROM k WHERE k.full_path = c.full_path) AS catalog_codes
+FROM curated_path_code c
+WHERE c.sample_code IS NOT NULL AND EXISTS (SELECT 1 FROM k WHERE k.full_path = c.full_path)
+  AND NOT EXISTS (SELECT 1 FROM k WHERE k.full_path = c.full_path AND c.sample_code IN (k.code, k.code || 'X'))
 """
 
 
@@ -113,13 +102,18 @@ def apply_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
 def change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit rows between the catalog and its corrected snapshot, for all six logged tables.
 
-    The corrections update tag values (logged as a delete of the old row and an insert of the
-    new one, whose ids differ) and delete dangling links; unchanged tables log nothing.
+    The corrections update tag values and delete dangling links. The corrected snapshot also relates each BAM to the
+    CRAM of the same data, where the catalog did not; unchanged tables log nothing.
     """
     cat = load_catalog(spark, base_dir)
     file_tag, sample_file = _corrected(spark, cat)
     now = ts_literal(CORRECTIONS_AT)
-    pairs = [("file_tag", cat.file_tag, file_tag), ("sample_file", cat.sample_file, sample_file),
+    relations = cat.file_relation if cat.file_relation is not None else spark.createDataFrame([], FILE_RELATION_SCHEMA)
+    new = writes.link_same_data(cat).join(relations.select("parent", "child"), ["parent", "child"], "left_anti").select(
+        writes.stable_id(F.lit("relation"), "parent", "child").alias("id"), "parent", "child", "relation",
+        F.lit(None).cast("bigint").alias("note_id"))
+    pairs = [("file_relation", relations, relations.unionByName(new)),
+             ("file_tag", cat.file_tag, file_tag), ("sample_file", cat.sample_file, sample_file),
              ("sample_tag", cat.sample_tag, cat.sample_tag), ("catalog_file", cat.file, cat.file),
              ("catalog_sample", cat.sample, cat.sample)]
     out = None

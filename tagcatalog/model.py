@@ -238,6 +238,12 @@ ARCHIVE_SCHEMA = T.StructType([
     T.StructField("bytes", T.LongType()),
 ])
 
+CURATED_PATH_CODE_SCHEMA = T.StructType([
+    T.StructField("curated_id", T.LongType()),
+    T.StructField("full_path", T.StringType()),
+    T.StructField("sample_code", T.StringType()),
+])
+
 # Table name on disk -> schema, for the catalog and the upstream extracts.
 CATALOG_TABLES = {
     "tag_dict": TAG_SCHEMA,

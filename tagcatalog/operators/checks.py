@@ -6,6 +6,7 @@ dangling keys are grouped counts and anti joins, never driver-side loops.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -92,19 +93,21 @@ def sanity_report(cat: Catalog) -> DataFrame:
 
 def identifier_mismatches(cat: Catalog, curated: DataFrame, suffix: str = "X", path_col: str = "full_path",
                           code_col: str = "curated_code") -> DataFrame:
-    """Paths whose curated sample code is neither the catalog's code nor that code plus ``suffix``.
+    """Paths whose curated sample code is none of the catalog's codes for the path, with or without ``suffix``.
 
-    The catalog code is each sample code (tag 3561) of a sample linked to the path's file; NULLs
-    on either side are not reported.
+    The catalog's codes are the sample codes (tag 3561) of all samples linked to the path's file, so a file of two
+    samples agrees if one of them does. A path without a code on either side is not reported.
     """
     codes = (cat.file.select(F.col("id").alias("file_id"), F.col("full_path").alias(path_col))
              .join(cat.sample_file.select("file_id", "sample_id"), "file_id", "inner")
              .join(cat.sample_tag.where(F.col("tag_id") == SAMPLE_CODE)
                    .select("sample_id", F.col("value").alias("catalog_code")), "sample_id", "inner"))
-    return (curated.select(path_col, code_col).join(codes, path_col, "inner")
-            .where((F.col(code_col) != F.col("catalog_code"))
-                   & (F.col(code_col) != F.concat(F.col("catalog_code"), F.lit(suffix))))
-            .select(path_col, "file_id", "sample_id", code_col, "catalog_code"))
+    known, code = F.col("catalog_code"), F.col(code_col)
+    return (curated.where(code.isNotNull()).select(path_col, code_col).join(codes.where(known.isNotNull()), path_col, "inner")
+            .groupBy(path_col, code_col)
+            .agg(F.bool_or((code == known) | (code == F.concat(known, F.lit(suffix)))).alias("agrees"),
+                 F.expr("listagg(DISTINCT catalog_code, ',') WITHIN GROUP (ORDER BY catalog_code)").alias("catalog_codes"))
+            .where(~F.col("agrees")).drop("agrees"))
 
 
 def duplicate_rows(df: DataFrame, key: Sequence[str], count_col: str = "rows") -> DataFrame:
@@ -204,6 +207,18 @@ def constraint_violations(cat: Catalog) -> DataFrame:
     return out.distinct()
 
 
+def id_collisions(cat: Catalog) -> DataFrame:
+    """Row ids that several rows of one catalog table share: ``table_name``, ``row_id``, ``rows``.
+
+    New ids are hashes of natural keys, so two keys can in principle get the same one.
+    """
+    tables = {"catalog_file": cat.file, "catalog_sample": cat.sample, "file_tag": cat.file_tag, "sample_tag": cat.sample_tag,
+              "sample_file": cat.sample_file}
+    found = [df.groupBy(F.lit(name).alias("table_name"), F.col("id").alias("row_id")).agg(F.count(F.lit(1)).alias("rows"))
+             .where(F.col("rows") > 1) for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
 def taxon_disagreements(cat: Catalog, lims_sample: DataFrame) -> DataFrame:
     """Catalog samples whose LIMS sample's taxon is not among the sample's own taxon values.
 

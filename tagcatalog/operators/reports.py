@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagcatalog.functions.values import as_int
 from tagcatalog.model import (
-    COMMON_NAME, MANUAL_QC, RUN_ACCESSION, SAMPLE_ACCESSION, STUDY_CODE, TAXON, TOTAL_READS, Catalog,
+    COMMON_NAME, LIMS_SAMPLE_ID, MANUAL_QC, RUN_ACCESSION, SAMPLE_ACCESSION, STUDY_CODE, TAXON, TOTAL_READS, Catalog,
 )
 from tagcatalog.operators.views import smallest, tag_values
 
@@ -48,13 +48,14 @@ def concat_tag_values(cat: Catalog, entity: str, tag_ids: Sequence[int], separat
 def tag_usage_stats(cat: Catalog) -> DataFrame:
     """Per dictionary tag and entity kind: rows, distinct entities and distinct non-NULL values.
 
-    Unused tags appear with zeros; the two entity kinds are generated from the dictionary rows.
+    Unused tags appear with zeros; the two entity kinds are generated from the dictionary rows. Values are told apart
+    by their digests, so that whole stored documents are not shuffled.
     """
     parts = []
     for entity in ("file", "sample"):
         parts.append(cat.tag_table(entity).groupBy("tag_id").agg(
             F.count(F.lit(1)).alias("rows"), F.count_distinct("entity_id").alias("entities"),
-            F.count_distinct("value").alias("values")).withColumn("entity", F.lit(entity)))
+            F.count_distinct(F.sha2("value", 256)).alias("values")).withColumn("entity", F.lit(entity)))
     stats = parts[0].unionByName(parts[1])
     grid = cat.tags.select(F.col("id").alias("tag_id"), "name", F.explode(F.array(F.lit("file"), F.lit("sample"))).alias("entity"))
     return (grid.join(stats, ["tag_id", "entity"], "left")
@@ -119,6 +120,28 @@ def study_overview(cat: Catalog) -> DataFrame:
                     F.col("reads").cast("bigint").alias("reads")))
 
 
+def sequencing_progress(cat: Catalog, flowcells_with_run: DataFrame, lims_sample: DataFrame, lane_metrics: DataFrame) -> DataFrame:
+    """Per LIMS study and sample: lanelets, how many were sequenced (their run is complete at their position) and
+    passed or failed quality control, and the stored files of the sample, to see what a study still waits for.
+
+    A row without study or sample is its own group. Stored files belong to the sample, whatever the study.
+    """
+    complete = (lane_metrics.where(F.col("run_complete").isNotNull()).select("id_run", "position").distinct()
+                .withColumn("sequenced", F.lit(True)))
+    done, qc = F.col("sequenced"), F.col("manual_qc")
+    pairs = (flowcells_with_run.join(complete, ["id_run", "position"], "left").groupBy("id_study_tmp", "id_sample_tmp")
+             .agg(F.count(F.lit(1)).alias("lanelets"), F.count_if(done).alias("sequenced"),
+                  F.count_if(done & (qc == 1)).alias("qc_passed"), F.count_if(done & (qc == 0)).alias("qc_failed")))
+    names = lims_sample.groupBy("id_sample_tmp").agg(F.min("id_sample_lims").alias("id_sample_lims"))
+    stored = (cat.sample_tag.where(F.col("tag_id") == LIMS_SAMPLE_ID).select("sample_id", F.col("value").alias("id_sample_lims"))
+              .join(cat.sample_file.select("sample_id", "file_id"), "sample_id")
+              .join(cat.file.select(F.col("id").alias("file_id")), "file_id", "left_semi")
+              .groupBy("id_sample_lims").agg(F.count_distinct("file_id").alias("stored_files")))
+    return (pairs.join(names, "id_sample_tmp", "left").join(stored, "id_sample_lims", "left")
+            .select("id_study_tmp", "id_sample_tmp", "id_sample_lims", "lanelets", "sequenced", "qc_passed", "qc_failed",
+                    F.coalesce("stored_files", F.lit(0)).cast("bigint").alias("stored_files")))
+
+
 def accession_coverage(cat: Catalog) -> DataFrame:
     """Per study code (smallest code of each sample; NULL its own group): samples and how many hold an
     archive sample accession, linked files and how many hold a run accession, for submission tracking.

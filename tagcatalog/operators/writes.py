@@ -3,7 +3,7 @@
 Each operator takes a batch and returns the rows to add; nothing is updated in place.
 "Insert-if-absent" means: reduce the batch to one row per natural key, then anti-join it to the
 table, so a replayed batch adds nothing. New ids are a 63-bit ``xxhash64`` of the natural key, so
-a rerun derives the same ids; the constraint check reports any collision.
+a rerun derives the same ids; ``checks.id_collisions`` reports any collision.
 """
 
 from __future__ import annotations
@@ -183,8 +183,9 @@ def apply_corrections(cat: Catalog, entity: str, edits: DataFrame) -> DataFrame:
 
     ``edits`` rows: ``<entity>_id``, tag_id, value (the value edited), new_value (for updates),
     action ('insert', 'update' or 'delete'), edited_at and note_id (the edit's provenance). Per
-    edited (entity, tag, normalised value) the latest edit wins. Deletes and updates remove the old
-    value; inserts and updates add their value if absent. Re-apply after every sync, because a
+    edited (entity, tag, normalised value) the latest edit wins. Deletes remove the row. An updated row keeps
+    its id and takes the new value and the edit's note, unless another row already holds that value; then it goes.
+    Inserts, and updates of a value that is not there, add their value if absent. Re-apply after every sync, because a
     sync may add a deleted value back.
     """
     id_col = f"{entity}_id"
@@ -192,9 +193,16 @@ def apply_corrections(cat: Catalog, entity: str, edits: DataFrame) -> DataFrame:
             .agg(F.max(F.struct("edited_at", "action", "new_value", "value", "note_id")).alias("e"))
             .select(id_col, "tag_id", "_n", "e.*"))
     table = cat.tag_table(entity).withColumnRenamed("entity_id", id_col)
-    removed = last.where(F.col("action").isin("update", "delete")).select(id_col, "tag_id", "_n")
-    kept = (table.withColumn("_n", norm("value"))
-            .join(removed, [id_col, "tag_id", "_n"], "left_anti").drop("_n"))
+    removed = last.where(F.col("action").isin("update", "delete")).select(
+        id_col, "tag_id", "_n", F.col("action").alias("_action"), F.col("new_value").alias("_value"), F.col("note_id").alias("_note"))
+    edited = table.withColumn("_n", norm("value")).join(removed, [id_col, "tag_id", "_n"], "left")
+    untouched = edited.where(F.col("_action").isNull())
+    updated = (edited.where((F.col("_action") == "update") & F.col("_value").isNotNull())
+               .groupBy(id_col, "tag_id", norm("_value").alias("_n"))
+               .agg(F.min(F.struct("id", F.col("_value").alias("value"), F.col("_note").alias("note_id"))).alias("row"))
+               .join(untouched.select(id_col, "tag_id", "_n"), [id_col, "tag_id", "_n"], "left_anti")
+               .select(id_col, "tag_id", "row.*"))
+    kept = untouched.select(table.columns).unionByName(updated.select(table.columns))
     wanted = last.where(F.col("action").isin("insert", "update")).select(
         id_col, "tag_id",
         F.when(F.col("action") == "update", F.col("new_value")).otherwise(F.col("value")).alias("value"),

@@ -183,6 +183,25 @@ def test_corrections_latest_edit_wins_and_deletes_apply(spark, cat):
     assert (3, 3576, "bam") in rows  # the later insert wins over the earlier delete
 
 
+def test_an_updated_row_keeps_its_id_and_logs_as_an_update(spark):
+    stored = [(1, 3576, "BAM"), (1, 3592, "old"), (1, 3592, "new"), (2, 3592, "old")]  # row ids 0 to 3
+    c = make_catalog(spark, [(1, "/seq/1/a.bam"), (2, "/seq/1/b.bam")], [], stored, [], [])
+    at = dt.datetime(2019, 1, 1)
+    edits = spark.createDataFrame(
+        [(1, 3576, "BAM", "bam", "update", at, 7), (1, 3592, "old", "new", "update", at, 7), (2, 3592, "old", "new", "update", at, 7)],
+        "file_id long, tag_id long, value string, new_value string, action string, edited_at timestamp_ntz, note_id long")
+    after = writes.apply_corrections(c, "file", edits)
+    assert _set(after, "id", "value", "note_id") == {(0, "bam", 7), (2, "new", 1), (3, "new", 7)}
+    log = writes.change_log(c.file_tag, after, "file_tag", "tester", F.lit(T0))
+    assert _set(log, "table_id", "action") == {(0, "update"), (1, "delete"), (3, "update")}
+
+
+def test_a_curated_code_agrees_if_one_sample_of_the_file_has_it(spark):
+    c = make_catalog(spark, [(1, "/seq/1/a.bam")], [(10, "s"), (11, "t")], [], [(10, 3561, "A"), (11, 3561, "B")], [(10, 1), (11, 1)])
+    curated = spark.createDataFrame([("/seq/1/a.bam", code) for code in ("A", "BX", "C", None)], "full_path string, curated_code string")
+    assert _set(checks.identifier_mismatches(c, curated), "curated_code", "catalog_codes") == {("C", "A,B")}
+
+
 def test_link_corrections(spark, cat):
     edits = spark.createDataFrame([(10, 99, "delete", T0, 7), (12, 5, "insert", T0, 7), (10, 1, "insert", T0, 7)],
                                   "sample_id long, file_id long, action string, edited_at timestamp_ntz, note_id long")
