@@ -19,10 +19,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagcatalog.llm import words as W
@@ -173,14 +174,25 @@ def _segments(wanted: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iterat
     return run
 
 
-def _segments_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+class Segments(NamedTuple):
+    """The segments of every node whose mark is ``wanted``."""
+
+    wanted: np.ndarray
+    rows: DataFrame
+
+
+def _mark(node: str) -> Column:
+    return F.shiftrightunsigned(node, 64 - MARK_BITS)
+
+
+def _segments_of(pairs: DataFrame, texts: DataFrame, known: Segments) -> Segments:
     """The segments of the nodes in ``pairs``, and of some others: nodes are marked by their first bits, so that the
-    marks have a fixed size and the texts need no shuffle."""
+    marks have a fixed size and the texts need no shuffle. Segments that are ``known`` are not cut again."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    marks = nodes.select(F.shiftrightunsigned("node", 64 - MARK_BITS).alias("mark")).distinct().toArrow()["mark"].to_numpy()
     wanted = np.zeros(1 << MARK_BITS, bool)
-    wanted[marks] = True
-    return saved(texts.mapInArrow(_segments(wanted), SEGMENTS).dropDuplicates(["node", "fragment"]), "segments")
+    wanted[nodes.select(_mark("node").alias("mark")).distinct().toArrow()["mark"].to_numpy()] = True
+    new = saved(texts.mapInArrow(_segments(wanted & ~known.wanted), SEGMENTS).dropDuplicates(["node", "fragment"]), "segments")
+    return Segments(wanted | known.wanted, known.rows.union(new))
 
 
 def _common(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,23 +205,28 @@ def _common(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
     """For each pair and fragment: ``common`` shingles, the ``sizes`` of both sets together, and how many shingles at
-    most they can share outside the fragment (``rest``)."""
-    side = lambda name, part: segments.select(F.col("node").alias(name), "fragment", F.col("size").alias(f"{name}_size"), F.col("shingles").alias(part))
+    most they can share outside the fragment (``rest``). Only segments whose marks occur on their side are shuffled."""
+
+    def side(name: str, part: str) -> DataFrame:
+        marks = pairs.select(_mark(name).alias("mark")).distinct()
+        return (segments.join(F.broadcast(marks), _mark("node") == F.col("mark"), "left_semi")
+                .select(F.col("node").alias(name), "fragment", F.col("size").alias(f"{name}_size"), F.col("shingles").alias(part)))
+
     both = pairs.join(side("a", "left_part"), "a").join(side("b", "right_part"), ["b", "fragment"])
     rest = F.expr("int(least(a_size - length(left_part) / 8, b_size - length(right_part) / 8))").alias("rest")
     return (both.select("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes"), rest, "left_part", "right_part")
             .mapInArrow(_common, "a long, b long, sizes int, rest int, common int"))
 
 
-def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame, known: Segments) -> tuple[DataFrame, Segments]:
     """The pairs (a, b) that reach the threshold: overlaps counted by fragment and summed. Pairs that the first fragment
-    already rules out go no further."""
+    already rules out go no further. Also returns the segments cut so far."""
     pairs = saved(pairs, "pairs")
-    segments = _segments_of(pairs, texts)
-    first = saved(_overlaps(pairs, segments.where("fragment = 0")).where("9 * (common + rest) >= 4 * sizes"), "first-fragment")
-    others = _overlaps(first.select("a", "b"), segments.where("fragment > 0"))
+    segments = _segments_of(pairs, texts, known)
+    first = saved(_overlaps(pairs, segments.rows.where("fragment = 0")).where("9 * (common + rest) >= 4 * sizes"), "first-fragment")
+    others = _overlaps(first.select("a", "b"), segments.rows.where("fragment > 0"))
     return (first.union(others).groupBy("a", "b", "sizes").agg(F.sum("common").alias("common"))
-            .where("9 * common >= 4 * sizes").select("a", "b"))
+            .where("9 * common >= 4 * sizes").select("a", "b")), segments
 
 
 def _star_pairs(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -264,9 +281,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared, pairs = _star_pairs(texts.mapInArrow(_prefixes(_frequent_counters(described)), ENTRIES))
     sets = described.where("block is null").select("doc_id", "n_shingles", "node")
     n_rows = sets.count()
-    near = saved(_linked(pairs, texts), "links")
+    none = Segments(np.zeros(1 << MARK_BITS, bool), docs.sparkSession.createDataFrame([], SEGMENTS))
+    near, segments = _linked(pairs, texts, none)
+    near = saved(near, "links")
     groups = saved(connected_components(near, "a", "b"), "groups")
-    across = _linked(_cross_pairs(shared, groups), texts)
+    across, _ = _linked(_cross_pairs(shared, groups), texts, segments)
     groups = connected_components(near.union(across), "a", "b")
     nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
     nodes = saved(nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "nodes")
