@@ -13,7 +13,7 @@ from tagcatalog.operators import checks
 from tagcatalog.plans import manifest as mf
 from tagcatalog.plans import source_manifest as sm
 from tagcatalog.session import run_dir
-from tagcatalog.sources.files import read_key_list, write_manifest
+from tagcatalog.sources.files import manifest_lines, numbered_lines, read_key_list, write_lines, write_manifest
 
 RELEASE = mf.ReleaseConfig()
 SPECIES_SPELLINGS = ("Anopheles gambiae", "anopheles gambiae")
@@ -89,6 +89,35 @@ WHERE {RELEASE_FILTERS_SQL} AND {_release_gate_sql(release)}
 
 
 RELEASE_MANIFEST_SQL = _release_sql("6.2")
+RELEASE_COLUMNS = (
+    "path", "study", "sample", "lane", "reads", "paired", "stored_path", "lab_sample_id", "taxon_id", "study_lims", "study_name", "id_run",
+    "position", "tag_index", "qc_complete", "manual_qc", "description", "instrument_name", "instrument_model", "forward_read_length",
+    "requested_insert_size_from", "requested_insert_size_to", "human_percent_mapped", "archived_filename", "archived_bytes", "ebi_run_acc",
+    "previous_release",
+)
+
+
+def release_manifest_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The numbered lines of the release manifest's file, header first, to check the written file itself."""
+    folder = run_dir(spark, "release-manifest-lines")
+    manifest = mf.release_manifest(load_catalog(spark, base_dir), RELEASE)
+    lines = numbered_lines(manifest_lines(manifest, ["stored_path", "sample"]), f"{folder}/numbered")
+    write_lines(lines.orderBy("line_no").select("line"), f"{folder}/manifest", gzip=True)
+    return lines
+
+
+def _field_sql(column: str) -> str:
+    text = f"coalesce(CAST({column} AS VARCHAR), '')"
+    return f"""CASE WHEN regexp_matches({text}, '[\\t"\\r\\n]') THEN '"' || replace({text}, '"', '""') || '"' ELSE {text} END"""
+
+
+RELEASE_MANIFEST_LINES_SQL = f"""
+WITH l AS (
+  SELECT 1 AS part, coalesce(stored_path, '') AS a, coalesce(sample, '') AS b,
+         {" || chr(9) || ".join(map(_field_sql, RELEASE_COLUMNS))} AS line FROM ({RELEASE_MANIFEST_SQL})
+  UNION ALL SELECT 0, '', '', replace('{" ".join(RELEASE_COLUMNS)}', ' ', chr(9)))
+SELECT row_number() OVER (ORDER BY part, a, b, line) AS line_no, line FROM l
+"""
 
 
 def release_to_release_diff(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,6 +42,39 @@ SELECT fetch_id, id_sample_lims, full_path, data_object, size, avu_count, admitt
 """
 
 
+def listing_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files that appeared, vanished or changed between two fetches of a sample's listing, to find outdated catalog values."""
+    return lst.fetch_changes(load_sources(spark, base_dir).listing)
+
+
+LISTING_CHANGES_SQL = f"""
+WITH files AS ({LISTED_SQL}),
+ steps AS (SELECT fetch_id, id_sample_lims, lag(fetch_id) OVER (PARTITION BY id_sample_lims ORDER BY fetched_at, fetch_id) AS before
+           FROM listing WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
+ n AS (SELECT s.fetch_id, s.id_sample_lims, f.full_path, f.size, f.avus FROM steps s JOIN files f ON f.fetch_id = s.fetch_id WHERE s.before IS NOT NULL),
+ o AS (SELECT s.fetch_id, s.id_sample_lims, f.full_path, f.size, f.avus FROM steps s JOIN files f ON f.fetch_id = s.before),
+ nv AS (SELECT fetch_id, full_path, a.attribute AS attribute, list(DISTINCT a.value ORDER BY a.value) AS vals
+        FROM (SELECT fetch_id, full_path, unnest(avus) AS a FROM n) WHERE a.value IS NOT NULL GROUP BY ALL),
+ ov AS (SELECT fetch_id, full_path, a.attribute AS attribute, list(DISTINCT a.value ORDER BY a.value) AS vals
+        FROM (SELECT fetch_id, full_path, unnest(avus) AS a FROM o) WHERE a.value IS NOT NULL GROUP BY ALL)
+SELECT fetch_id, id_sample_lims, full_path, 'appeared' AS change, CAST(NULL AS VARCHAR) AS attribute,
+       CAST(NULL AS VARCHAR) AS old_value, CAST(NULL AS VARCHAR) AS new_value
+FROM n WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.fetch_id = n.fetch_id AND o.full_path = n.full_path)
+UNION ALL
+SELECT fetch_id, id_sample_lims, full_path, 'vanished', NULL, NULL, NULL
+FROM o WHERE NOT EXISTS (SELECT 1 FROM n WHERE o.fetch_id = n.fetch_id AND o.full_path = n.full_path)
+UNION ALL
+SELECT n.fetch_id, n.id_sample_lims, n.full_path, 'resized', NULL, CAST(o.size AS VARCHAR), CAST(n.size AS VARCHAR)
+FROM n JOIN o ON o.fetch_id = n.fetch_id AND o.full_path = n.full_path WHERE o.size IS DISTINCT FROM n.size
+UNION ALL
+SELECT n.fetch_id, n.id_sample_lims, n.full_path, 'changed', v.attribute, array_to_string(v.old_vals, ','), array_to_string(v.new_vals, ',')
+FROM n JOIN o ON o.fetch_id = n.fetch_id AND o.full_path = n.full_path
+JOIN (SELECT fetch_id, full_path, attribute, ov.vals AS old_vals, nv.vals AS new_vals
+      FROM nv FULL JOIN ov USING (fetch_id, full_path, attribute)) v ON v.fetch_id = n.fetch_id AND v.full_path = n.full_path
+WHERE v.old_vals IS DISTINCT FROM v.new_vals
+"""
+
+
 def select_studies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Studies the sync follows: sponsor mentions the keyword, plus two fixed study ids."""
     return enrich.select_studies(load_sources(spark, base_dir).lims_study, SPONSOR_KEYWORD, EXTRA_STUDY_IDS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Mapping, Optional, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +34,7 @@ def read_source_table(spark: SparkSession, path_or_url: str, table: Optional[str
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t", header: bool = True) -> DataFrame:
     """Exception tables, study mappings and earlier manifests stored as delimited text."""
-    return spark.read.schema(schema).option("header", str(header).lower()).option("sep", sep).csv(path)
+    return spark.read.schema(schema).option("header", str(header).lower()).option("sep", sep).option("escape", '"').csv(path)
 
 
 def read_key_list(spark: SparkSession, path: str, column: str = "key") -> DataFrame:
@@ -44,21 +44,42 @@ def read_key_list(spark: SparkSession, path: str, column: str = "key") -> DataFr
             .where(F.trim(F.col(column)) != "").distinct())
 
 
-def write_manifest(df: DataFrame, path: str, order: Sequence[str], gzip: bool = False) -> None:
-    """Write a manifest as tab-separated text with a header, sorted, NULL as an empty field.
+def manifest_lines(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """A manifest as sorted tab-separated lines (column ``line``), the header first and NULL as an empty field.
+
+    Only fields that hold a tab, a quote or a line break are quoted. Rows are sorted by ``order``, NULL text like an
+    empty one, then by the whole line. The sort is global and range-partitioned: no task holds the whole output.
+    """
+    text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    quoted = lambda c: F.concat(F.lit('"'), F.replace(text(c), F.lit('"'), F.lit('""')), F.lit('"'))
+    fields = [F.when(text(c).rlike('[\t"\r\n]'), quoted(c)).otherwise(text(c)) for c in df.columns]
+    keys = [text(c).alias(c) if df.schema[c].dataType == T.StringType() else F.col(c) for c in order]
+    lines = df.select(F.lit(1).alias("part"), F.struct(*keys).alias("row_order"), F.concat_ws("\t", *fields).alias("line"))
+    header = df.sparkSession.createDataFrame([("\t".join(df.columns),)], "line string").select(
+        F.lit(0).alias("part"), F.lit(None).cast(lines.schema["row_order"].dataType).alias("row_order"), "line")
+    return header.unionByName(lines).orderBy("part", "row_order", "line").select("line")
+
+
+def numbered_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Sorted lines with their number from 1 (``line_no``, ``line``), stored under ``path``.
 
-    Sorting is a range-partitioned global sort, so the part files concatenated in name order are
-    the sorted manifest, with one header; no single task holds the whole output.
+    Lines are numbered within their partition as they are written; only the partitions' sizes are added up.
     """
-    form = {"sep": "\t", "nullValue": "", "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    lines = df.select(F.lit(1).alias("part"), F.struct(*order).alias("row_order"), F.to_csv(F.struct(*df.columns), form).alias("value"))
-    header = df.sparkSession.createDataFrame([("\t".join(df.columns),)], "value string").select(
-        F.lit(0).alias("part"), F.lit(None).cast(lines.schema["row_order"].dataType).alias("row_order"), "value")
-    keys = [F.col("row_order")[c].asc_nulls_last() for c in order]
-    w = header.unionByName(lines).orderBy("part", *keys).select("value").write.mode("overwrite")
-    if gzip:
-        w = w.option("compression", "gzip")
-    w.text(path)
+    lines.select(F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at"), "line").write.parquet(path)
+    stored = lines.sparkSession.read.schema("part int, at long, line string").parquet(path)
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (stored.groupBy("part").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+             .select("part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")))
+    return stored.join(F.broadcast(parts), "part").select((F.col("at") + F.col("shift")).alias("line_no"), "line")
+
+
+def write_manifest(df: DataFrame, path: str, order: Sequence[str], gzip: bool = False) -> None:
+    """Write a manifest as text (see ``manifest_lines``); its part files joined in name order are the sorted manifest."""
+    write_lines(manifest_lines(df, order), path, gzip)
+
+
+def write_lines(lines: DataFrame, path: str, gzip: bool = False) -> None:
+    lines.write.mode("overwrite").option("compression", "gzip" if gzip else "none").text(path)
 
 
 def read_manifest(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ never stops on them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,6 +127,39 @@ def latest_listed_files(listing: DataFrame, admitted_only: bool = True) -> DataF
     return files.where(F.col("admitted")) if admitted_only else files
 
 
+# A file's attributes as sorted distinct (attribute, value) pairs, and the differences between two such files.
+_PAIRS = "array_sort(array_distinct(filter(avus, a -> a.attribute is not null and a.value is not null)))"
+_JOINED = "nullif(array_join(transform(filter({side}.pairs, p -> p.attribute = name), p -> p.value), ','), '')"
+_DIFFERENCES = f"""
+case when earlier is null then array(named_struct('change', 'appeared', 'attribute', string(null), 'old_value', string(null), 'new_value', string(null)))
+     when later is null then array(named_struct('change', 'vanished', 'attribute', string(null), 'old_value', string(null), 'new_value', string(null)))
+     else concat(
+       filter(array(named_struct('change', 'resized', 'attribute', string(null), 'old_value', string(earlier.size), 'new_value', string(later.size))),
+              d -> not d.old_value <=> d.new_value),
+       transform(array_distinct(transform(concat(array_except(earlier.pairs, later.pairs), array_except(later.pairs, earlier.pairs)), p -> p.attribute)),
+                 name -> named_struct('change', 'changed', 'attribute', name, 'old_value', {_JOINED.format(side="earlier")},
+                                      'new_value', {_JOINED.format(side="later")})))
+end"""
+
+
+def fetch_changes(listing: DataFrame) -> DataFrame:
+    """What each valid fetch of a sample changed against the sample's previous one; a first fetch changes nothing.
+
+    One row per difference: a path that ``appeared`` or ``vanished``, was ``resized``, or has an attribute whose set of
+    values ``changed``. Only fetch ids are ordered per sample; files meet by fetch and path, so a sample
+    that is fetched very often does not end up in one task.
+    """
+    in_order = Window.partitionBy("id_sample_lims").orderBy("fetched_at", "fetch_id")
+    order = valid_fetches(listing).select("fetch_id", F.lag("fetch_id").over(in_order).alias("before"), F.lead("fetch_id").over(in_order).alias("after"))
+    files = (listed_files(listing).where(F.col("full_path").isNotNull())
+             .select("fetch_id", "id_sample_lims", "full_path", F.struct("size", F.expr(_PAIRS).alias("pairs")).alias("file")).join(order, "fetch_id"))
+    later = files.where("before is not null").select("fetch_id", "id_sample_lims", "full_path", F.col("file").alias("later"))
+    earlier = files.where("after is not null").select(F.col("after").alias("fetch_id"), "id_sample_lims", "full_path", F.col("file").alias("earlier"))
+    both = (later.unionByName(earlier, allowMissingColumns=True).groupBy("fetch_id", "id_sample_lims", "full_path")
+            .agg(F.max("later").alias("later"), F.max("earlier").alias("earlier")))
+    return both.select("fetch_id", "id_sample_lims", "full_path", F.inline(F.expr(_DIFFERENCES)))
+
+
 def file_avus(files: DataFrame) -> DataFrame:
     """One row per AVU of each listed file (repeats kept): the file columns plus attribute and value."""
     return (files.select("*", F.explode("avus").alias("avu"))
