@@ -58,9 +58,9 @@ def _now_text(params: SyncParams) -> str:
     return params.now or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
 
 
-def saved_mark(store: CatalogStore, default: Optional[str]) -> Optional[str]:
-    """The mark saved by the last finished run, else the default."""
-    kv = store.state("kv")
+def saved_mark(store: CatalogStore, default: Optional[str], before: Optional[tuple] = None) -> Optional[str]:
+    """The mark saved by the last finished run, else the default; ``before=(run, stage)`` as that stage first saw it."""
+    kv = store.state("kv", before)
     if kv is None:
         return default
     rows = kv.where(F.col("kv_key") == MARK_KEY).select("kv_value").collect()
@@ -183,7 +183,7 @@ def start_stages(run: SyncRun) -> WorkSet:
     src, p = run.src, run.params
     run.register_note(1)
     cat = run.cat(2)
-    old_mark_text = saved_mark(run.store, p.mark)
+    old_mark_text = saved_mark(run.store, p.mark, (run.run, 2))
     old_mark = ts_literal(old_mark_text) if old_mark_text else None
     flowcells = work_flowcells(cat, src, p, old_mark).join(
         src.lims_sample.select("id_sample_tmp"), "id_sample_tmp", "left_semi").cache()

@@ -64,3 +64,23 @@ def test_every_registered_file_is_linked_and_tagged(synced):
     assert files.count() == paths.count()
     assert files.join(cat.sample_file, "file_id", "left_anti").count() == 0
     assert files.join(cat.file_tag.where(F.col("tag_id") == 3575), "file_id", "left_anti").count() == 0
+
+
+def test_the_newest_state_counts_whatever_its_run_is_called(spark, sf001):
+    store = CatalogStore(spark, load_catalog(spark, sf001), tempfile.mkdtemp(prefix="store-"))
+    put = lambda run, mark: store.put_state("kv", spark.createDataFrame([("mark", mark)], "kv_key string, kv_value string"), run, 17)
+    put("run", "2018-01-01")
+    put("daily-1", "2018-02-01")
+    assert saved_mark(store, None) == "2018-02-01"
+    put("run", "2018-01-01")
+    assert saved_mark(store, None) == "2018-02-01"
+    assert saved_mark(store, "none yet", ("run", 2)) == "none yet"
+    assert saved_mark(store, None, ("daily-1", 2)) == "2018-01-01"
+
+
+def test_replaying_a_finished_run_loses_nothing(synced, spark, sf001):
+    store, first, _ = synced
+    before = store.catalog().file.count()
+    again = sync_catalog(spark, store, load_sources(spark, sf001), SYNC_PARAMS, "r0001")
+    assert again.registered.select("full_path").distinct().count() == first.added["file"]
+    assert store.catalog().file.count() == before and saved_mark(store, None) == first.mark
