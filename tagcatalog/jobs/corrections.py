@@ -7,18 +7,15 @@ from pyspark.sql import functions as F
 
 from tagcatalog.functions.values import ts_literal
 from tagcatalog.model import (
-    CURATED_PATH_CODE_SCHEMA, FILE_RELATION_SCHEMA, FILE_TYPE, Catalog, load_catalog, load_sources, read_table,
+    CURATED_PATH_CODE_SCHEMA, FILE_RELATION_SCHEMA, MANUAL_EDIT_SCHEMA, Catalog, load_catalog, load_sources, read_table,
 )
 from tagcatalog.operators import checks, writes
 
 # The day the catalog was last synced: notes of earlier days already exist.
 SYNCED_UNTIL = "2018-07-01"
-# When the standard corrections were made, by whom, and under which note.
+# When the corrections were applied, and by whom.
 CORRECTIONS_AT = "2019-01-15 09:00:00"
 CORRECTIONS_USER = "curator"
-CORRECTION_NOTE = ("curation", "values normalised and dangling links removed after the sanity checks")
-# Tags whose values are normalised by the standard corrections: file type, common name, library type.
-NORMALISED_FILE_TAGS = (FILE_TYPE, 3591, 3592)
 
 
 def identifier_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,58 +60,68 @@ def register_notes(spark: SparkSession, base_dir: str) -> DataFrame:
     return writes.register_notes(earlier, requests)
 
 
-def proposed_tag_edits(cat: Catalog, note_id: int) -> DataFrame:
-    """Tag edits that the checks propose: values of normalised tags that are not already lower-case and trimmed.
+def manual_edits(spark: SparkSession, base_dir: str, cat: Catalog) -> DataFrame:
+    """The hand-kept edits that can be applied, each with the id of its note: who made it, why and on which day.
 
-    Each becomes an 'update' from the stored spelling to ``lower(trim(value))``.
+    Left out are edits with an unknown action or without a field they need, and those that would add something to a
+    file or sample that the catalog lacks. What such a file or sample still has can be deleted.
     """
-    t = cat.file_tag.where(F.col("tag_id").isin(list(NORMALISED_FILE_TAGS)) & F.col("value").isNotNull())
-    fixed = F.lower(F.trim("value"))
-    return (t.where(F.col("value") != fixed)
-            .select("file_id", "tag_id", "value", fixed.alias("new_value"), F.lit("update").alias("action"),
-                    ts_literal(CORRECTIONS_AT).alias("edited_at"), F.lit(note_id).cast("bigint").alias("note_id")))
-
-
-def proposed_link_edits(cat: Catalog, note_id: int) -> DataFrame:
-    """Link edits that the checks propose: delete links that point at files missing from the catalog."""
-    dangling = cat.sample_file.join(cat.file.select(F.col("id").alias("file_id")), "file_id", "left_anti")
-    return dangling.select("sample_id", "file_id", F.lit("delete").alias("action"),
-                           ts_literal(CORRECTIONS_AT).alias("edited_at"), F.lit(note_id).cast("bigint").alias("note_id"))
-
-
-def _corrected(spark: SparkSession, cat: Catalog) -> tuple[DataFrame, DataFrame]:
-    req = spark.createDataFrame([CORRECTION_NOTE + (CORRECTIONS_AT[:10],)], "source string, rationale string, day string")
-    note_id = int(writes.register_notes(None, req).first()["id"])
-    file_tag = writes.apply_corrections(cat, "file", proposed_tag_edits(cat, note_id))
-    sample_file = writes.apply_link_corrections(cat, proposed_link_edits(cat, note_id))
-    return file_tag, sample_file
+    e = read_table(spark, base_dir, "manual_edit", MANUAL_EDIT_SCHEMA)
+    subject = {"file_tag": F.col("file_id").isNotNull(), "sample_tag": F.col("sample_id").isNotNull()}
+    old, new = F.col("old_value").isNotNull(), F.col("new_value").isNotNull()
+    needs = {"insert": new, "update": old & new, "delete": old}
+    whole = (F.col("table_name") == "sample_file") & F.col("action").isin("insert", "delete") & F.col("file_id").isNotNull() & F.col("sample_id").isNotNull()
+    for table, there in subject.items():
+        for action, fields in needs.items():
+            whole = whole | ((F.col("table_name") == table) & (F.col("action") == action) & F.col("tag_id").isNotNull() & there & fields)
+    files = cat.file.select(F.col("id").alias("file_id")).distinct().withColumn("_file", F.lit(True))
+    samples = cat.sample.select(F.col("id").alias("sample_id")).distinct().withColumn("_sample", F.lit(True))
+    known = ((F.col("file_id").isNull() | F.col("_file").isNotNull()) & (F.col("sample_id").isNull() | F.col("_sample").isNotNull()))
+    return (e.where(whole).join(files, "file_id", "left").join(samples, "sample_id", "left")
+            .where((F.col("action") == "delete") | known)
+            .select("table_name", "sample_id", "file_id", "tag_id", "action", "edited_at", "new_value",
+                    F.when(F.col("action") == "insert", F.col("new_value")).otherwise(F.col("old_value")).alias("value"),
+                    writes.stable_id(F.coalesce("editor", F.lit("")), F.coalesce("reason", F.lit("")), F.to_date("edited_at")).alias("note_id")))
+
+
+def corrected(spark: SparkSession, base_dir: str, cat: Catalog) -> Catalog:
+    """The catalog after the hand-kept edits of file tags, sample tags and links."""
+    edits = manual_edits(spark, base_dir, cat)
+    of = lambda table: edits.where(F.col("table_name") == table)
+    return cat.with_tables(file_tag=writes.apply_corrections(cat, "file", of("file_tag")),
+                           sample_tag=writes.apply_corrections(cat, "sample", of("sample_tag")),
+                           sample_file=writes.apply_link_corrections(cat, of("sample_file")))
 
 
 def apply_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The file tag table after the standard curated corrections, as a new snapshot.
-
-    Upper-case or space-padded file types, common names and library types are updated to their
-    lower-case, trimmed spelling (a value already present in that spelling is not doubled).
-    """
-    return _corrected(spark, load_catalog(spark, base_dir))[0]
+    """The catalog's tags and links after the hand-kept edits, as a new snapshot: the rows of the three tables, each
+    with its ``table_name``."""
+    after = corrected(spark, base_dir, load_catalog(spark, base_dir))
+    columns = {"id": "bigint", "sample_id": "bigint", "file_id": "bigint", "tag_id": "bigint", "value": "string", "note_id": "bigint"}
+    out = None
+    for table in ("file_tag", "sample_tag", "sample_file"):
+        df = getattr(after, table)
+        rows = df.select(F.lit(table).alias("table_name"), *[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in columns.items()])
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 def change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit rows between the catalog and its corrected snapshot, for all six logged tables.
 
-    The corrections update tag values and delete dangling links. The corrected snapshot also relates each BAM to the
-    CRAM of the same data, where the catalog did not; unchanged tables log nothing.
+    The hand-kept edits change tags and links. The corrected snapshot also relates each BAM to the CRAM of the same
+    data, where the catalog did not; unchanged tables log nothing.
     """
     cat = load_catalog(spark, base_dir)
-    file_tag, sample_file = _corrected(spark, cat)
+    fixed = corrected(spark, base_dir, cat)
     now = ts_literal(CORRECTIONS_AT)
     relations = cat.file_relation if cat.file_relation is not None else spark.createDataFrame([], FILE_RELATION_SCHEMA)
     new = writes.link_same_data(cat).join(relations.select("parent", "child"), ["parent", "child"], "left_anti").select(
         writes.stable_id(F.lit("relation"), "parent", "child").alias("id"), "parent", "child", "relation",
         F.lit(None).cast("bigint").alias("note_id"))
     pairs = [("file_relation", relations, relations.unionByName(new)),
-             ("file_tag", cat.file_tag, file_tag), ("sample_file", cat.sample_file, sample_file),
-             ("sample_tag", cat.sample_tag, cat.sample_tag), ("catalog_file", cat.file, cat.file),
+             ("file_tag", cat.file_tag, fixed.file_tag), ("sample_file", cat.sample_file, fixed.sample_file),
+             ("sample_tag", cat.sample_tag, fixed.sample_tag), ("catalog_file", cat.file, cat.file),
              ("catalog_sample", cat.sample, cat.sample)]
     out = None
     for table, before, after in pairs:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcatalog.jobs.sqlparts import sql_fhas, sql_ftag, sql_norm, sql_num, sql_shas, sql_stag, sql_superseded
-from tagcatalog.model import load_catalog, load_sources
+from tagcatalog.model import FILE_EXCEPTION_SCHEMA, MISSING_LANELET_SCHEMA, load_catalog, load_sources, read_table
 from tagcatalog.operators import checks
 from tagcatalog.plans import manifest as mf
 from tagcatalog.plans import source_manifest as sm
@@ -314,42 +314,35 @@ FROM lims_study s
 """
 
 
-def _named_lanelets(spark: SparkSession, base_dir: str, cfg: sm.SourceConfig):
-    cat = load_catalog(spark, base_dir)
-    src = load_sources(spark, base_dir)
-    study, taxon, sample = sm.catalog_exceptions(cat)
-    named = (sm.lanelet_facts(src, cfg, taxon).transform(lambda d: sm.derive_filename(d, cfg.rules))
-             .transform(lambda d: sm.map_study_codes(d, sm.catalog_study_mapping(cat))))
-    return cat, src, named, (study, taxon, sample)
+def _curated_lanelets(spark: SparkSession, base_dir: str, cfg: sm.SourceConfig) -> DataFrame:
+    study, taxon, sample = sm.curated_exceptions(read_table(spark, base_dir, "file_exception", FILE_EXCEPTION_SCHEMA))
+    mapping = sm.catalog_study_mapping(load_catalog(spark, base_dir))
+    named = (sm.lanelet_facts(load_sources(spark, base_dir), cfg, taxon).transform(lambda d: sm.derive_filename(d, cfg.rules))
+             .transform(lambda d: sm.map_study_codes(d, mapping)))
+    return sm.apply_exceptions(named, cfg, study, taxon, sample)
 
 
 def apply_exceptions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Source-built lanelets with the catalog's curated study, taxon and sample applied by file name.
+    """Source-built lanelets with the hand-kept study, taxon and sample exceptions applied by file name.
 
-    The catalog is the curated source: where it holds a study code, taxon or sample code for a
-    stored file, that value replaces the LIMS one, and a file the catalog puts under a taxon that
-    is not wanted is dropped. A lanelet outside the wanted taxa is kept when the catalog's taxon
-    for its file rescues it.
+    A listed value replaces the LIMS one. A file reassigned to a taxon that is not wanted is dropped; a lanelet outside
+    the wanted taxa is kept when a taxon exception rescues it.
     """
-    cfg = sm.SourceConfig()
-    _, _, named, (study, taxon, sample) = _named_lanelets(spark, base_dir, cfg)
-    out = sm.apply_exceptions(named, cfg, study, taxon, sample)
-    return out.select("id_iseq_flowcell_tmp", "name", "study", "taxon_id", "sample", "id_run", "position", "tag_index")
+    return _curated_lanelets(spark, base_dir, sm.SourceConfig()).select(
+        "id_iseq_flowcell_tmp", "name", "study", "taxon_id", "sample", "id_run", "position", "tag_index")
 
 
 def append_missing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Source-built lanelets plus the catalog files of the wanted taxa whose name no LIMS lanelet derives.
+    """Source-built lanelets plus the hand-listed files of the wanted taxa that the LIMS lacks.
 
-    Those files are the ones the LIMS lacks; they are appended as they are, without
-    de-duplication, marked ``origin = 'catalog'`` (LIMS rows are ``'lims'``).
+    The listed files are appended as they are, without de-duplication, marked ``origin = 'listed'`` (LIMS rows are
+    ``'lims'``). ``num_reads`` is the listed read count, NULL for LIMS rows.
     """
     cfg = sm.SourceConfig()
-    cat, src, named, (study, taxon, sample) = _named_lanelets(spark, base_dir, cfg)
-    lims = sm.apply_exceptions(named, cfg, study, taxon, sample).withColumn("origin", F.lit("lims"))
-    all_names = sm.lanelet_names(src).select("name")
-    missing = sm.catalog_missing_files(cat, all_names, cfg).withColumn("origin", F.lit("catalog"))
-    out = sm.append_missing(lims, missing, cfg.taxa)
-    return out.select("origin", "name", "study", "taxon_id", "sample", "id_run", "position", "tag_index")
+    lims = _curated_lanelets(spark, base_dir, cfg).withColumn("origin", F.lit("lims"))
+    missing = sm.curated_missing_files(read_table(spark, base_dir, "missing_lanelet", MISSING_LANELET_SCHEMA))
+    out = sm.append_missing(lims, missing.withColumn("origin", F.lit("listed")), cfg.taxa)
+    return out.select("origin", "name", "study", "taxon_id", "sample", "id_run", "position", "tag_index", "num_reads")
 
 
 def lanelet_facts(spark: SparkSession, base_dir: str) -> DataFrame:

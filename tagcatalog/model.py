@@ -244,6 +244,44 @@ CURATED_PATH_CODE_SCHEMA = T.StructType([
     T.StructField("sample_code", T.StringType()),
 ])
 
+FILE_EXCEPTION_SCHEMA = T.StructType([
+    T.StructField("exception_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("filename", T.StringType()),
+    T.StructField("id_run", T.LongType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("tag_index", T.IntegerType()),
+    T.StructField("study_code", T.StringType()),
+    T.StructField("taxon_id", T.LongType()),
+    T.StructField("sample_code", T.StringType()),
+])
+
+MISSING_LANELET_SCHEMA = T.StructType([
+    T.StructField("missing_id", T.LongType()),
+    T.StructField("filename", T.StringType()),
+    T.StructField("id_run", T.LongType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("tag_index", T.IntegerType()),
+    T.StructField("study_code", T.StringType()),
+    T.StructField("sample_code", T.StringType()),
+    T.StructField("taxon_id", T.LongType()),
+    T.StructField("num_reads", T.LongType()),
+])
+
+MANUAL_EDIT_SCHEMA = T.StructType([
+    T.StructField("edit_id", T.LongType()),
+    T.StructField("edited_at", T.TimestampNTZType()),
+    T.StructField("editor", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("sample_id", T.LongType()),
+    T.StructField("file_id", T.LongType()),
+    T.StructField("tag_id", T.LongType()),
+    T.StructField("old_value", T.StringType()),
+    T.StructField("new_value", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+
 # Table name on disk -> schema, for the catalog and the upstream extracts.
 CATALOG_TABLES = {
     "tag_dict": TAG_SCHEMA,

@@ -178,39 +178,50 @@ def infer_file_type(cat: Catalog) -> DataFrame:
     return cat.file.join(typed, "id", "left_anti").select(F.col("id").alias("file_id"), extension("filename").alias("value"))
 
 
+def _after_edit(entity: str, id_col: str):
+    """The step from one tag's rows, and those deleted so far, to the rows after one more edit."""
+
+    def step(state: Column, e: Column) -> Column:
+        said = lambda value: lambda r: F.coalesce(norm(r["value"]) == norm(value), F.lit(False))
+        replaced = lambda r: e["action"].isin("update", "delete") & said(e["value"])(r)
+        value = F.when(e["action"] == "update", e["new_value"]).when(e["action"] == "insert", e["value"])
+        taken, kept = F.filter(state["rows"], replaced), F.filter(state["rows"], lambda r: ~replaced(r))
+        # The row that takes the value: the updated one, else one deleted earlier with this value, else a new one.
+        row_id = F.coalesce(F.get(taken["id"], F.lit(0)), F.get(F.filter(state["gone"], said(value))["id"], F.lit(0)),
+                            stable_id(F.lit(entity), e[id_col], e["tag_id"], value, e["edited_at"]))
+        adds = value.isNotNull() & ~F.exists(kept, said(value))
+        row = F.struct(row_id.alias("id"), value.alias("value"), e["note_id"].alias("note_id"))
+        return F.struct(F.when(adds, F.concat(kept, F.array(row))).otherwise(kept).alias("rows"),
+                        F.concat(F.filter(taken, lambda r: ~adds | (r["id"] != row_id)),
+                                 F.filter(state["gone"], lambda r: ~adds | (r["id"] != row_id))).alias("gone"))
+
+    return step
+
+
 def apply_corrections(cat: Catalog, entity: str, edits: DataFrame) -> DataFrame:
     """The tag table after annotated manual edits, as a new snapshot (the input is not changed).
 
-    ``edits`` rows: ``<entity>_id``, tag_id, value (the value edited), new_value (for updates),
-    action ('insert', 'update' or 'delete'), edited_at and note_id (the edit's provenance). Per
-    edited (entity, tag, normalised value) the latest edit wins. Deletes remove the row. An updated row keeps
-    its id and takes the new value and the edit's note, unless another row already holds that value; then it goes.
-    Inserts, and updates of a value that is not there, add their value if absent. Re-apply after every sync, because a
-    sync may add a deleted value back.
+    ``edits`` rows: ``<entity>_id``, tag_id, value (the value edited), new_value (for updates), action ('insert',
+    'update' or 'delete'), edited_at and note_id (the edit's provenance). The edits of one tag of an entity apply one
+    after the other in the order of their times, so an edit can change or undo what an earlier one wrote. Deletes remove
+    the row. An updated row keeps its id and takes the new value and the edit's note, unless another row already holds
+    that value; then it goes. Inserts, and updates of a value that is not there, add their value if absent. A row whose
+    value ends as it began is unchanged. Re-apply after every sync, because a sync may add a deleted value back.
     """
     id_col = f"{entity}_id"
-    last = (edits.groupBy(id_col, "tag_id", norm("value").alias("_n"))
-            .agg(F.max(F.struct("edited_at", "action", "new_value", "value", "note_id")).alias("e"))
-            .select(id_col, "tag_id", "_n", "e.*"))
+    key, row = [id_col, "tag_id"], "array<struct<id:bigint,value:string,note_id:bigint>>"
+    known = edits.where(F.col("action").isin("insert", "update", "delete") & F.col(id_col).isNotNull() & F.col("tag_id").isNotNull())
+    edited = known.groupBy(key).agg(F.sort_array(F.collect_list(
+        F.struct("edited_at", "action", "new_value", "value", "note_id", id_col, "tag_id"))).alias("_edits"))
     table = cat.tag_table(entity).withColumnRenamed("entity_id", id_col)
-    removed = last.where(F.col("action").isin("update", "delete")).select(
-        id_col, "tag_id", "_n", F.col("action").alias("_action"), F.col("new_value").alias("_value"), F.col("note_id").alias("_note"))
-    edited = table.withColumn("_n", norm("value")).join(removed, [id_col, "tag_id", "_n"], "left")
-    untouched = edited.where(F.col("_action").isNull())
-    updated = (edited.where((F.col("_action") == "update") & F.col("_value").isNotNull())
-               .groupBy(id_col, "tag_id", norm("_value").alias("_n"))
-               .agg(F.min(F.struct("id", F.col("_value").alias("value"), F.col("_note").alias("note_id"))).alias("row"))
-               .join(untouched.select(id_col, "tag_id", "_n"), [id_col, "tag_id", "_n"], "left_anti")
-               .select(id_col, "tag_id", "row.*"))
-    kept = untouched.select(table.columns).unionByName(updated.select(table.columns))
-    wanted = last.where(F.col("action").isin("insert", "update")).select(
-        id_col, "tag_id",
-        F.when(F.col("action") == "update", F.col("new_value")).otherwise(F.col("value")).alias("value"),
-        "note_id")
-    added = add_tags(cat.with_tables(**{f"{entity}_tag": kept}), entity, wanted.drop("note_id"))
-    notes = wanted.groupBy(id_col, "tag_id", "value").agg(F.min("note_id").alias("note_id"))
-    added = added.join(notes, [id_col, "tag_id", "value"], "left")
-    return kept.unionByName(tag_table_rows(added, entity, F.col("note_id")))
+    stored = (table.join(edited.select(key), key, "left_semi").groupBy(key)
+              .agg(F.sort_array(F.collect_list(F.struct("id", "value", "note_id"))).alias("_stored")))
+    before = F.coalesce("_stored", F.array().cast(row))
+    after = F.aggregate("_edits", F.struct(before.alias("rows"), F.array().cast(row).alias("gone")), _after_edit(entity, id_col))
+    changed = (edited.join(stored, key, "left").select(*key, before.alias("_stored"), F.explode(after["rows"]).alias("_row"))
+               .withColumn("_same", F.get(F.filter("_stored", lambda r: (r["id"] == F.col("_row.id")) & r["value"].eqNullSafe(F.col("_row.value"))), F.lit(0)))
+               .select(*key, F.explode(F.array(F.coalesce("_same", "_row"))).alias("_row")).select(*key, "_row.*"))
+    return table.join(edited.select(key), key, "left_anti").select(table.columns).unionByName(changed.select(table.columns))
 
 
 # What the audit trail records of each table's rows: (table_subject, table_subject2, table_tag, value).

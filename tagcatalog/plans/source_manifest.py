@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from tagcatalog.functions.naming import DEFAULT_RULES, NamingRules, archive_name, basename, lanelet_filename, valid_study_code
 from tagcatalog.functions.values import as_int
-from tagcatalog.model import LIMS_STUDY_ID, SAMPLE_CODE, STUDY_CODE, TAXON, Catalog, Sources
-from tagcatalog.operators.enrich import attach_run, file_run_lane
+from tagcatalog.model import LIMS_STUDY_ID, STUDY_CODE, Catalog, Sources
+from tagcatalog.operators.enrich import attach_run
 from tagcatalog.sources.listing import avu_value, latest_listed_files
 
 SOURCE_COLUMNS = (
@@ -52,8 +52,8 @@ def lanelet_facts(src: Sources, cfg: SourceConfig = SourceConfig(), rescued: Opt
     """One row per QC-passed flowcell row of the sponsor's studies and the wanted taxa.
 
     MiSeq runs are dropped unless listed. A row outside the wanted taxa is kept when a taxon
-    exception names its lanelet (run, position, index; NULL index matching NULL). A NULL taxon
-    becomes -1.
+    exception to a wanted taxon names its lanelet (run, position, index; NULL index matching NULL).
+    A NULL taxon becomes -1.
     """
     fc = attach_run(src.lims_flowcell, src.lane_metrics)
     sample = src.lims_sample.select("id_sample_tmp", "id_sample_lims", F.col("name").alias("sample_name"),
@@ -73,7 +73,8 @@ def lanelet_facts(src: Sources, cfg: SourceConfig = SourceConfig(), rescued: Opt
     df = df.where(~miseq)
     wanted = F.coalesce(F.col("taxon_id").isin([int(t) for t in cfg.taxa]), F.lit(False))
     if rescued is not None:
-        r = rescued.select(F.col("id_run").alias("_r"), F.col("position").alias("_p"), F.col("tag_index").alias("_i")).distinct()
+        r = rescued.where(F.col("taxon_id").isin([int(t) for t in cfg.taxa]))
+        r = r.select(F.col("id_run").alias("_r"), F.col("position").alias("_p"), F.col("tag_index").alias("_i")).distinct()
         r = r.withColumn("_rescued", F.lit(True))
         df = df.join(r, (df["id_run"] == r["_r"]) & (df["position"] == r["_p"]) & df["tag_index"].eqNullSafe(r["_i"]), "left")
         wanted = wanted | F.coalesce(F.col("_rescued"), F.lit(False))
@@ -267,53 +268,24 @@ def catalog_study_mapping(cat: Catalog) -> DataFrame:
             .agg(F.min("code").alias("study_code")))
 
 
-def catalog_exceptions(cat: Catalog) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The catalog's curated study, taxon and sample of each stored file, as exception tables.
+def curated_exceptions(exceptions: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The hand-kept exceptions by kind, as (study, taxon, sample) tables keyed by ``stored_name``.
 
-    Returns (study, taxon, sample) tables keyed by ``stored_name``, each holding the smallest
-    curated value among the samples linked to the file; a file without the tag is not listed.
-    The taxon table also carries the file's lanelet key (id_run, position, tag_index) from its
-    run, lane and index tags, so that it can rescue lanelets of other taxa.
+    Of several entries of one kind for a file the last one written holds. The taxon table also carries the lanelet
+    key (id_run, position, tag_index), so that it can rescue lanelets of other taxa.
     """
-    tags = {"study_code": STUDY_CODE, "taxon": TAXON, "sample_id": SAMPLE_CODE}
-    per_sample = (cat.sample_tag.where(F.col("tag_id").isin(list(tags.values())))
-                  .groupBy("sample_id")
-                  .agg(*[F.min(F.when(F.col("tag_id") == t, F.col("value"))).alias(f"_{n}") for n, t in tags.items()]))
-    per_file = (cat.sample_file.select("sample_id", "file_id").join(per_sample, "sample_id", "inner")
-                .join(cat.file.select(F.col("id").alias("file_id"), F.col("filename").alias("stored_name")),
-                      "file_id", "inner")
-                .groupBy("stored_name")
-                .agg(*[F.min(f"_{n}").alias(n) for n in tags]))
-    study = per_file.where(F.col("study_code").isNotNull()).select("stored_name", "study_code")
-    keys = (file_run_lane(cat, with_index=True).withColumnRenamed("lane", "position")
-            .join(cat.file.select(F.col("id").alias("file_id"), F.col("filename").alias("stored_name")), "file_id", "inner")
-            .groupBy("stored_name")
-            .agg(F.min(F.struct("id_run", "position", "tag_index")).alias("k"))
-            .select("stored_name", "k.id_run", F.col("k.position").cast("int").alias("position"),
-                    F.col("k.tag_index").cast("int").alias("tag_index")))
-    taxon = (per_file.select("stored_name", as_int("taxon").alias("taxon_id"))
-             .where(F.col("taxon_id").isNotNull())
-             .join(keys, "stored_name", "left"))
-    sample = per_file.where(F.col("sample_id").isNotNull()).select("stored_name", "sample_id")
-    return study, taxon, sample
-
-
-def catalog_missing_files(cat: Catalog, named: DataFrame, cfg: SourceConfig = SourceConfig()) -> DataFrame:
-    """Catalog BAM/CRAM files of the wanted taxa whose name no LIMS lanelet derives: the files the LIMS lacks.
-
-    ``named`` holds the derived lanelet names (column ``name``). Output columns: stored_name,
-    sample_id (curated code), study_code and taxon_id, one row per linked sample.
-    """
-    tags = {"sample_id": SAMPLE_CODE, "study_code": STUDY_CODE, "taxon": TAXON}
-    per_sample = (cat.sample_tag.where(F.col("tag_id").isin(list(tags.values())))
-                  .groupBy("sample_id")
-                  .agg(*[F.min(F.when(F.col("tag_id") == t, F.col("value"))).alias(f"_{n}") for n, t in tags.items()]))
-    files = (cat.file.select(F.col("id").alias("file_id"), F.col("filename").alias("stored_name"))
-             .where(F.col("stored_name").endswith(".bam") | F.col("stored_name").endswith(".cram"))
-             .join(named.select(F.col("name").alias("stored_name")), "stored_name", "left_anti"))
-    return (cat.sample_file.select("sample_id", "file_id").join(files, "file_id", "inner")
-            .join(per_sample, "sample_id", "inner")
-            .select("stored_name", F.col("_sample_id").alias("sample_id"),
-                    F.col("_study_code").alias("study_code"),
-                    as_int("_taxon").alias("taxon_id"))
-            .where(F.col("taxon_id").isin([int(t) for t in cfg.taxa])))
+
+    def latest(kind: str, value: str, *keys: str) -> DataFrame:
+        return (exceptions.where((F.col("kind") == kind) & F.col(value).isNotNull())
+                .groupBy(F.col("filename").alias("stored_name"))
+                .agg(F.max(F.struct("exception_id", value, *keys)).alias("e"))
+                .select("stored_name", *[f"e.{c}" for c in (value, *keys)]))
+
+    return (latest("study", "study_code"), latest("taxon", "taxon_id", "id_run", "position", "tag_index"),
+            latest("sample", "sample_code").withColumnRenamed("sample_code", "sample_id"))
+
+
+def curated_missing_files(missing: DataFrame) -> DataFrame:
+    """The hand-kept list of stored files that the LIMS lacks, with the columns that ``append_missing`` takes."""
+    return missing.select(F.col("filename").alias("stored_name"), "id_run", "position", "tag_index", "study_code",
+                          F.col("sample_code").alias("sample_id"), "taxon_id", "num_reads")

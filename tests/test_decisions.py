@@ -310,3 +310,16 @@ def test_changed_flowcells_reads_the_mark_inclusively_and_skips_resolved_rows(sp
     # 1 is exactly at the mark; 2 is before it and its sample has files; 3 changed but was resolved
     # already; 4 belongs to a sample without files; 5 has no update time.
     assert got == {(1, "changed"), (4, "no_files")}
+
+
+def test_an_edit_can_undo_an_earlier_one(spark):
+    stored = [(1, 3592, "old"), (2, 3592, "gone"), (3, 3592, "a")]  # row ids 0 to 2
+    c = make_catalog(spark, [(i, f"/seq/1/{i}.bam") for i in (1, 2, 3)], [], stored, [], [])
+    day = lambda n: dt.datetime(2019, 1, n)
+    edits = spark.createDataFrame(
+        [(1, 3592, "old", "new", "update", day(1), 7), (1, 3592, "new", "old", "update", day(2), 8),
+         (2, 3592, "gone", None, "delete", day(1), 7), (2, 3592, "gone", None, "insert", day(2), 8),
+         (3, 3592, "a", "b", "update", day(1), 7), (3, 3592, "b", "c", "update", day(2), 8), (3, 3592, "c", None, "remove", day(3), 9)],
+        "file_id long, tag_id long, value string, new_value string, action string, edited_at timestamp_ntz, note_id long")
+    after = writes.apply_corrections(c, "file", edits)
+    assert _set(after, "id", "value", "note_id") == {(0, "old", 1), (1, "gone", 1), (2, "c", 8)}
