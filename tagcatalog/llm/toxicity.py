@@ -104,7 +104,10 @@ def _evidence(sample: DataFrame) -> np.ndarray:
 
 
 def _windows(evidence: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Windows of words: for each, the evidence (position in the list, -1 for none) and the label of every word."""
+    """Windows of words: for each, the evidence (position in the list, -1 for none) and the label of every word.
+
+    Where a window reaches beyond its text, there is no evidence and the label is -1.
+    """
     width = 2 * REACH + 1
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,12 +118,12 @@ def _windows(evidence: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Itera
                 toxic = part.column("label").to_numpy()[w.row] == 1
                 label = toxic & (hit >= 0).any(1)
                 centre = np.flatnonzero(label | ~toxic & (w.hash % np.uint64(50) == 0) | ~toxic & (hit >= 0).any(1))
-                centre = centre[(centre >= REACH) & (centre < len(w.row) - REACH)]
-                span = centre[:, None] + np.arange(-REACH, REACH + 1)
-                span = span[(w.row[span[:, 0]] == w.row[span[:, -1]])] if len(span) else span
+                span, row = centre[:, None] + np.arange(-REACH, REACH + 1), w.row[centre][:, None]
+                inside = (span >= w.first[row]) & (span < w.first[row + 1])
+                span = np.where(inside, span, centre[:, None])
+                hits, labels = np.where(inside[..., None], hit[span], -1), np.where(inside, label[span], -1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(hit[span].reshape(-1, width * len(BEGINNINGS))), pa.list_(pa.int64())), pa.array(list(label[span].astype(np.int64)), pa.list_(pa.int64()))],
-                    ["hit", "label"])
+                    [pa.array(list(hits.reshape(-1, width * len(BEGINNINGS))), pa.list_(pa.int64())), pa.array(list(labels), pa.list_(pa.int64()))], ["hit", "label"])
 
     return run
 
@@ -137,36 +140,41 @@ def _look_up(evidence: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def _marginals(emission: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of sequences of equal length: the probability of "toxic" by word, and of each pair of labels by step."""
+def _marginals(emission: np.ndarray, step: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of sequences of equal length: the probability of "toxic" by word, and of each pair of labels by step.
+
+    Places where no word is ``there`` have no potentials, nor have the steps from and to them; both give 0.
+    """
     n, length = emission.shape
-    local = np.exp(np.stack([np.zeros_like(emission), emission], 2))
-    move = np.exp(step)
+    local = np.exp(np.stack([np.zeros_like(emission), np.where(there, emission, 0)], 2))
+    joined = (there[:, :-1] & there[:, 1:]).T
+    move = np.where(joined[..., None, None], np.exp(step), 1.0)
     forward, backward = np.empty((length, n, 2)), np.ones((length, n, 2))
     forward[0] = local[:, 0]
     for t in range(1, length):
-        now = forward[t - 1] @ move * local[:, t]
+        now = np.einsum("ni,nij->nj", forward[t - 1], move[t - 1]) * local[:, t]
         forward[t] = now / now.sum(1, keepdims=True)
     for t in range(length - 2, -1, -1):
-        now = (backward[t + 1] * local[:, t + 1]) @ move.T
+        now = np.einsum("nj,nij->ni", backward[t + 1] * local[:, t + 1], move[t])
         backward[t] = now / now.sum(1, keepdims=True)
     both = forward * backward
     pairs = forward[:-1, :, :, None] * move * (backward[1:] * local.transpose(1, 0, 2)[1:])[:, :, None, :]
-    return (both[..., 1] / both.sum(2)).T, pairs / pairs.sum((2, 3), keepdims=True)
+    return (both[..., 1] / both.sum(2)).T * there, pairs / pairs.sum((2, 3), keepdims=True) * joined[..., None, None]
 
 
 def _fit(evidence: np.ndarray, hit: np.ndarray, label: np.ndarray) -> Field:
     """Maximum likelihood, with a little weight decay, by Adam."""
     size = len(evidence)
     at, known = np.maximum(hit, 0), hit >= 0
-    seen = np.stack([1 - label, label], 2)
+    there = label >= 0
+    seen = np.stack([label == 0, label == 1], 2).astype(float)
     true_pairs = np.einsum("nti,ntj->ij", seen[:, :-1], seen[:, 1:])
     theta, m, v = np.zeros(size + 5), np.zeros(size + 5), np.zeros(size + 5)
     theta[size] = -3.0
     for i in range(1, STEPS + 1):
         emission = theta[size] + (theta[at] * known).sum(2)
-        p, pairs = _marginals(emission, theta[size + 1:].reshape(2, 2))
-        error = label - p
+        p, pairs = _marginals(emission, theta[size + 1:].reshape(2, 2), there)
+        error = seen[..., 1] - p
         gradient = np.concatenate([np.bincount(at[known], np.broadcast_to(error[..., None], at.shape)[known], minlength=size), [error.sum()],
                                    (true_pairs - pairs.sum((0, 1))).ravel()]) / len(hit) - 1e-5 * theta
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient**2
