@@ -22,7 +22,7 @@ from tagcatalog.llm.labelled import remainder, training_texts
 from tagcatalog.llm.shared import saved, table, texts_of
 
 FOLDS, HELD_OUT = 5, 0
-#: Most labelled documents that a model learns from, and most windows of words.
+#: Most labelled documents that a model learns from, and most different windows of words.
 SAMPLE, WINDOWS = 15_000, 6_000
 #: Bytes of a word's beginnings that can be evidence; 0 is the whole word.
 BEGINNINGS = (0, 4, 5, 6)
@@ -162,26 +162,41 @@ def _marginals(emission: np.ndarray, step: np.ndarray, there: np.ndarray) -> tup
     return (both[..., 1] / both.sum(2)).T * there, pairs / pairs.sum((2, 3), keepdims=True) * joined[..., None, None]
 
 
-def _fit(evidence: np.ndarray, hit: np.ndarray, label: np.ndarray) -> Field:
-    """Maximum likelihood, with a little weight decay, by Adam."""
+def _fit(evidence: np.ndarray, hit: np.ndarray, label: np.ndarray, times: np.ndarray) -> Field:
+    """Maximum likelihood, with a little weight decay, by Adam. Each window counts ``times`` over."""
     size = len(evidence)
     at, known = np.maximum(hit, 0), hit >= 0
     there = label >= 0
     seen = np.stack([label == 0, label == 1], 2).astype(float)
-    true_pairs = np.einsum("nti,ntj->ij", seen[:, :-1], seen[:, 1:])
+    share = times / times.sum()
+    true_pairs = np.einsum("n,nti,ntj->ij", share, seen[:, :-1], seen[:, 1:])
     theta, m, v = np.zeros(size + 5), np.zeros(size + 5), np.zeros(size + 5)
     theta[size] = -3.0
     for i in range(1, STEPS + 1):
         emission = theta[size] + (theta[at] * known).sum(2)
         p, pairs = _marginals(emission, theta[size + 1:].reshape(2, 2), there)
-        error = seen[..., 1] - p
+        error = (seen[..., 1] - p) * share[:, None]
         gradient = np.concatenate([np.bincount(at[known], np.broadcast_to(error[..., None], at.shape)[known], minlength=size), [error.sum()],
-                                   (true_pairs - pairs.sum((0, 1))).ravel()]) / len(hit) - 1e-5 * theta
+                                   (true_pairs - np.einsum("n,tnij->ij", share, pairs)).ravel()]) - 1e-5 * theta
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient**2
         theta = theta + 0.1 * (m / (1 - 0.9**i)) / (np.sqrt(v / (1 - 0.99**i)) + 1e-8)
     return Field(evidence, theta[:size], float(theta[size]), theta[size + 1:].reshape(2, 2))
 
 
+def _different_windows(windows: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``hit``, ``label`` and how often it occurs, of each different window.
+
+    Of more than ``most``, those without evidence stay, which are few, and a sample of the others stands for all others.
+    """
+    counted = saved(windows.groupBy("hit", "label").agg(F.count(F.lit(1)).alias("times"), (F.array_max("hit") < 0).alias("plain")), "windows")
+    rows = counted.orderBy(F.desc("plain"), F.xxhash64("hit", "label")).limit(most).toArrow()
+    times, plain = rows["times"].to_numpy().astype(float), rows["plain"].to_numpy()
+    if len(times) == most and not plain.all():
+        times[~plain] *= counted.where(~F.col("plain")).agg(F.sum("times")).first()[0] / times[~plain].sum()
+    label = np.array(rows["label"].combine_chunks().flatten()).reshape(-1, 2 * REACH + 1)
+    return np.array(rows["hit"].combine_chunks().flatten()).reshape(*label.shape, len(BEGINNINGS)), label, times
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Field:
     """A field learned from at most ``most`` labelled documents outside the held-out fold. Without evidence of toxic
     language, every document is clean."""
@@ -190,9 +205,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Fi
     evidence = _evidence(sample)
     if not len(evidence):
         return Field(evidence, np.zeros(0), -20.0, np.zeros((2, 2)))
-    rows = sample.mapInArrow(_windows(evidence), "hit array<bigint>, label array<bigint>").orderBy(F.xxhash64("hit", "label")).limit(WINDOWS).toArrow()
-    label = np.array(rows["label"].combine_chunks().flatten()).reshape(-1, 2 * REACH + 1)
-    return _fit(evidence, np.array(rows["hit"].combine_chunks().flatten()).reshape(*label.shape, len(BEGINNINGS)), label)
+    return _fit(evidence, *_different_windows(sample.mapInArrow(_windows(evidence), "hit array<bigint>, label array<bigint>"), WINDOWS))
 
 
 def _runs_of_plain(field: Field) -> np.ndarray:
