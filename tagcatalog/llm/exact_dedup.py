@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,23 +20,19 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 class DigestIndex:
-    """The digests of all texts seen so far, with the document that stays for each."""
+    """The digests of all texts seen so far, with the document that stays for each. A new index begins as an empty table."""
 
     def __init__(self, spark: SparkSession, name: str, buckets: int = BUCKETS):
         self.spark, self.name, self.buckets = spark, name, buckets
+        if not spark.catalog.tableExists(name):
+            self._write(spark.createDataFrame([], "text_sha256 string, keep_id long, group_size long"))
 
     def _write(self, rows: DataFrame) -> None:
         (rows.select("text_sha256", "keep_id", "group_size").write.format("parquet").mode("append")
          .bucketBy(self.buckets, "text_sha256").sortBy("text_sha256").saveAsTable(self.name))
 
-    def read(self) -> DataFrame | None:
-        """The index, or None before its first batch."""
-        try:
-            return self.spark.table(self.name)
-        except AnalysisException as error:
-            if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
-                raise
-            return None
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Decides on every row of ``docs`` and adds the texts that are new to the index.
@@ -53,12 +48,9 @@ class DigestIndex:
         best = F.max_by("doc_id", F.struct("length", F.col("doc_id").isNotNull(), -F.col("doc_id")))
         groups = saved(digests.groupBy("text_sha256").agg(best.alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "groups")
         known = self.read()
-        if known is None:
-            fresh, decided = groups, groups.withColumn("fresh", F.lit(True))
-        else:
-            fresh = saved(groups.join(known.hint("merge"), "text_sha256", "left_anti"), "fresh")
-            old = groups.drop("keep_id").join(known.select("text_sha256", "keep_id").hint("merge"), "text_sha256")
-            decided = fresh.withColumn("fresh", F.lit(True)).unionByName(old.withColumn("fresh", F.lit(False)))
+        fresh = saved(groups.join(known.hint("merge"), "text_sha256", "left_anti"), "fresh")
+        old = saved(groups.drop("keep_id").join(known.select("text_sha256", "keep_id").hint("merge"), "text_sha256"), "known")
+        decided = fresh.withColumn("fresh", F.lit(True)).unionByName(old.withColumn("fresh", F.lit(False)))
         self._write(fresh)
         rows = join_by_key(digests, decided, "text_sha256", F.col("group_size"), digests.count())
         return rows.select("doc_id", "keep_id", "group_size", (F.col("fresh") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256")
