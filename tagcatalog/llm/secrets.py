@@ -16,12 +16,12 @@ from tagcatalog.llm.shared import join_by_key, saved, table, texts_of
 from tagcatalog.llm.spans import all_of, labelled, listed, matches, number_of
 
 #: Changes whenever a rule does, so that all texts are scanned anew.
-RULES_VERSION = 1
+RULES_VERSION = 2
 ASSIGN = "(?i:password|passwd|secret|token|api_?key)[\"']?\\x20*+[:=]\\x20*+[\"']?([A-Za-z0-9+/_.=-]++)"
 ACCESS = "AKIA[A-Z0-9]{14,}+"
 HEX = "[0-9a-f]{16,}+"
-#: A private key in text armour, from its first line to its last.
-ARMOUR = "-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[^-]++-----END [A-Z ]{0,40}PRIVATE KEY-----"
+#: A private key in text armour, from its first line to its last; headers such as "DEK-Info" may hold hyphens.
+ARMOUR = "-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:[^-]|-(?!----(?:BEGIN|END) ))++-----END [A-Z ]{0,40}PRIVATE KEY-----"
 KINDS = ("assign", "access", "hex", "armour")
 BASE = 3
 
