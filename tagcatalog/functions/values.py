@@ -56,20 +56,17 @@ def ts_literal(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def text_in(c, values) -> Column:
-    """Exact text membership; an empty list matches nothing."""
-    values = list(values)
-    if not values:
-        return F.lit(False)
-    return col(c).isin(values)
-
-
-def strict_json(text: Column, schema: T.DataType) -> Column:
-    """The parsed text, or NULL unless all of it is one JSON document of this schema.
+def json_record(text: Column, schema: T.DataType) -> Column:
+    """The text parsed as a record (``value``, ``corrupt``): ``corrupt`` is NULL if all of it is one JSON document of this schema.
 
     ``from_json`` alone ignores what follows a document and wraps a lone object into an array; as a field of an object
     the text must fit exactly, or the whole record counts as corrupt.
     """
     whole = T.StructType([T.StructField("value", schema), T.StructField("corrupt", T.StringType())])
-    record = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), whole, {"columnNameOfCorruptRecord": "corrupt"})
+    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), whole, {"columnNameOfCorruptRecord": "corrupt"})
+
+
+def strict_json(text: Column, schema: T.DataType) -> Column:
+    """The parsed text, or NULL unless all of it is one JSON document of this schema."""
+    record = json_record(text, schema)
     return F.when(record["corrupt"].isNull(), record["value"])

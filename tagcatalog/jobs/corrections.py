@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcatalog.functions.values import ts_literal
+from tagcatalog.jobs.sqlparts import sql_norm
+from tagcatalog.jobs.sync import SYNC_PARAMS
 from tagcatalog.model import (
-    CURATED_PATH_CODE_SCHEMA, FILE_RELATION_SCHEMA, MANUAL_EDIT_SCHEMA, Catalog, load_catalog, load_sources, read_table,
+    CURATED_PATH_CODE_SCHEMA, FILE_RELATION_SCHEMA, MANUAL_EDIT_SCHEMA, load_catalog, load_sources, read_table,
 )
 from tagcatalog.operators import checks, writes
+from tagcatalog.plans import edits
+from tagcatalog.plans.store import CatalogStore
+from tagcatalog.plans.sync import sync_catalog as run_sync
+from tagcatalog.session import run_dir
 
 # The day the catalog was last synced: notes of earlier days already exist.
 SYNCED_UNTIL = "2018-07-01"
@@ -60,71 +66,71 @@ def register_notes(spark: SparkSession, base_dir: str) -> DataFrame:
     return writes.register_notes(earlier, requests)
 
 
-def manual_edits(spark: SparkSession, base_dir: str, cat: Catalog) -> DataFrame:
-    """The hand-kept edits that can be applied, each with the id of its note: who made it, why and on which day.
-
-    Left out are edits with an unknown action or without a field they need, and those that would add something to a
-    file or sample that the catalog lacks. What such a file or sample still has can be deleted.
-    """
-    e = read_table(spark, base_dir, "manual_edit", MANUAL_EDIT_SCHEMA)
-    subject = {"file_tag": F.col("file_id").isNotNull(), "sample_tag": F.col("sample_id").isNotNull()}
-    old, new = F.col("old_value").isNotNull(), F.col("new_value").isNotNull()
-    needs = {"insert": new, "update": old & new, "delete": old}
-    whole = (F.col("table_name") == "sample_file") & F.col("action").isin("insert", "delete") & F.col("file_id").isNotNull() & F.col("sample_id").isNotNull()
-    for table, there in subject.items():
-        for action, fields in needs.items():
-            whole = whole | ((F.col("table_name") == table) & (F.col("action") == action) & F.col("tag_id").isNotNull() & there & fields)
-    files = cat.file.select(F.col("id").alias("file_id")).distinct().withColumn("_file", F.lit(True))
-    samples = cat.sample.select(F.col("id").alias("sample_id")).distinct().withColumn("_sample", F.lit(True))
-    known = ((F.col("file_id").isNull() | F.col("_file").isNotNull()) & (F.col("sample_id").isNull() | F.col("_sample").isNotNull()))
-    return (e.where(whole).join(files, "file_id", "left").join(samples, "sample_id", "left")
-            .where((F.col("action") == "delete") | known)
-            .select("table_name", "sample_id", "file_id", "tag_id", "action", "edited_at", "new_value",
-                    F.when(F.col("action") == "insert", F.col("new_value")).otherwise(F.col("old_value")).alias("value"),
-                    writes.stable_id(F.coalesce("editor", F.lit("")), F.coalesce("reason", F.lit("")), F.to_date("edited_at")).alias("note_id")))
-
-
-def corrected(spark: SparkSession, base_dir: str, cat: Catalog) -> Catalog:
-    """The catalog after the hand-kept edits of file tags, sample tags and links."""
-    edits = manual_edits(spark, base_dir, cat)
-    of = lambda table: edits.where(F.col("table_name") == table)
-    return cat.with_tables(file_tag=writes.apply_corrections(cat, "file", of("file_tag")),
-                           sample_tag=writes.apply_corrections(cat, "sample", of("sample_tag")),
-                           sample_file=writes.apply_link_corrections(cat, of("sample_file")))
+def manual_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hand-kept edits of the catalog."""
+    return read_table(spark, base_dir, "manual_edit", MANUAL_EDIT_SCHEMA)
 
 
 def apply_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """The catalog's tags and links after the hand-kept edits, as a new snapshot: the rows of the three tables, each
     with its ``table_name``."""
-    after = corrected(spark, base_dir, load_catalog(spark, base_dir))
+    cat = load_catalog(spark, base_dir)
+    layers = edits.layers_of_edits(cat, edits.accepted_edits(edits.judge_edits(cat, manual_edits(spark, base_dir))))
     columns = {"id": "bigint", "sample_id": "bigint", "file_id": "bigint", "tag_id": "bigint", "value": "string", "note_id": "bigint"}
     out = None
-    for table in ("file_tag", "sample_tag", "sample_file"):
-        df = getattr(after, table)
+    for table, layer in layers.items():
+        df = writes.with_edits(getattr(cat, table), layer)
         rows = df.select(F.lit(table).alias("table_name"), *[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in columns.items()])
         out = rows if out is None else out.unionByName(rows)
     return out
 
 
 def change_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Audit rows between the catalog and its corrected snapshot, for all six logged tables.
+    """Audit rows between the catalog and its corrected snapshot.
 
     The hand-kept edits change tags and links. The corrected snapshot also relates each BAM to the CRAM of the same
-    data, where the catalog did not; unchanged tables log nothing.
+    data, where the catalog did not. Only what changed is read; files and samples stay as they are and log nothing.
     """
     cat = load_catalog(spark, base_dir)
-    fixed = corrected(spark, base_dir, cat)
     now = ts_literal(CORRECTIONS_AT)
-    relations = cat.file_relation if cat.file_relation is not None else spark.createDataFrame([], FILE_RELATION_SCHEMA)
+    none = spark.createDataFrame([], FILE_RELATION_SCHEMA)
+    relations = cat.file_relation if cat.file_relation is not None else none
     new = writes.link_same_data(cat).join(relations.select("parent", "child"), ["parent", "child"], "left_anti").select(
         writes.stable_id(F.lit("relation"), "parent", "child").alias("id"), "parent", "child", "relation",
         F.lit(None).cast("bigint").alias("note_id"))
-    pairs = [("file_relation", relations, relations.unionByName(new)),
-             ("file_tag", cat.file_tag, fixed.file_tag), ("sample_file", cat.sample_file, fixed.sample_file),
-             ("sample_tag", cat.sample_tag, fixed.sample_tag), ("catalog_file", cat.file, cat.file),
-             ("catalog_sample", cat.sample, cat.sample)]
-    out = None
-    for table, before, after in pairs:
-        log = writes.change_log(before, after, table, CORRECTIONS_USER, now)
-        out = log if out is None else out.unionByName(log)
+    out = writes.change_log(none, new, "file_relation", CORRECTIONS_USER, now)
+    accepted = edits.accepted_edits(edits.judge_edits(cat, manual_edits(spark, base_dir)))
+    for table, layer in edits.layers_of_edits(cat, accepted).items():
+        out = out.unionByName(writes.change_log_of_edits(layer, table, CORRECTIONS_USER, now))
     return out
+
+
+def sync_with_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily sync, then all manual edits on the catalog as it left it: the rows that the edits name, and whether the
+    catalog holds them in the end."""
+    store = CatalogStore(spark, load_catalog(spark, base_dir), run_dir(spark, "corrected-sync"))
+    run_sync(spark, store, load_sources(spark, base_dir), SYNC_PARAMS, "r0001")
+    return edits.apply_edits(spark, store, manual_edits(spark, base_dir), "r0001", CORRECTIONS_AT, CORRECTIONS_USER)
+
+
+SYNC_WITH_CORRECTIONS_SQL = f"""
+WITH e AS (
+  SELECT edit_id, edited_at, action, table_name, old_value, new_value,
+         CASE WHEN table_name <> 'file_tag' THEN sample_id END AS sample_id,
+         CASE WHEN table_name <> 'sample_tag' THEN file_id END AS file_id,
+         CASE WHEN table_name <> 'sample_file' THEN tag_id END AS tag_id
+  FROM manual_edit
+  WHERE (table_name = 'sample_file' AND action IN ('insert', 'delete') AND sample_id IS NOT NULL AND file_id IS NOT NULL)
+     OR (table_name IN ('file_tag', 'sample_tag') AND action IN ('insert', 'update', 'delete') AND tag_id IS NOT NULL
+         AND CASE WHEN table_name = 'file_tag' THEN file_id ELSE sample_id END IS NOT NULL
+         AND (action = 'insert' OR old_value IS NOT NULL) AND (action = 'delete' OR new_value IS NOT NULL))),
+ ok AS (
+  SELECT * FROM e WHERE action = 'delete'
+     OR ((file_id IS NULL OR file_id IN (SELECT id FROM catalog_file)) AND (sample_id IS NULL OR sample_id IN (SELECT id FROM catalog_sample))
+         AND (tag_id IS NULL OR tag_id IN (SELECT id FROM tag_dict)))),
+ steps AS (
+  SELECT *, 0 AS step, {sql_norm('old_value')} AS value, FALSE AS present FROM ok WHERE action <> 'insert'
+  UNION ALL SELECT *, 1, {sql_norm('new_value')}, TRUE FROM ok WHERE action <> 'delete')
+SELECT table_name, sample_id, file_id, tag_id, value, present, edit_id FROM steps
+QUALIFY row_number() OVER (PARTITION BY table_name, sample_id, file_id, tag_id, value ORDER BY edited_at DESC, edit_id DESC, step DESC) = 1
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagcatalog.functions.naming import is_bam_or_cram, path_has_any
-from tagcatalog.functions.values import as_int, nonempty, strict_json, time_text
+from tagcatalog.functions.values import as_int, nonempty, norm, strict_json, time_text
 from tagcatalog.model import (
     ARCHIVED_NAME, ARCHIVED_SIZE, EXPERIMENT_ACCESSION, EXTERNAL_STUDY_ID, INSTRUMENT_MODEL, INSTRUMENT_NAME,
     LANE, LIMS_SAMPLE_ID, LIMS_STUDY_ID, QC_COMPLETE, RAW_JSON, RUN, RUN_ACCESSION, RUN_COMPLETE,
@@ -264,6 +264,34 @@ def refetch_missing_json(cat: Catalog) -> DataFrame:
     return per_sample.join(lims_id, "sample_id", "left").select("sample_id", "id_sample_lims", "files_without_json")
 
 
+def missing_of_listing(cat: Catalog, listed: DataFrame, samples: DataFrame, storage: int = STORAGE_SEQ) -> DataFrame:
+    """What the catalog lacks of the listed files of some samples, one row per sample and path.
+
+    ``listed`` holds the files of each sample's latest fetch, ``samples`` catalog samples (sample_id, id_sample_lims).
+    Rejected files count only where the catalog has them, and can lack nothing but the stored document. ``new_tags``
+    is the number of distinct tags and values (compared in their normal form) that the listing states and the file lacks.
+    """
+    spark = listed.sparkSession
+    paths = cat.file.where(F.col("storage") == storage).groupBy("full_path").agg(F.min("id").alias("file_id"))
+    files = (listed.where(F.col("full_path").isNotNull()).join(paths, "full_path", "left")
+             .where(F.col("admitted") | F.col("file_id").isNotNull()))
+    # Several samples can list one path: the tags are those of each sample's own fetch.
+    own = F.concat_ws(":", "fetch_id", "full_path")
+    stated = (listing_to_tags(files.where("admitted").withColumn("full_path", own), mapping_frame(spark, AVU_TO_FILE_TAG))
+              .select(F.col("entity_key").alias("_own"), "tag_id", norm("value").alias("_n")).distinct()
+              .join(files.select(own.alias("_own"), "file_id"), "_own"))
+    held = (cat.file_tag.where(F.col("tag_id").isin(*AVU_TO_FILE_TAG.values(), STORAGE_SEQ, SIZE))
+            .select("file_id", "tag_id", norm("value").alias("_n")))
+    lacking = stated.join(held, ["file_id", "tag_id", "_n"], "left_anti").groupBy("_own").agg(F.count(F.lit(1)).alias("new_tags"))
+    links = cat.sample_file.select("sample_id", "file_id").distinct().withColumn("_linked", F.lit(True))
+    stored = cat.file_tag.where(F.col("tag_id") == RAW_JSON).select("file_id").distinct().withColumn("_stored", F.lit(True))
+    rows = (files.join(samples.select("sample_id", "id_sample_lims"), "id_sample_lims").withColumn("_own", own)
+            .join(lacking, "_own", "left").join(links, ["sample_id", "file_id"], "left").join(stored, "file_id", "left"))
+    return rows.select("sample_id", "full_path", "admitted", F.col("file_id").isNull().alias("new_file"),
+                       (F.col("admitted") & F.col("_linked").isNull()).alias("new_link"),
+                       F.coalesce("new_tags", F.lit(0)).alias("new_tags"), F.col("_stored").isNull().alias("new_json"))
+
+
 def file_run_lane(cat: Catalog, with_index: bool = False) -> DataFrame:
     """Per file, the smallest integer run, lane (and tag index) tag values; non-integer text is ignored."""
     tags = [RUN, LANE] + ([TAG_INDEX] if with_index else [])
@@ -408,10 +436,3 @@ def advance_mark(flowcells: DataFrame, old_mark: Column) -> DataFrame:
     """
     return flowcells.agg(F.max("last_updated").alias("_latest"), F.count(F.lit(1)).alias("rows")).select(
         F.greatest(old_mark, F.col("_latest")).alias("new_mark"), F.col("rows").cast("bigint").alias("rows"))
-
-
-def file_tags_for(cat: Catalog, entity_tags: DataFrame, key: str, paths: DataFrame) -> DataFrame:
-    """Map tag rows keyed by path to file ids: ``paths`` holds full_path and file_id."""
-    return entity_tags.join(paths.select(F.col("full_path").alias(key), "file_id"), key, "inner")
-
-

@@ -198,30 +198,71 @@ def _after_edit(entity: str, id_col: str):
     return step
 
 
-def apply_corrections(cat: Catalog, entity: str, edits: DataFrame) -> DataFrame:
-    """The tag table after annotated manual edits, as a new snapshot (the input is not changed).
+def _edit_order(edits: DataFrame) -> list[str]:
+    return ["edited_at"] + (["edit_id"] if "edit_id" in edits.columns else [])
+
+
+def tag_edits(cat: Catalog, entity: str, edits: DataFrame) -> DataFrame:
+    """What annotated manual edits change in a tag table, as a layer over it: only rows of the edited tags are read.
+
+    The layer has the table's columns and ``shown``: rows that are false there disappear from the table, the others are
+    new in it. An updated row gives both, under one id.
 
     ``edits`` rows: ``<entity>_id``, tag_id, value (the value edited), new_value (for updates), action ('insert',
-    'update' or 'delete'), edited_at and note_id (the edit's provenance). The edits of one tag of an entity apply one
-    after the other in the order of their times, so an edit can change or undo what an earlier one wrote. Deletes remove
-    the row. An updated row keeps its id and takes the new value and the edit's note, unless another row already holds
-    that value; then it goes. Inserts, and updates of a value that is not there, add their value if absent. A row whose
-    value ends as it began is unchanged. Re-apply after every sync, because a sync may add a deleted value back.
+    'update' or 'delete'), edited_at, note_id (the edit's provenance) and, for equal times, edit_id if there is one. The
+    edits of one tag of an entity apply one after the other, so an edit can change or undo what an earlier one wrote.
+    Deletes remove the row. An updated row keeps its id and takes the new value and the edit's note, unless another row
+    already holds that value; then it goes. Inserts, and updates of a value that is not there, add their value if absent.
+    A row whose value ends as it began is unchanged.
     """
     id_col = f"{entity}_id"
     key, row = [id_col, "tag_id"], "array<struct<id:bigint,value:string,note_id:bigint>>"
     known = edits.where(F.col("action").isin("insert", "update", "delete") & F.col(id_col).isNotNull() & F.col("tag_id").isNotNull())
     edited = known.groupBy(key).agg(F.sort_array(F.collect_list(
-        F.struct("edited_at", "action", "new_value", "value", "note_id", id_col, "tag_id"))).alias("_edits"))
+        F.struct(*_edit_order(edits), "action", "new_value", "value", "note_id", id_col, "tag_id"))).alias("_edits"))
     table = cat.tag_table(entity).withColumnRenamed("entity_id", id_col)
     stored = (table.join(edited.select(key), key, "left_semi").groupBy(key)
               .agg(F.sort_array(F.collect_list(F.struct("id", "value", "note_id"))).alias("_stored")))
     before = F.coalesce("_stored", F.array().cast(row))
     after = F.aggregate("_edits", F.struct(before.alias("rows"), F.array().cast(row).alias("gone")), _after_edit(entity, id_col))
-    changed = (edited.join(stored, key, "left").select(*key, before.alias("_stored"), F.explode(after["rows"]).alias("_row"))
-               .withColumn("_same", F.get(F.filter("_stored", lambda r: (r["id"] == F.col("_row.id")) & r["value"].eqNullSafe(F.col("_row.value"))), F.lit(0)))
-               .select(*key, F.explode(F.array(F.coalesce("_same", "_row"))).alias("_row")).select(*key, "_row.*"))
-    return table.join(edited.select(key), key, "left_anti").select(table.columns).unionByName(changed.select(table.columns))
+    both = edited.join(stored, key, "left").select(*key, before.alias("_before"), after["rows"].alias("_after"))
+
+    def only_in(one: str, other: str) -> Column:
+        same = lambda r: lambda x: (x["id"] == r["id"]) & x["value"].eqNullSafe(r["value"])
+        return F.filter(one, lambda r: ~F.exists(other, same(r)))
+
+    mark = lambda rows, shown: F.transform(rows, lambda r: F.struct(r["id"].alias("id"), r["value"].alias("value"), r["note_id"].alias("note_id"), F.lit(shown).alias("shown")))
+    changes = F.concat(mark(only_in("_before", "_after"), False), mark(only_in("_after", "_before"), True))
+    return both.select(*key, F.inline(changes)).select(*table.columns, "shown")
+
+
+def link_edits(cat: Catalog, edits: DataFrame) -> DataFrame:
+    """What annotated manual edits change in the sample-file links, as a layer over them (see ``tag_edits``).
+
+    ``edits`` rows: sample_id, file_id, action ('insert' or 'delete'), edited_at, note_id and perhaps edit_id. Per
+    pair the latest edit wins; a delete removes the link, an insert adds it if absent.
+    """
+    pair = ["sample_id", "file_id"]
+    last = (edits.groupBy(pair).agg(F.max(F.struct(*_edit_order(edits), "action", "note_id")).alias("e"))
+            .select(*pair, "e.action", "e.note_id"))
+    gone = cat.sample_file.join(last.where(F.col("action") == "delete").select(pair), pair, "left_semi")
+    linked = restrict_to(cat.sample_file.select(pair), last, ["file_id"])
+    added = last.where(F.col("action") == "insert").join(linked, pair, "left_anti")
+    columns = cat.sample_file.columns
+    return (gone.select(*columns, F.lit(False).alias("shown"))
+            .unionByName(link_rows(added, F.col("note_id")).select(*columns, F.lit(True).alias("shown"))))
+
+
+def with_edits(table: DataFrame, layer: DataFrame) -> DataFrame:
+    """A table as a layer of edits leaves it. The table itself is scanned, not shuffled, while the layer is small."""
+    hidden = layer.where(~F.col("shown")).select("id").distinct()
+    return (table.join(hidden, "id", "left_anti").select(table.columns)
+            .unionByName(layer.where("shown").select(table.columns)))
+
+
+def apply_corrections(cat: Catalog, entity: str, edits: DataFrame) -> DataFrame:
+    """The tag table after annotated manual edits, as a new snapshot (see ``tag_edits``; the input is not changed)."""
+    return with_edits(getattr(cat, f"{entity}_tag"), tag_edits(cat, entity, edits))
 
 
 # What the audit trail records of each table's rows: (table_subject, table_subject2, table_tag, value).
@@ -273,20 +314,14 @@ def change_log(before: DataFrame, after: DataFrame, table: str, user: str, now:
                     now.alias("edit_date"), F.lit(user).alias("edit_user")))
 
 
-def apply_link_corrections(cat: Catalog, edits: DataFrame) -> DataFrame:
-    """The sample-file links after annotated manual edits, as a new snapshot.
+def change_log_of_edits(layer: DataFrame, table: str, user: str, now: Column) -> DataFrame:
+    """The audit rows of a layer of edits (see ``change_log``), from its own rows alone."""
+    return change_log(layer.where(~F.col("shown")), layer.where("shown"), table, user, now)
 
-    ``edits`` rows: sample_id, file_id, action ('insert' or 'delete'), edited_at and note_id. Per
-    pair the latest edit wins; a delete removes the link, an insert adds it if absent.
-    """
-    last = (edits.groupBy("sample_id", "file_id")
-            .agg(F.max(F.struct("edited_at", "action", "note_id")).alias("e"))
-            .select("sample_id", "file_id", "e.action", "e.note_id"))
-    kept = cat.sample_file.join(last.where(F.col("action") == "delete").select("sample_id", "file_id"),
-                                ["sample_id", "file_id"], "left_anti")
-    wanted = last.where(F.col("action") == "insert")
-    added = wanted.join(kept.select("sample_id", "file_id"), ["sample_id", "file_id"], "left_anti")
-    return kept.unionByName(link_rows(added, F.col("note_id")))
+
+def apply_link_corrections(cat: Catalog, edits: DataFrame) -> DataFrame:
+    """The sample-file links after annotated manual edits, as a new snapshot (see ``link_edits``)."""
+    return with_edits(cat.sample_file, link_edits(cat, edits))
 
 
 def resolve_by_precedence(cat: Catalog, entity: str, ranks: Mapping[int, int]) -> DataFrame:

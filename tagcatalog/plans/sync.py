@@ -24,7 +24,7 @@ from tagcatalog.model import (
 )
 from tagcatalog.operators import enrich, writes
 from tagcatalog.operators.views import is_small, restrict_to
-from tagcatalog.plans.store import CatalogStore
+from tagcatalog.plans.store import STORE_TABLES, CatalogStore
 from tagcatalog.sources import listing as lst
 
 MARK_KEY = "mark"
@@ -43,14 +43,16 @@ class SyncParams:
     day: Optional[str] = None
     now: Optional[str] = None
     storage: int = STORAGE_SEQ
+    merge_after: int = 30  # finished runs whose additions are put together before the next one
 
 
 @dataclass
 class SyncResult:
-    """What one run registered, and the number of rows each stage added."""
+    """What one run registered, and the number of rows each stage added: by label, and by stage and table."""
 
     registered: DataFrame
     added: dict = field(default_factory=dict)
+    counts: Optional[DataFrame] = None
     mark: Optional[str] = None
 
 
@@ -74,15 +76,16 @@ def work_flowcells(cat: Catalog, src: Sources, params: SyncParams, mark: Optiona
 
 
 def work_samples(cat: Catalog, flowcells: DataFrame) -> DataFrame:
-    """LIMS sample ids to fetch: those of changed or pending flowcell rows, plus catalog samples without files."""
-    from_rows = flowcells.where(F.col("reason").isin("changed", "pending")).select("id_sample_lims")
-    return from_rows.unionByName(enrich.unfiled_samples(cat)).where(F.col("id_sample_lims").isNotNull()).distinct()
+    """LIMS sample ids whose listing a run reads, and whether it follows them.
 
-
-def listed_work_files(listing: DataFrame, samples: DataFrame) -> DataFrame:
-    """Admitted files of each work sample's latest valid fetch, with their lanelet keys."""
-    files = lst.latest_listed_files(listing).join(samples, "id_sample_lims", "left_semi")
-    return enrich.lanelet_keys(files)
+    Followed are the samples of changed or pending flowcell rows and catalog samples without files. The others have
+    files that lack the stored listing document: their listing is ingested again to repair them.
+    """
+    followed = (flowcells.where(F.col("reason").isin("changed", "pending")).select("id_sample_lims")
+                .unionByName(enrich.unfiled_samples(cat)).withColumn("followed", F.lit(True)))
+    lacking = enrich.refetch_missing_json(cat).select("id_sample_lims", F.lit(False).alias("followed"))
+    return (followed.unionByName(lacking).where(F.col("id_sample_lims").isNotNull())
+            .groupBy("id_sample_lims").agg(F.bool_or("followed").alias("followed")))
 
 
 def registered_files(cat: Catalog, files: DataFrame, flowcells_with_run: DataFrame, storage: int = STORAGE_SEQ,
@@ -129,20 +132,32 @@ def listing_tag_rows(cat: Catalog, files: DataFrame, storage: int) -> tuple[Data
     return file_rows, sample_rows
 
 
+# What each stage does; stages without additions of their own are left out.
+STEPS = {
+    1: "provenance note", 2: "new samples", 3: "listed files", 4: "links of samples and files", 5: "listing attributes",
+    6: "flowcell fields", 7: "stored listing documents", 10: "lane metrics", 11: "samples and studies of the LIMS",
+    12: "study codes", 13: "archive submissions", 14: "archive accessions", 15: "archived names and sizes",
+    16: "files with the same data",
+}
+
+
 class SyncRun:
     """One run of the sync against a store; stages are numbered so that replays are exact."""
 
-    def __init__(self, spark: SparkSession, store: CatalogStore, src: Sources, params: SyncParams, run_id: str,
-                 count: bool = True):
+    def __init__(self, spark: SparkSession, store: CatalogStore, src: Sources, params: SyncParams, run_id: str):
         self.spark, self.store, self.src, self.params, self.run = spark, store, src, params, run_id
-        self.count = count  # whether to report the rows each stage added
         self.added: dict = {}
+        self.counts: list = []
         self.now = ts_literal(_now_text(params))
         self.note_id: Optional[int] = None
 
     def cat(self, stage: int) -> Catalog:
         return self.store.catalog(before=(self.run, stage))
 
+    def all_rows(self, stage: int) -> Catalog:
+        """The catalog with the rows that manual edits removed: nothing in it is new."""
+        return self.store.catalog(before=(self.run, stage), edits="beside")
+
     def add(self, stage: int, table: str, rows: DataFrame, entity: Optional[str] = None, label: str = "",
             tags: Optional[Sequence[int]] = None, small: bool = False) -> None:
         """Append rows to a catalog table; tag rows (entity given) are first made insert-if-absent.
@@ -151,27 +166,30 @@ class SyncRun:
         read for those tags only. ``small`` says the rows' entities are known to pass the size check
         (they come from a checked delta), so the tag table is narrowed to them without a shuffle.
         """
-        cat = self.cat(stage)
         note = F.lit(self.note_id).cast("bigint")
         if entity is not None:
-            rows = writes.tag_table_rows(writes.add_tags(cat, entity, rows, tags, small_batch=small), entity, note)
-        n = self.store.append(table, rows, self.run, stage, self.count)
-        if n is not None:
-            key = label or table
-            self.added[key] = self.added.get(key, 0) + n
+            rows = writes.tag_table_rows(writes.add_tags(self.all_rows(stage), entity, rows, tags, small_batch=small), entity, note)
+        n = self.store.append(table, rows, self.run, stage)
+        key = label or table
+        self.added[key] = self.added.get(key, 0) + n
+        self.counts.append((stage, STEPS[stage], STORE_TABLES[table][0], n))
+
+    def stage_counts(self) -> DataFrame:
+        """The rows that every stage added so far to each table, as they were counted while they were written."""
+        return self.spark.createDataFrame(self.counts, "stage int, step string, table_name string, rows bigint")
 
     def register_note(self, stage: int) -> None:
         cat = self.cat(stage)
         req = self.spark.createDataFrame([(self.params.note_source, self.params.note_rationale, self.params.day)],
                                          "source string, rationale string, day string")
         notes = writes.register_notes(cat.note, req, self.params.day)
-        self.store.append("note", notes.where(~F.col("existing")).drop("existing"), self.run, stage)
+        self.add(stage, "note", notes.where(~F.col("existing")).drop("existing"))
         self.note_id = int(notes.select("id").first()["id"])
 
 
 @dataclass
 class WorkSet:
-    """What a run looks at, fixed when the run starts: flowcell rows (with ``reason``) and LIMS sample ids."""
+    """What a run looks at, fixed when the run starts: flowcell rows (with ``reason``) and samples (see ``work_samples``)."""
 
     flowcells: DataFrame
     samples: DataFrame
@@ -187,7 +205,7 @@ def start_stages(run: SyncRun) -> WorkSet:
     old_mark = ts_literal(old_mark_text) if old_mark_text else None
     flowcells = work_flowcells(cat, src, p, old_mark).join(
         src.lims_sample.select("id_sample_tmp"), "id_sample_tmp", "left_semi").cache()
-    samples = work_samples(cat, flowcells)
+    samples = run.spark.read.parquet(run.store.put("samples", work_samples(cat, flowcells), run.run))
     new_samples = writes.register_samples(cat, flowcells.drop("id_sample_lims"), src.lims_sample, src.lims_study)
     sample_rows, sample_tags = writes.new_sample_rows(new_samples, F.lit(run.note_id))
     run.add(2, "sample", sample_rows)
@@ -196,81 +214,61 @@ def start_stages(run: SyncRun) -> WorkSet:
     return WorkSet(flowcells, samples, old_mark_text)
 
 
-def listing_stages(run: SyncRun, work: WorkSet, files: DataFrame, registered: DataFrame, fc_run: DataFrame,
-                   small: Optional[bool] = None) -> str:
-    """Stages 3-8 for the listed files of work samples: register files, link, tag, store JSON, update pending.
+def listing_stages(run: SyncRun, listed: DataFrame, fc_run: DataFrame, small: Optional[bool] = None) -> None:
+    """Stages 3-7 for the listed files of a run's samples: register files, link, tag, store their documents.
 
-    ``registered`` is the run's output rows (see ``registered_files``); it is written first and its
-    path returned. ``files`` are admitted files of each work sample's latest fetch, with lanelet keys.
-    Every row these stages add belongs to a file or sample of ``files``, so one size check of ``files``
-    (``small``, checked here when not given) bounds all of them.
+    ``listed`` holds the files of each sample's latest fetch, with lanelet keys. Rejected files take no part, but for
+    those that the catalog holds already: they get their document. Every row these stages add belongs to a file or
+    sample of ``listed``, so one size check of it (``small``, checked here when not given) bounds all of them.
     """
-    src, p, store = run.src, run.params, run.store
-    reg_path = store.put("registered", registered, run.run)
-    if small is None:
-        small = is_small(files)
-    cat = run.cat(3)
-    reg = writes.register_files(cat, files.select("full_path", F.col("data_object").alias("filename")), p.storage,
+    src, p = run.src, run.params
+    small = is_small(listed) if small is None else small
+    files = listed.where("admitted")
+    reg = writes.register_files(run.cat(3), files.select("full_path", F.col("data_object").alias("filename")), p.storage,
                                 small_batch=small)
     run.add(3, "file", writes.new_file_rows(reg, F.lit(run.note_id), run.now, p.storage))
 
-    cat = run.cat(4)
+    cat = run.all_rows(4)
     pairs = (files.select("full_path", "id_sample_lims").join(_paths(cat, p.storage), "full_path", "inner")
              .join(_lims_ids(cat), "id_sample_lims", "inner"))
     run.add(4, "sample_file", writes.link_rows(writes.link_samples_files(cat, pairs, small_batch=small),
                                                F.lit(run.note_id)))
 
-    cat = run.cat(5)
-    f_rows, s_rows = listing_tag_rows(cat, files, p.storage)
+    f_rows, s_rows = listing_tag_rows(run.cat(5), files, p.storage)
     run.add(5, "file_tag", f_rows, entity="file", label="file_tag:listing",
             tags=list(enrich.AVU_TO_FILE_TAG.values()) + [STORAGE_SEQ, SIZE], small=small)
     run.add(5, "sample_tag", s_rows, entity="sample", label="sample_tag:listing",
             tags=list(enrich.AVU_TO_SAMPLE_TAG.values()), small=small)
 
     cat = run.cat(6)
-    keyed = files.where(F.col("id_run").isNotNull() & F.col("lane").isNotNull()).select(
+    keyed = listed.where(F.col("id_run").isNotNull() & F.col("lane").isNotNull()).select(
         "full_path", "id_run", "lane", "tag_index").distinct()
     matched = enrich.match_flowcells(keyed, fc_run)
-    ftags = (enrich.flowcell_tags(matched, src.lims_flowcell).join(_paths(cat, p.storage), "full_path", "inner")
+    admitted = matched.join(files.select("full_path").distinct(), "full_path", "left_semi")
+    ftags = (enrich.flowcell_tags(admitted, src.lims_flowcell).join(_paths(cat, p.storage), "full_path", "inner")
              .select("file_id", "tag_id", "value"))
     run.add(6, "file_tag", ftags, entity="file", label="file_tag:flowcell", tags=list(enrich.FLOWCELL_TO_TAG.values()),
             small=small)
 
     cat = run.cat(7)
-    with_ids = (files.join(_paths(cat, p.storage), "full_path", "inner")
+    with_ids = (listed.join(_paths(cat, p.storage), "full_path", "inner")
                 .join(matched.select("full_path", "id_iseq_flowcell_tmp").distinct(), "full_path", "left"))
-    run.add(7, "file_tag", enrich.archive_raw_json(cat, with_ids, src.lims_flowcell).drop("tag_id").withColumn(
-        "tag_id", F.lit(RAW_JSON).cast("bigint")), entity="file", label="file_tag:json", tags=[RAW_JSON],
-        small=small)
+    run.add(7, "file_tag", enrich.archive_raw_json(cat, with_ids, src.lims_flowcell), entity="file", label="file_tag:json",
+            tags=[RAW_JSON], small=small)
 
-    # Pending flowcell rows: seen this run, resolved by any listed lanelet; never returns once resolved.
+
+def pending_stage(run: SyncRun, work: WorkSet, listed: DataFrame, fc_run: DataFrame) -> None:
+    """Stage 8: pending flowcell rows seen this run, resolved by any listed lanelet; a resolved row never returns."""
     cat = run.cat(8)
     seen = (work.flowcells.where(F.col("id_lims") == SEQUENCING_LIMS).select("id_iseq_flowcell_tmp")
             .join(fc_run, "id_iseq_flowcell_tmp", "inner"))
-    pending = enrich.update_pending(cat.pending, seen, enrich.listed_lanelets(files))
-    store.put_state("pending", pending, run.run, 8)
-    return reg_path
-
+    run.store.put_state("pending", enrich.update_pending(cat.pending, seen, enrich.listed_lanelets(listed)), run.run, 8)
 
-def catalog_stages(run: SyncRun, work: WorkSet, listed: DataFrame, fc_run: DataFrame) -> None:
-    """Stages 9-17 over the whole catalog: JSON re-fetch, lane metrics, LIMS back-fills, study codes,
-    accessions, same-data relations, and last the mark (which never moves back).
 
-    ``listed`` holds the admitted files of each sample's latest fetch with their lanelet keys, for at
-    least every sample whose catalog files lack the stored listing document (see ``listed_needed``).
-    """
+def catalog_stages(run: SyncRun, work: WorkSet) -> None:
+    """Stages 10-17 over the whole catalog: lane metrics, LIMS back-fills, study codes, accessions, same-data
+    relations, and last the mark (which never moves back)."""
     src, p, store = run.src, run.params, run.store
-    # Files whose stored JSON is missing: their samples' listing is read again (before lane metrics).
-    cat = run.cat(9)
-    missing = enrich.refetch_missing_json(cat).where(F.col("id_sample_lims").isNotNull()).select("id_sample_lims")
-    small = is_small(listed)
-    refetched = listed.join(missing, "id_sample_lims", "left_semi").join(_paths(cat, p.storage), "full_path", "inner")
-    rkeys = refetched.where(F.col("id_run").isNotNull() & F.col("lane").isNotNull()).select(
-        "full_path", "id_run", "lane", "tag_index").distinct()
-    rmatched = enrich.match_flowcells(rkeys, fc_run).select("full_path", "id_iseq_flowcell_tmp").distinct()
-    run.add(9, "file_tag", enrich.archive_raw_json(cat, refetched.join(rmatched, "full_path", "left"), src.lims_flowcell),
-            entity="file", label="file_tag:refetched_json", tags=[RAW_JSON], small=small)
-
     run.add(10, "file_tag", enrich.enrich_lane_metrics(run.cat(10), src.lane_metrics), entity="file",
             label="file_tag:lane_metrics", tags=list(enrich.LANE_METRICS_TO_TAG.values()))
 
@@ -310,19 +308,10 @@ def catalog_stages(run: SyncRun, work: WorkSet, listed: DataFrame, fc_run: DataF
     store.put_state("kv", new_mark, run.run, 17)
 
 
-def listed_needed(run: SyncRun, listing: DataFrame, samples: DataFrame) -> DataFrame:
-    """Admitted files of the latest fetch of the samples a run needs, parsed once and stored.
-
-    The samples are the run's work samples plus those whose catalog files lack the stored listing
-    document. Fetches are narrowed to those samples before their JSON is parsed, so a run parses
-    its own delta, not the whole listing; the result is written to the store and read back, which
-    also cuts the plan here.
-    """
-    cat = run.cat(3)
-    missing = enrich.refetch_missing_json(cat).where(F.col("id_sample_lims").isNotNull()).select("id_sample_lims")
-    needed = samples.select("id_sample_lims").unionByName(missing).distinct()
-    files = enrich.lanelet_keys(lst.latest_listed_files(listing.join(needed, "id_sample_lims", "left_semi")))
-    path = run.store.put("listed", files, run.run)
+def stored_listing(run: SyncRun, latest: DataFrame, samples: DataFrame) -> DataFrame:
+    """The files of the latest fetches of a run's samples, with lanelet keys and ``followed``, written to the store and
+    read back: bodies are parsed once, and the plan is cut here."""
+    path = run.store.put("listed", enrich.lanelet_keys(latest).join(samples, "id_sample_lims"), run.run)
     return run.spark.read.parquet(path)
 
 
@@ -335,16 +324,42 @@ def sync_catalog(spark: SparkSession, store: CatalogStore, src: Sources, params:
                  run_id: Optional[str] = None) -> SyncResult:
     """Run the whole sync once, as a new run unless ``run_id`` names one to replay. Returns the files it registered and per-stage counts."""
     run_id = run_id or new_run_id()
+    done = store.runs_since_merge()
+    if len(done) >= params.merge_after and run_id not in done:
+        store.merge_batches()
     run = SyncRun(spark, store, src, params, run_id)
     store.put("quarantine", lst.rejected_fetches(src.listing), run_id)
     work = start_stages(run)
     fc_run = enrich.attach_run(src.lims_flowcell, src.lane_metrics)
-    listed = listed_needed(run, src.listing, work.samples)
-    files = listed.join(work.samples, "id_sample_lims", "left_semi")
-    small = is_small(files)
-    registered = registered_files(run.cat(3), files, fc_run, params.storage, small)
-    reg_path = listing_stages(run, work, files, registered, fc_run, small)
-    catalog_stages(run, work, listed, fc_run)
+    # Fetches are narrowed to the run's samples before their JSON is parsed.
+    latest = lst.latest_listed_files(src.listing.join(work.samples, "id_sample_lims", "left_semi"), admitted_only=False)
+    listed = stored_listing(run, latest, work.samples)
+    small = is_small(listed)
+    followed = listed.where("admitted and followed")
+    reg_path = store.put("registered", registered_files(run.cat(3), followed, fc_run, params.storage, small), run_id)
+    listing_stages(run, listed, fc_run, small)
+    pending_stage(run, work, listed, fc_run)
+    catalog_stages(run, work)
     work.flowcells.unpersist()
+    counts = spark.read.parquet(store.put("stage_counts", run.stage_counts(), run_id))
     out = spark.read.parquet(reg_path).select(*REGISTERED_COLUMNS)
-    return SyncResult(registered=out, added=run.added, mark=saved_mark(store, None))
+    return SyncResult(registered=out, added=run.added, counts=counts, mark=saved_mark(store, None))
+
+
+def reingest_missing_json(spark: SparkSession, store: CatalogStore, src: Sources, params: SyncParams = SyncParams(),
+                          run_id: Optional[str] = None) -> DataFrame:
+    """Ingest the listing again for samples whose files lack the stored document, and nothing else.
+
+    Returns what was missing, file by file (see ``operators.enrich.missing_of_listing``). The daily sync does the same
+    for these samples in its own stages.
+    """
+    run = SyncRun(spark, store, src, params, run_id or new_run_id())
+    run.register_note(1)
+    cat = run.cat(3)
+    samples = enrich.refetch_missing_json(cat).where(F.col("id_sample_lims").isNotNull())
+    wanted = samples.select("id_sample_lims").distinct()
+    latest = lst.latest_listed_files(src.listing.join(wanted, "id_sample_lims", "left_semi"), admitted_only=False)
+    listed = stored_listing(run, latest, wanted)
+    report = store.put("reingested", enrich.missing_of_listing(cat, listed, samples, params.storage), run.run)
+    listing_stages(run, listed, enrich.attach_run(src.lims_flowcell, src.lane_metrics))
+    return spark.read.parquet(report)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagcatalog.functions.values import as_int, strict_json
+from tagcatalog.functions.values import as_int, json_record
 
 AVU = T.StructType([
     T.StructField("attribute", T.StringType()),
@@ -26,25 +26,28 @@ LISTED_OBJECT = T.StructType([
 BODY_SCHEMA = T.ArrayType(LISTED_OBJECT)
 
 
-def parsed_body(body="body") -> Column:
-    """The body as an array of listed objects, or NULL when it is not a JSON array of them, as a whole."""
-    objects = strict_json(F.col(body) if isinstance(body, str) else body, BODY_SCHEMA)
-    return F.when(~F.exists(objects, lambda o: o.isNull()), objects)
+def _parsed(listing: DataFrame, valid: bool) -> DataFrame:
+    """The fetches whose body is (or is not) a JSON array of listed objects as a whole, with these as ``objects``.
 
+    The test runs inside a generator, which Spark does not copy, so that every body is parsed once.
+    """
+
+    def sound(record: Column) -> Column:
+        whole = record["corrupt"].isNull() & record["value"].isNotNull() & ~F.exists(record["value"], lambda o: o.isNull())
+        return F.coalesce(whole, F.lit(False)) == F.lit(valid)
 
-def with_parsed(listing: DataFrame) -> DataFrame:
-    return listing.withColumn("objects", parsed_body("body"))
+    record = F.filter(F.array(json_record(F.col("body"), BODY_SCHEMA)), sound)
+    return listing.select("*", F.explode(record).alias("_record")).withColumn("objects", F.col("_record.value")).drop("_record")
 
 
 def rejected_fetches(listing: DataFrame) -> DataFrame:
     """Fetches whose body is not a valid listing document, with the raw body, for quarantine."""
-    return (with_parsed(listing).where(F.col("objects").isNull())
-            .select("fetch_id", "fetched_at", "id_sample_lims", "body"))
+    return _parsed(listing, valid=False).select("fetch_id", "fetched_at", "id_sample_lims", "body")
 
 
 def valid_fetches(listing: DataFrame) -> DataFrame:
     """Fetches with a parsed ``objects`` array (possibly empty)."""
-    return with_parsed(listing).where(F.col("objects").isNotNull()).drop("body")
+    return _parsed(listing, valid=True).drop("body")
 
 
 def admitted(collection, data_object) -> Column:
@@ -73,7 +76,7 @@ def _unique_paths(objects: Column) -> Column:
     return F.filter(ordered, lambda x, i: (i == 0) | ~F.get(ordered, i - 1)["full_path"].eqNullSafe(x["full_path"]))
 
 
-def _files_of(fetches: DataFrame) -> DataFrame:
+def files_of(fetches: DataFrame) -> DataFrame:
     """One row per object of each parsed fetch (columns fetch_id, fetched_at, id_sample_lims, objects)."""
     return (
         fetches
@@ -97,39 +100,31 @@ def listed_files(listing: DataFrame) -> DataFrame:
     Columns: fetch_id, fetched_at, id_sample_lims, collection, data_object, full_path, size (bigint),
     avus, avu_count and admitted.
     """
-    return _files_of(valid_fetches(listing))
+    return files_of(valid_fetches(listing))
 
 
 def latest_fetches(listing: DataFrame) -> DataFrame:
-    """Each sample's latest valid fetch (largest fetched_at, then fetch_id): columns fetch_id, id_sample_lims.
+    """Each sample's latest valid fetch (largest fetched_at, then fetch_id): id_sample_lims, fetch_id, fetched_at, objects.
 
-    A grouped ``max`` of a struct combines map-side, so a sample fetched many times costs one row per task.
+    Each body is parsed once. The grouped ``max_by`` combines map-side, so a sample fetched many times costs one parsed
+    fetch per task before the shuffle. On a stream the same aggregate keeps one fetch per sample as state.
     """
-    return (valid_fetches(listing)
-            .groupBy("id_sample_lims")
-            .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("m"))
-            .select(F.col("m.fetch_id").alias("fetch_id"), "id_sample_lims"))
+    order = F.struct("fetched_at", "fetch_id")
+    return (valid_fetches(listing).groupBy("id_sample_lims")
+            .agg(F.max_by(F.struct("fetch_id", "fetched_at", "objects"), order).alias("f"))
+            .select("id_sample_lims", "f.fetch_id", "f.fetched_at", "f.objects"))
 
 
 def latest_listed_files(listing: DataFrame, admitted_only: bool = True) -> DataFrame:
-    """The files of each sample's latest valid fetch; only admitted ones unless told otherwise.
-
-    Each body is parsed once: a grouped ``max_by`` keeps, per sample, the parsed objects of the
-    fetch with the largest (fetched_at, fetch_id). It combines map-side, so a sample fetched many
-    times costs one parsed fetch per task before the shuffle, and the winners are exploded after it.
-    """
-    order = F.struct("fetched_at", "fetch_id")
-    latest = (valid_fetches(listing)
-              .groupBy("id_sample_lims")
-              .agg(F.max_by(F.struct("fetch_id", "fetched_at", "objects"), order).alias("f"))
-              .select("f.fetch_id", "f.fetched_at", "id_sample_lims", "f.objects"))
-    files = _files_of(latest)
+    """The files of each sample's latest valid fetch; only admitted ones unless told otherwise."""
+    files = files_of(latest_fetches(listing))
     return files.where(F.col("admitted")) if admitted_only else files
 
 
 # A file's attributes as sorted distinct (attribute, value) pairs, and the differences between two such files.
 _PAIRS = "array_sort(array_distinct(filter(avus, a -> a.attribute is not null and a.value is not null)))"
-_JOINED = "nullif(array_join(transform(filter({side}.pairs, p -> p.attribute = name), p -> p.value), ','), '')"
+_JOINED = ("if(exists({side}.pairs, p -> p.attribute = name), "
+           "array_join(transform(filter({side}.pairs, p -> p.attribute = name), p -> p.value), ','), null)")
 _DIFFERENCES = f"""
 case when earlier is null then array(named_struct('change', 'appeared', 'attribute', string(null), 'old_value', string(null), 'new_value', string(null)))
      when later is null then array(named_struct('change', 'vanished', 'attribute', string(null), 'old_value', string(null), 'new_value', string(null)))
