@@ -122,10 +122,7 @@ SELECT row_number() OVER (ORDER BY part, a, b, line) AS line_no, line FROM l
 
 def release_to_release_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files entering ('added') and leaving ('removed') between releases 6.1 and 6.2."""
-    cat = load_catalog(spark, base_dir)
-    old = mf.release_manifest(cat, mf.ReleaseConfig(release="6.1"))
-    new = mf.release_manifest(cat, mf.ReleaseConfig(release="6.2"))
-    return mf.release_diff(old, new, ["stored_path", "sample"])
+    return mf.release_changes(load_catalog(spark, base_dir), "6.1", "6.2", RELEASE)
 
 
 RELEASE_TO_RELEASE_DIFF_SQL = f"""

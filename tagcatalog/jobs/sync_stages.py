@@ -193,7 +193,7 @@ SELECT DISTINCT * FROM (
 
 def _latest_keys(spark: SparkSession, base_dir: str):
     src = load_sources(spark, base_dir)
-    files = enrich.lanelet_keys(lst.latest_listed_files(src.listing))
+    files = enrich.lanelet_keys(lst.latest_listed_files(src.listing, admitted_only=False))
     fc = enrich.attach_run(src.lims_flowcell, src.lane_metrics)
     return src, files, fc
 
@@ -201,7 +201,7 @@ def _latest_keys(spark: SparkSession, base_dir: str):
 def match_flowcells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flowcell fields copied to file tags for listed files matched on run, lane and index."""
     src, files, fc = _latest_keys(spark, base_dir)
-    files = files.where(F.col("id_run").isNotNull() & F.col("lane").isNotNull())
+    files = files.where(F.col("admitted") & F.col("id_run").isNotNull() & F.col("lane").isNotNull())
     matched = enrich.match_flowcells(files.select("full_path", "id_run", "lane", "tag_index").distinct(), fc)
     return enrich.flowcell_tags(matched, src.lims_flowcell).select("full_path", "id_iseq_flowcell_tmp", "tag_id", "value")
 
@@ -229,7 +229,7 @@ WHERE value IS NOT NULL
 
 
 def archive_raw_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored listing JSON for catalog files lacking it, with the matched flowcell run when there is one."""
+    """The stored listing JSON for catalog files lacking it, rejected ones too, with the matched flowcell run when there is one."""
     cat = load_catalog(spark, base_dir)
     src, files, fc = _latest_keys(spark, base_dir)
     catalog_paths = cat.file.where(F.col("storage") == STORAGE_SEQ).groupBy("full_path").agg(F.min("id").alias("file_id"))
@@ -485,12 +485,9 @@ AGREEMENT_PAIRS = {"md5": MD5, "total_reads": TOTAL_READS, "manual_qc": MANUAL_Q
 def column_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """For paths in both catalog and listing, how many agree on md5, reads, QC and type."""
     cat = load_catalog(spark, base_dir)
-    files = lst.listed_files(load_sources(spark, base_dir).listing)
-    latest = (files.groupBy("full_path").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("m"))
-              .select("full_path", F.col("m.fetch_id").alias("fetch_id")))
-    listed = files.join(latest, ["full_path", "fetch_id"], "left_semi").select(
-        "full_path", *[lst.avu_value("avus", a).alias(f"l_{a}") for a in AGREEMENT_PAIRS])
-    listed = listed.groupBy("full_path").agg(*[F.min(f"l_{a}").alias(f"l_{a}") for a in AGREEMENT_PAIRS])
+    stated = F.struct(*(lst.avu_value("avus", a).alias(f"l_{a}") for a in AGREEMENT_PAIRS))
+    listed = (lst.listed_files(load_sources(spark, base_dir).listing)
+              .groupBy("full_path").agg(F.max_by(stated, F.struct("fetched_at", "fetch_id")).alias("l")).select("full_path", "l.*"))
     tags = (cat.file_tag.where(F.col("tag_id").isin(list(AGREEMENT_PAIRS.values())))
             .join(cat.file.select(F.col("id").alias("file_id"), "full_path"), "file_id", "inner")
             .groupBy("full_path").agg(*[F.min(F.when(F.col("tag_id") == t, F.col("value"))).alias(f"c_{a}")

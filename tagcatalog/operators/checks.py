@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tagcatalog.functions.values import norm
 from tagcatalog.model import LIMS_SAMPLE_ID, SAMPLE_CODE, TAXON, Catalog
 from tagcatalog.operators.views import dictionary, restrict_to
+from tagcatalog.session import shared_dir
 
 
 def orphan_files(cat: Catalog) -> DataFrame:
@@ -147,23 +148,6 @@ def column_agreement(left: DataFrame, right: DataFrame, key: str, pairs: Mapping
     return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.attribute", "r.shared", "r.agree")
 
 
-def trace_first_miss(base: DataFrame, stages: Sequence[tuple], key: Sequence[str]) -> DataFrame:
-    """The first pipeline stage whose output lacks each key of ``base`` (NULL if every stage keeps it).
-
-    ``stages`` is a list of (name, DataFrame holding the key columns of the rows that stage kept).
-    """
-    out = base.select(*key).distinct()
-    marks = []
-    for i, (name, kept) in enumerate(stages):
-        flag = f"_kept{i}"
-        out = out.join(kept.select(*key).distinct().withColumn(flag, F.lit(True)), list(key), "left")
-        marks.append((name, F.col(flag).isNull()))
-    first: Column = F.lit(None).cast("string")
-    for name, missing in reversed(marks):
-        first = F.when(missing, F.lit(name)).otherwise(first)
-    return out.select(*key, first.alias("dropped_at"))
-
-
 def constraint_violations(cat: Catalog) -> DataFrame:
     """Duplicate natural keys and dangling references, one row per (check, offending row id)."""
 
@@ -180,7 +164,9 @@ def constraint_violations(cat: Catalog) -> DataFrame:
         keyed = df.select(F.col("id").alias("row_id"), *[F.col(c).alias(f"_k{i}") for i, c in enumerate(ids)],
                           text.alias("_t")).withColumn("_h", F.xxhash64("_t"))
         ks = [f"_k{i}" for i in range(len(ids))]
-        suspects = keyed.groupBy(*ks, "_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
+        # They are few, and stored, because both the size check and the join read them.
+        shared_dir(df.sparkSession)
+        suspects = keyed.groupBy(*ks, "_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).checkpoint()
         narrowed = restrict_to(keyed, suspects, ks + ["_h"])
         return duplicate_rows(narrowed.drop("_h"), ks + ["_t"], "_n").select(F.lit(name).alias("check"), "row_id")
 

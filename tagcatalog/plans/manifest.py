@@ -197,13 +197,24 @@ def trace_exclusions(cat: Catalog, cfg: ReleaseConfig = ReleaseConfig()) -> Data
     return df.select("sample_id", "file_id", first.alias("dropped_at"))
 
 
-def release_diff(old: DataFrame, new: DataFrame, key: Sequence[str] = RELEASE_SORT) -> DataFrame:
-    """Rows (by key, repeats counted once) entering or leaving between two manifests."""
-    o = old.select(*key).distinct()
-    n = new.select(*key).distinct()
-    added = n.join(o, [n[k].eqNullSafe(o[k]) for k in key], "left_anti").select(F.lit("added").alias("change"), *key)
-    removed = o.join(n, [o[k].eqNullSafe(n[k]) for k in key], "left_anti").select(F.lit("removed").alias("change"), *key)
-    return added.unionByName(removed)
+def release_changes(cat: Catalog, old: str, new: str, cfg: ReleaseConfig = ReleaseConfig()) -> DataFrame:
+    """What enters ('added') and leaves ('removed') between two releases: change, stored_path, sample, each once.
+
+    Only the release gate depends on the release. One grouped pass over ``file_tag`` computes its flags for both, beside
+    those of all other filters.
+    """
+    gates = {f"{when}_{flag}": test for when, release in (("old", old), ("new", new)) for flag, test in release_tests(release).items()}
+    ff = tag_flags(cat, "file", {"size_zero": size_zero_test(), "type_ok": type_test(), **blocked_file_tests(), **gates})
+    columns = {n: smallest(RELEASE_SAMPLE_COLUMNS[n]) for n in ("study", "study_name", "_code", "_supplier")}
+    sf = tag_flags(cat, "sample", {"taxon_ok": equals_text(TAXON, cfg.taxa)}, columns, extra_tags=list(RELEASE_SAMPLE_COLUMNS.values()))
+    fail = _stage_failures(cfg)
+    df = catalog_links(cat).join(sf.where("taxon_ok"), "sample_id").join(ff, "file_id", "left")
+    df = df.where(~fail["phix_human"] & ~fail["size_zero"] & ~fail["type"] & ~fail["without_tag"])
+    df = exclude_studies(drop_superseded(df, cat), cfg.blocked_codes, cfg.blocked_names, "study", "study_name")
+    passes = lambda when: F.bool_or(release_gate_passes(*(F.col(f"{when}_{flag}") for flag in ("marked", "qc_failed", "skipped"))))
+    both = (df.groupBy(F.col("full_path").alias("stored_path"), F.coalesce("_code", "_supplier").alias("sample"))
+            .agg(passes("old").alias("before"), passes("new").alias("after")).where("before <> after"))
+    return both.select(F.when(F.col("after"), "added").otherwise("removed").alias("change"), "stored_path", "sample")
 
 
 def manifest_for_codes(cat: Catalog, codes: DataFrame, fragments: Sequence[str] = ("_phix", "_human", "#0.")) -> DataFrame:

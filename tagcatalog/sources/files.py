@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from typing import Mapping, Optional, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,34 +96,51 @@ def weekday_slot(day: dt.date) -> str:
     return WEEKDAYS[day.weekday()]
 
 
-def _fingerprint(df: DataFrame) -> DataFrame:
-    """Row count and an order-independent checksum (sum of 64-bit row hashes) of a table, in one pass."""
-    return df.agg(F.count(F.lit(1)).alias("rows"),
-                  F.coalesce(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")), F.lit(0)).alias("checksum"))
+# Row count and an order-independent checksum (sum of 64-bit row hashes) of a table, computed in one pass.
+def _fingerprint(columns: Sequence[str]) -> list[Column]:
+    return [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.xxhash64(*columns).cast("decimal(38,0)")), F.lit(0)).alias("checksum")]
+
+
+def _published(spark: SparkSession, folder: str) -> int:
+    """The number of the last complete copy in a slot's folder, 0 if there is none."""
+    try:
+        files = spark.read.parquet(f"{folder}/published").inputFiles()
+    except AnalysisException:
+        return 0
+    return max(int(re.search(r"/copy=([0-9]+)/", f)[1]) for f in files)
+
+
+def snapshot_dir(spark: SparkSession, root: str, slot: str) -> str:
+    """The folder that holds the last complete copy of a weekday slot, one ``<table>.parquet`` per table."""
+    folder = f"{root.rstrip('/')}/{slot}"
+    return f"{folder}/copy-{_published(spark, folder) % 2}"
 
 
 def export_snapshot(tables: Mapping[str, DataFrame], root: str, day: dt.date,
                     partition_by: Optional[Mapping[str, str]] = None) -> DataFrame:
     """Copy every table into the weekday slot of ``day`` under ``root``, replacing that slot.
 
-    Tables land as ``<root>/<slot>/<name>.parquet``, so a slot can be loaded back as a catalog.
-    ``partition_by`` names a column per table to lay its copy out by (tag tables by ``tag_id``:
-    a later filter on tag ids then skips whole directories, such as the large stored documents).
-    Each copy is read back and compared with its source by row count and row checksum; a copy
-    that differs raises an error. Returns one row per table: its name, the slot and the rows copied.
+    A slot has room for two copies. The new one is written beside the last complete one, which stays readable, and takes
+    its place in one step, once all tables are there (see ``snapshot_dir``, whose folder loads back as a catalog). So a
+    failed run changes nothing. ``partition_by`` names a column per table to lay its copy out by (tag tables by
+    ``tag_id``: a later filter on tag ids then skips whole directories, such as the large stored documents).
+    Each copy is read back and compared by row count and checksum with what was read from its source; a copy that
+    differs raises an error. Returns one row per table: its name, the slot and the rows copied.
     """
     slot = weekday_slot(day)
     spark = next(iter(tables.values())).sparkSession
+    folder = f"{root.rstrip('/')}/{slot}"
+    copy = _published(spark, folder) + 1
     rows = []
     for name, df in tables.items():
-        target = f"{root.rstrip('/')}/{slot}/{name}.parquet"
-        writer = df.write.mode("overwrite")
+        target, source = f"{folder}/copy-{copy % 2}/{name}.parquet", Observation()
+        writer = df.observe(source, *_fingerprint(df.columns)).write.mode("overwrite")
         if partition_by and name in partition_by:
             writer = writer.partitionBy(partition_by[name])
         writer.parquet(target)
-        source = _fingerprint(df).first()
-        copy = _fingerprint(spark.read.schema(df.schema).parquet(target).select(*df.columns)).first()
-        if (source["rows"], source["checksum"]) != (copy["rows"], copy["checksum"]):
+        written = spark.read.schema(df.schema).parquet(target).agg(*_fingerprint(df.columns)).first().asDict()
+        if source.get != written:
             raise RuntimeError(f"snapshot copy of {name} in {slot} differs from its source")
-        rows.append((name, slot, int(copy["rows"])))
+        rows.append((name, slot, int(written["rows"])))
+    spark.range(1).write.parquet(f"{folder}/published/copy={copy}")
     return spark.createDataFrame(rows, "table_name string, slot string, rows bigint")

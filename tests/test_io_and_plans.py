@@ -9,10 +9,13 @@ import datetime as dt
 import glob
 import gzip
 import os
+import re
 import tempfile
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tagcatalog.model import LISTING_SCHEMA, load_catalog
 from tagcatalog.operators import checks, filters, views
@@ -96,7 +99,8 @@ def test_filters_read_only_the_tags_they_need(spark, sf0001):
     cat = load_catalog(spark, sf0001)
     plan = _plan(mf.release_manifest(cat))
     assert "PushedFilters" in plan or "pushedFilters" in plan.lower()
-    assert "3575" not in plan.replace("3575,", "")  # the stored JSON tag is never selected
+    pushed = re.findall(r"In\(tag_id, \[([0-9,]*)", plan)
+    assert len(pushed) >= 2 and not any("3575" in ids for ids in pushed)  # the stored documents are never selected
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -143,13 +147,26 @@ def test_snapshot_round_trips_and_loads_back_as_a_catalog_with_tag_pruning(spark
     out = {r["table_name"]: (r["slot"], r["rows"]) for r in
            io.export_snapshot(tables, root, dt.date(2019, 1, 29), {"file_tag": "tag_id"}).collect()}
     assert out["file_tag"] == ("Tuesday", cat.file_tag.count())
-    again = load_catalog(spark, os.path.join(root, "Tuesday"))
+    again = load_catalog(spark, io.snapshot_dir(spark, root, "Tuesday"))
     assert sorted(tuple(r) for r in again.file_tag.select(*cat.file_tag.columns).collect()) == \
         sorted(tuple(r) for r in cat.file_tag.collect())
     assert "PartitionFilters: [isnotnull(tag_id" in again.file_tag.where("tag_id = 3576")._jdf.queryExecution() \
         .executedPlan().toString()
 
 
+def test_a_failed_snapshot_leaves_the_last_copy_readable(spark):
+    root, day = tempfile.mkdtemp(prefix="snap-"), dt.date(2019, 1, 29)
+    read = lambda name: sorted(r[0] for r in spark.read.parquet(f"{io.snapshot_dir(spark, root, 'Tuesday')}/{name}.parquet").collect())
+    io.export_snapshot({"a": spark.range(2), "b": spark.range(1)}, root, day)
+    broken = spark.range(1).select(F.expr("raise_error('lost')").cast("long").alias("id"))
+    with pytest.raises(Exception, match="lost"):
+        io.export_snapshot({"a": spark.range(5), "b": broken}, root, day)
+    assert (read("a"), read("b")) == ([0, 1], [0])
+    for n in (3, 4):
+        io.export_snapshot({"a": spark.range(n), "b": spark.range(0)}, root, day)
+        assert (read("a"), read("b")) == (list(range(n)), [])
+
+
 def test_a_small_batch_is_matched_without_shuffling_the_tag_table(spark, sf0001):
     from tagcatalog.operators import writes
     cat = load_catalog(spark, sf0001)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from helpers import assert_same, duck
 from tagcatalog.functions.values import norm
 from tagcatalog.jobs.sync import SYNC_CATALOG_SQL, SYNC_PARAMS
-from tagcatalog.model import load_catalog, load_sources
-from tagcatalog.plans.store import CatalogStore
+from tagcatalog.model import MANUAL_EDIT_SCHEMA, load_catalog, load_sources
+from tagcatalog.plans.edits import apply_edits
+from tagcatalog.plans.store import STORE_TABLES, CatalogStore
 from tagcatalog.plans.sync import saved_mark, sync_catalog
 
 
@@ -82,5 +84,63 @@ def test_replaying_a_finished_run_loses_nothing(synced, spark, sf001):
     store, first, _ = synced
     before = store.catalog().file.count()
     again = sync_catalog(spark, store, load_sources(spark, sf001), SYNC_PARAMS, "r0001")
-    assert again.registered.select("full_path").distinct().count() == first.added["file"]
+    assert_same(again.registered, duck(sf001), SYNC_CATALOG_SQL)
     assert store.catalog().file.count() == before and saved_mark(store, None) == first.mark
+
+
+def test_stage_counts_are_the_rows_written(synced):
+    store, _, _ = synced
+    counts = store.read("stage_counts").where("batch = 'r0001'")
+    counted = {r["table_name"]: r["n"] for r in counts.groupBy("table_name").agg(F.sum("rows").alias("n")).collect()}
+    assert counted == {STORE_TABLES[f][0]: store.added_by(f, "r0001").count() for f in STORE_TABLES}
+
+
+def _sizes(store):
+    cat = store.catalog()
+    return {f: getattr(cat, f).count() for f in STORE_TABLES}
+
+
+def test_repaired_samples_lack_nothing_that_their_listing_holds(synced, spark, sf001):
+    from tagcatalog.operators import enrich
+    from tagcatalog.sources import listing as lst
+    store, _, _ = synced
+    listed = lst.latest_listed_files(load_sources(spark, sf001).listing, admitted_only=False)
+    lacking = enrich.missing_of_listing(store.catalog(), listed, enrich.refetch_missing_json(load_catalog(spark, sf001)))
+    assert lacking.count() > 0
+    assert lacking.where("new_file or new_link or new_tags > 0 or new_json").count() == 0
+
+
+def test_corrected_values_stay_corrected_and_merged_batches_hold_the_same(synced, spark, sf001):
+    store, _, _ = synced
+    tags = store.added_by("file_tag", "r0001").where("tag_id = 3577").orderBy("file_id").limit(2).collect()
+    link = store.added_by("sample_file", "r0001").orderBy("id").first()
+    day = dt.datetime(2019, 1, 20)
+    # Edits made up here: a value that the sync adds is deleted, another one replaced, a link taken away; two are not valid.
+    edits = spark.createDataFrame(
+        [(1, day, "me", "file_tag", "delete", None, tags[0]["file_id"], 3577, tags[0]["value"] + " ", None, "wrong"),
+         (2, day, "me", "file_tag", "update", None, tags[1]["file_id"], 3577, tags[1]["value"], "99 Reads", "wrong"),
+         (3, day, "me", "sample_file", "delete", link["sample_id"], link["file_id"], None, None, None, None),
+         (4, day, "me", "file_tag", "insert", None, -5, 3577, None, "1", "no such file"),
+         (5, day, "me", "file_tag", "insert", None, tags[0]["file_id"], -7, None, "1", "no such tag")], MANUAL_EDIT_SCHEMA)
+    before = _sizes(store)
+    named = {(r["table_name"], r["file_id"], r["value"]): (r["present"], r["edit_id"])
+             for r in apply_edits(spark, store, edits, "r0002", "2019-01-21 00:00:00").collect()}
+    expected = {("file_tag", tags[0]["file_id"], tags[0]["value"]): (False, 1), ("file_tag", tags[1]["file_id"], tags[1]["value"]): (False, 2),
+                ("file_tag", tags[1]["file_id"], "99 reads"): (True, 2), ("sample_file", link["file_id"], None): (False, 3)}
+    assert named == expected
+    log = store.read("log").where("batch = 'r0002'").collect()
+    assert sorted((r["table_name"], r["action"], r["value"]) for r in log) == [
+        ("file_tag", "delete", tags[0]["value"]), ("file_tag", "update", "99 Reads"), ("sample_file", "delete", None)]
+    assert store.read("quarantined_edits").count() == 2
+    updated = store.catalog().file_tag.where(F.col("id") == tags[1]["id"]).collect()
+    assert [r["value"] for r in updated] == ["99 Reads"]
+    after = _sizes(store)
+    assert (before["file_tag"] - after["file_tag"], before["sample_file"] - after["sample_file"]) == (1, 1)
+
+    store.merge_batches()
+    again = CatalogStore(spark, load_catalog(spark, sf001), store.root)
+    assert again.generation == 1 and again.runs_since_merge() == set() and _sizes(again) == after
+    third = sync_catalog(spark, again, load_sources(spark, sf001), SYNC_PARAMS, "r0003")
+    assert {k: v for k, v in third.added.items() if v} == {} and _sizes(again) == after
+    assert apply_edits(spark, again, edits, "r0003", "2019-01-22 00:00:00").count() == len(expected)
+    assert store.read("log").where("batch = 'r0003'").count() == 0 and _sizes(again) == after
