@@ -358,8 +358,14 @@ def finalize_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The release manifest built straight from LIMS, listing and archive, without the catalog."""
-    return sm.source_manifest(load_sources(spark, base_dir), sm.SourceConfig())
+    """The release manifest built straight from LIMS, listing and archive, without the catalog.
+
+    The hand-kept exceptions and the files that the LIMS lacks are applied. Curated study codes are known to the catalog
+    alone: here a study's code is its LIMS name.
+    """
+    study, taxon, sample = sm.curated_exceptions(read_table(spark, base_dir, "file_exception", FILE_EXCEPTION_SCHEMA))
+    missing = sm.curated_missing_files(read_table(spark, base_dir, "missing_lanelet", MISSING_LANELET_SCHEMA))
+    return sm.source_manifest(load_sources(spark, base_dir), sm.SourceConfig(), sm.Exceptions(taxon, study, sample, missing))
 
 
 def catalog_vs_source_manifest(spark: SparkSession, base_dir: str) -> DataFrame:

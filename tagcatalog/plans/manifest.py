@@ -156,12 +156,7 @@ def _stage_failures(cfg: ReleaseConfig) -> dict:
 def _project_release(df: DataFrame, cfg: ReleaseConfig) -> DataFrame:
     return df.select(
         F.concat(F.lit(cfg.input_dir), F.col("filename")).alias("path"),
-        "study",
-        F.coalesce("_code", "_supplier").alias("sample"),
-        strip_bam_cram("filename").alias("lane"),
-        "reads", "paired",
-        F.col("full_path").alias("stored_path"),
-        "lab_sample_id", "taxon_id", "study_lims", "study_name", "id_run", "position", "tag_index",
+        "study", "sample", "lane", "reads", "paired", "stored_path", "lab_sample_id", "taxon_id", "study_lims", "study_name", "id_run", "position", "tag_index",
         "qc_complete", "manual_qc",
         F.col("qc_complete").alias("description"),
         "instrument_name", "instrument_model", "forward_read_length",
@@ -172,8 +167,8 @@ def _project_release(df: DataFrame, cfg: ReleaseConfig) -> DataFrame:
     )
 
 
-def release_manifest(cat: Catalog, cfg: ReleaseConfig = ReleaseConfig()) -> DataFrame:
-    """The release manifest: 27 columns, one row per kept link of a sample of the wanted taxa.
+def release_links(cat: Catalog, cfg: ReleaseConfig = ReleaseConfig()) -> DataFrame:
+    """The links that the release manifest holds, with their ids and every column that it projects.
 
     A file is kept when its path has no phiX/human fragment, no size is 0, a type is BAM or CRAM,
     it is not superseded by a CRAM twin, it is not GBS, R&D or zero-read, it passes the release
@@ -182,9 +177,14 @@ def release_manifest(cat: Catalog, cfg: ReleaseConfig = ReleaseConfig()) -> Data
     fail = _stage_failures(cfg)
     df = release_candidates(cat, cfg).where(~fail["phix_human"] & ~fail["size_zero"] & ~fail["type"]
                                             & ~fail["without_tag"] & ~fail["release_gate"])
-    df = drop_superseded(df, cat)
-    out = _project_release(df, cfg)
-    return exclude_studies(out, cfg.blocked_codes, cfg.blocked_names, "study", "study_name")
+    df = exclude_studies(drop_superseded(df, cat), cfg.blocked_codes, cfg.blocked_names, "study", "study_name")
+    return (df.withColumn("sample", F.coalesce("_code", "_supplier")).withColumn("lane", strip_bam_cram("filename"))
+            .withColumnRenamed("full_path", "stored_path"))
+
+
+def release_manifest(cat: Catalog, cfg: ReleaseConfig = ReleaseConfig()) -> DataFrame:
+    """The release manifest: 27 columns, one row per kept link of a sample of the wanted taxa (see ``release_links``)."""
+    return _project_release(release_links(cat, cfg), cfg)
 
 
 def trace_exclusions(cat: Catalog, cfg: ReleaseConfig = ReleaseConfig()) -> DataFrame:

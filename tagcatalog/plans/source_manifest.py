@@ -247,6 +247,8 @@ def source_manifest(src: Sources, cfg: SourceConfig = SourceConfig(), exc: Excep
     valid, _, _ = split_valid_studies(df)
     df = join_archive(valid, src.archive_submission, "name", cfg.rules)
     df = df.join(listed_reads(src.listing), "name", "left")
+    if exc.missing is not None:
+        df = df.withColumn("reads", F.coalesce("reads", "num_reads"))
     return finalize_manifest(df, cfg)
 
 

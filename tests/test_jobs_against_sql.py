@@ -14,7 +14,7 @@ import pytest
 
 from helpers import assert_same, duck
 
-MODULES = ["checks", "views", "manifests", "sync_stages", "sync", "corrections", "progress"]
+MODULES = ["checks", "views", "manifests", "sync_stages", "sync", "corrections", "progress", "truth", "review"]
 
 
 def _jobs_with_sql():
