@@ -12,27 +12,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcatalog.llm.shared import join_by_key, saved, table, texts_of, with_decisions
+from tagcatalog.llm.shared import SortedTable, join_by_key, saved, table, texts_of, with_decisions
+from tagcatalog.session import run_dir
 
 #: Buckets of the index; a power of two lets batches of any smaller parallelism join it without a shuffle.
 BUCKETS = 16
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
-class DigestIndex:
+class DigestIndex(SortedTable):
     """The digests of all texts seen so far, with the document that stays for each. A new index begins as an empty table."""
 
-    def __init__(self, spark: SparkSession, name: str, buckets: int = BUCKETS):
-        self.spark, self.name, self.buckets = spark, name, buckets
-        if not spark.catalog.tableExists(name):
-            self._write(spark.createDataFrame([], "text_sha256 string, keep_id long, group_size long"))
-
-    def _write(self, rows: DataFrame) -> None:
-        (rows.select("text_sha256", "keep_id", "group_size").write.format("parquet").mode("append")
-         .bucketBy(self.buckets, "text_sha256").sortBy("text_sha256").saveAsTable(self.name))
-
-    def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+    def __init__(self, spark: SparkSession, name: str, buckets: int = BUCKETS, folder: str | None = None):
+        super().__init__(spark, name, "text_sha256 string, keep_id bigint, group_size bigint", "text_sha256", buckets, folder)
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Decides on every row of ``docs`` and adds the texts that are new to the index.
@@ -51,21 +43,29 @@ class DigestIndex:
         fresh = saved(groups.join(known.hint("merge"), "text_sha256", "left_anti"), "fresh")
         old = saved(groups.drop("keep_id").join(known.select("text_sha256", "keep_id").hint("merge"), "text_sha256"), "known")
         decided = fresh.withColumn("fresh", F.lit(True)).unionByName(old.withColumn("fresh", F.lit(False)))
-        self._write(fresh)
+        self.append(fresh)
         rows = join_by_key(digests, decided, "text_sha256", F.col("group_size"), digests.count())
         return rows.select("doc_id", "keep_id", "group_size", (F.col("fresh") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256")
 
 
 def new_index(spark: SparkSession) -> DigestIndex:
-    """An empty index under a name of its own."""
-    return DigestIndex(spark, f"text_digests_{uuid.uuid4().hex[:12]}")
+    """An empty index of its own, for one use."""
+    return DigestIndex(spark, f"text_digests_{uuid.uuid4().hex[:12]}", folder=run_dir(spark, "text-digests"))
+
+
+def decided_alone(docs: DataFrame) -> DataFrame:
+    """Which row of ``docs`` stays for each text (see ``DigestIndex.add``), if no other documents count."""
+    index = new_index(docs.sparkSession)
+    decisions = index.add(docs)
+    index.forget()
+    return decisions
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document for each text."""
-    return with_decisions(docs, new_index(docs.sparkSession).add(docs))
+    return with_decisions(docs, decided_alone(docs))
 
 
 def documents_by_digest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which document stays for every document's text, over a fresh index."""
-    return new_index(spark).add(table(spark, sf_dir, "documents"))
+    """Which document stays for every document's text."""
+    return decided_alone(table(spark, sf_dir, "documents"))

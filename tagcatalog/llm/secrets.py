@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcatalog.llm.shared import join_by_key, saved, table, texts_of
+from tagcatalog.llm.shared import SortedTable, join_by_key, saved, table, texts_of
 from tagcatalog.llm.spans import all_of, labelled, listed, matches, number_of
+from tagcatalog.session import run_dir
 
 #: Changes whenever a rule does, so that all texts are scanned anew.
 RULES_VERSION = 2
@@ -39,19 +39,11 @@ def in_order(spans: Column) -> Column:
     return F.transform(F.array_sort(keyed), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind")))
 
 
-class SecretLedger:
+class SecretLedger(SortedTable):
     """Which texts were scanned under which rules, and what was found; a table bucketed by digest."""
 
-    def __init__(self, spark: SparkSession, name: str, buckets: int = 16):
-        self.spark, self.name, self.buckets = spark, name, buckets
-
-    def read(self) -> DataFrame | None:
-        try:
-            return self.spark.table(self.name)
-        except AnalysisException as error:
-            if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
-                raise
-            return None
+    def __init__(self, spark: SparkSession, name: str, buckets: int = 16, folder: str | None = None):
+        super().__init__(spark, name, "blob string, found array<struct<start: int, end: int, kind: string>>, version int", "blob", buckets, folder)
 
     def scan(self, docs: DataFrame, version: int = RULES_VERSION) -> DataFrame:
         """One row per row of ``docs``: ``doc_id`` and ``found``, its spans (``start``, ``end``, ``kind``) in order.
@@ -61,18 +53,15 @@ class SecretLedger:
         texts = texts_of(docs).withColumn("blob", F.sha2(F.col("text").cast("binary"), 256))
         paths = saved(texts.select("doc_id", "blob"), "paths")
         blobs = saved(paths.groupBy("blob").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("paths")), "blobs")
-        ledger, unseen = self.read(), blobs
-        if ledger is not None:
-            unseen = blobs.join(ledger.where(F.col("version") == version).select("blob").hint("merge"), "blob", "left_anti")
+        unseen = blobs.join(self.read().where(F.col("version") == version).select("blob").hint("merge"), "blob", "left_anti")
         chosen = unseen.select("blob", F.col("doc_id").alias("chosen"))
         once = texts.join(chosen.hint("shuffle_hash"), (texts["doc_id"].eqNullSafe(chosen["chosen"])) & (texts["blob"] == chosen["blob"]), "left_semi")
         found = once.select("blob", in_order(all_of(find_secrets(F.col("text")))).alias("found"), F.lit(version).alias("version"))
-        (found.dropDuplicates(["blob"]).write.format("parquet").mode("append").bucketBy(self.buckets, "blob").sortBy("blob").saveAsTable(self.name))
+        self.append(found.dropDuplicates(["blob"]))
         per_blob = saved(blobs.select("blob", "paths").join(self.findings(version), "blob"), "findings")
         nothing = F.array().cast(per_blob.schema["found"].dataType)
         return join_by_key(paths, per_blob, "blob", F.col("paths"), paths.count()).select("doc_id", "blob", F.coalesce("found", nothing).alias("found"))
 
-
     def findings(self, version: int = RULES_VERSION) -> DataFrame:
         """``blob`` and ``found`` of every scanned text that holds a secret."""
         return self.read().where((F.col("version") == version) & (F.size("found") > 0)).select("blob", "found")
@@ -94,7 +83,9 @@ def without_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in ``text`` masked, and ``n_chars``, if there, counted anew for those texts."""
     ledger = new_ledger(docs.sparkSession)
     ledger.scan(docs)
-    found = ledger.findings().select(F.col("blob").alias("__blob"), F.col("found").alias("__found")).hint("shuffle_hash")
+    findings = saved(ledger.findings(), "findings")
+    ledger.forget()
+    found = findings.select(F.col("blob").alias("__blob"), F.col("found").alias("__found")).hint("shuffle_hash")
     rows = docs.join(found, F.sha2(docs["text"].cast("binary"), 256) == F.col("__blob"), "left")
     text = F.when(F.col("__found").isNotNull(), masked(docs["text"], F.col("__found"))).otherwise(docs["text"])
     rows = rows.withColumn("text", text)
@@ -105,13 +96,15 @@ def without_secrets(docs: DataFrame) -> DataFrame:
 
 
 def new_ledger(spark: SparkSession) -> SecretLedger:
-    """An empty ledger under a name of its own."""
-    return SecretLedger(spark, f"secret_ledger_{uuid.uuid4().hex[:12]}")
+    """An empty ledger of its own, for one use."""
+    return SecretLedger(spark, f"secret_ledger_{uuid.uuid4().hex[:12]}", folder=run_dir(spark, "secret-ledger"))
 
 
 def documents_with_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Counts and places of secrets in every document, over a fresh ledger."""
-    found = new_ledger(spark).scan(table(spark, sf_dir, "documents"))
+    """Counts and places of secrets in every document."""
+    ledger = new_ledger(spark)
+    found = ledger.scan(table(spark, sf_dir, "documents"))
+    ledger.forget()
     base = F.filter("found", lambda x: x["kind"].isin(*KINDS[:BASE]))
     return found.select("doc_id", *(number_of("found", kind).alias(f"n_{kind}") for kind in KINDS[:BASE]),
                         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))

@@ -30,6 +30,31 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class SortedTable:
+    """A table bucketed and sorted by one column, which later sessions open again under the same name.
+
+    Its files lie in ``folder``, by default below the warehouse. Sessions without a lasting catalog forget the table, but
+    not its files: opening it declares it anew over what is there.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, columns: str, key: str, buckets: int, folder: str | None = None):
+        self.spark, self.name, self.key, self.buckets = spark, name, key, buckets
+        folder = (folder or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), name)).replace("'", "\\'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) "
+                  f"INTO {buckets} BUCKETS LOCATION '{folder}'")
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def append(self, rows: DataFrame) -> None:
+        (rows.select(self.read().columns).write.format("parquet").mode("append")
+         .bucketBy(self.buckets, self.key).sortBy(self.key).saveAsTable(self.name))
+
+    def forget(self) -> None:
+        """Takes the table out of the catalog. Its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
+
 def join_by_key(rows: DataFrame, per_key: DataFrame, key: str, rows_per_key: Column, total: int) -> DataFrame:
     """Left join of ``rows`` with a table of one row a key, when single keys may hold a large part of the rows.
 

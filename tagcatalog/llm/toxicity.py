@@ -27,11 +27,9 @@ SAMPLE, WINDOWS = 15_000, 6_000
 #: Bytes of a word's beginnings that can be evidence; 0 is the whole word.
 BEGINNINGS = (0, 4, 5, 6)
 #: Evidence is in so many toxic documents at least, and so many times as often there as in others.
-LEAST_DOCS, LIFT, MOST_EVIDENCE = 6, 10, 20_000
+LEAST_DOCS, LIFT = 6, 10
 #: Words to each side of a labelled token in training, and steps of training.
 REACH, STEPS = 8, 150
-#: After so many words without evidence, the chain has forgotten what came before.
-MEMORY = 64
 
 SCORED = "doc_id long, held_out boolean, score double, predicted int, spans string"
 
@@ -99,8 +97,7 @@ def _evidence(sample: DataFrame) -> np.ndarray:
     for r in sample.where("label = 0").mapInArrow(_in_others(hashes), "at long, other long").groupBy("at").agg(F.sum("other").alias("n")).collect():
         other[r["at"]] = r["n"]
     lift = toxic / max(size.get(1, 0), 1) / ((other + 0.5) / (size.get(0, 0) + 1))
-    best = np.flatnonzero(lift >= LIFT)
-    return np.sort(hashes[best[np.argsort(-toxic[best], kind="stable")][:MOST_EVIDENCE]])
+    return hashes[lift >= LIFT]
 
 
 def _windows(evidence: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -208,14 +205,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Fi
     return _fit(evidence, *_different_windows(sample.mapInArrow(_windows(evidence), "hit array<bigint>, label array<bigint>"), WINDOWS))
 
 
-def _runs_of_plain(field: Field) -> np.ndarray:
-    """Normalised products of ``g`` steps over words without evidence, for g from 0 to MEMORY."""
-    one = np.exp(field.step) * np.exp([0, field.plain])
-    out = [np.eye(2)]
-    for _ in range(MEMORY):
-        now = out[-1] @ one
-        out.append(now / now.max())
-    return np.array(out)
+def _runs_of_plain(field: Field, lengths: np.ndarray) -> np.ndarray:
+    """Normalised products of so many steps over words without evidence, by repeated squaring."""
+    square = np.exp(field.step) * np.exp([0, field.plain])
+    out = np.tile(np.eye(2), (len(lengths), 1, 1))
+    while lengths.any():
+        square = square / square.max()
+        odd = lengths % 2 == 1
+        now = out[odd] @ square
+        out[odd] = now / now.max((1, 2), keepdims=True)
+        square, lengths = square @ square, lengths // 2
+    return out
 
 
 def toxic_words(field: Field, w: W.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -226,20 +226,22 @@ def toxic_words(field: Field, w: W.Words) -> tuple[np.ndarray, np.ndarray]:
         return word, np.zeros(0)
     weight = np.append(field.weight, 0.0)
     local = np.exp(np.column_stack([np.zeros(len(word)), np.clip(field.plain + weight[hit[word]].sum(1), -30, 30)]))
-    plain, move, row = _runs_of_plain(field), np.exp(field.step), w.row[word]
+    move, row = np.exp(field.step), w.row[word]
     first = np.flatnonzero(np.diff(row, prepend=-1))
     nth = np.arange(len(word)) - np.repeat(first, np.diff(np.append(first, len(word))))
-    before = np.minimum(np.where(nth == 0, word - w.first[row], np.diff(word, prepend=0) - 1), MEMORY)
+    before = np.where(nth == 0, word - w.first[row], np.diff(word, prepend=0) - 1)
     last = np.append(nth[1:] == 0, True)
-    after = np.minimum(np.where(last, w.first[row + 1] - word, np.diff(word, append=0)) - 1, MEMORY)
+    after = np.where(last, w.first[row + 1] - word, np.diff(word, append=0)) - 1
+    # Before the first word there is no step.
+    plain_before, plain_after = _runs_of_plain(field, np.where(nth == 0, np.maximum(before - 1, 0), before)), _runs_of_plain(field, after)
     forward, backward = np.ones((2, len(word), 2))
     order = np.argsort(nth, kind="stable")
     levels = np.split(order, np.cumsum(np.bincount(nth))[:-1])
     for k, now in enumerate(levels):
         if k:
-            into = np.einsum("ni,nij->nj", forward[now - 1], plain[before[now]]) @ move
+            into = np.einsum("ni,nij->nj", forward[now - 1], plain_before[now]) @ move
         else:  # a first word has no step before it
-            start = np.einsum("i,nij->nj", np.array([1.0, np.exp(field.plain)]), plain[np.maximum(before[now] - 1, 0)]) @ move
+            start = np.einsum("i,nij->nj", np.array([1.0, np.exp(field.plain)]), plain_before[now]) @ move
             into = np.where(before[now][:, None] > 0, start, 1.0)
         forward[now] = into * local[now]
         forward[now] /= forward[now].sum(1, keepdims=True)
@@ -247,7 +249,7 @@ def toxic_words(field: Field, w: W.Words) -> tuple[np.ndarray, np.ndarray]:
         end = last[now]
         beyond = np.where(end, now, now + 1) % len(word)
         out = np.where(end[:, None], 1.0, (backward[beyond] * local[beyond]) @ move.T)
-        backward[now] = np.einsum("nij,nj->ni", plain[after[now]], out)
+        backward[now] = np.einsum("nij,nj->ni", plain_after[now], out)
         backward[now] /= backward[now].sum(1, keepdims=True)
     both = forward * backward
     return word, both[:, 1] / both.sum(1)
