@@ -12,7 +12,7 @@ from tagcatalog.model import FILE_EXCEPTION_SCHEMA, MISSING_LANELET_SCHEMA, load
 from tagcatalog.operators import checks
 from tagcatalog.plans import manifest as mf
 from tagcatalog.plans import source_manifest as sm
-from tagcatalog.session import run_dir
+from tagcatalog.session import run_dir, stored
 from tagcatalog.sources.files import manifest_lines, numbered_lines, read_key_list, write_lines, write_manifest
 
 RELEASE = mf.ReleaseConfig()
@@ -40,10 +40,10 @@ def release_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The flagship release manifest (release 6.2, taxa 5833 and 36329), 27 columns.
 
     The manifest is also written under the shared folder as gzip-compressed tab-separated text
-    with a header, sorted by stored path then sample. It is persisted first so that the write and
-    the caller's use of the returned frame compute it once.
+    with a header, sorted by stored path then sample. Its rows are stored first, so that the sort,
+    the text and the caller's use of the returned frame compute them once.
     """
-    df = mf.release_manifest(load_catalog(spark, base_dir), RELEASE).persist()
+    df = stored(mf.release_manifest(load_catalog(spark, base_dir), RELEASE), "release-rows")
     write_manifest(df, run_dir(spark, "release-manifest"), ["stored_path", "sample"], gzip=True)
     return df
 
@@ -100,7 +100,7 @@ RELEASE_COLUMNS = (
 def release_manifest_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The numbered lines of the release manifest's file, header first, to check the written file itself."""
     folder = run_dir(spark, "release-manifest-lines")
-    manifest = mf.release_manifest(load_catalog(spark, base_dir), RELEASE)
+    manifest = stored(mf.release_manifest(load_catalog(spark, base_dir), RELEASE), "release-rows")
     lines = numbered_lines(manifest_lines(manifest, ["stored_path", "sample"]), f"{folder}/numbered")
     write_lines(lines.orderBy("line_no").select("line"), f"{folder}/manifest", gzip=True)
     return lines

@@ -16,7 +16,7 @@ from tagcatalog.model import (
 from tagcatalog.operators import checks, enrich, writes
 from tagcatalog.plans.store import CatalogStore
 from tagcatalog.plans.sync import MARK_KEY
-from tagcatalog.session import run_dir
+from tagcatalog.session import run_dir, stored
 from tagcatalog.sources import listing as lst
 
 # Standard sync parameters: the high-water mark of the previous run and the followed sponsor.
@@ -149,7 +149,7 @@ def advance_mark(spark: SparkSession, base_dir: str) -> DataFrame:
     fc = load_sources(spark, base_dir).lims_flowcell
     mark = ts_literal(SYNC_MARK)
     processed = fc.where((F.col("id_lims") == SEQUENCING_LIMS) & (F.col("last_updated") >= mark))
-    result = enrich.advance_mark(processed, mark).persist()
+    result = stored(enrich.advance_mark(processed, mark), "new-mark")
     store = CatalogStore(spark, load_catalog(spark, base_dir), run_dir(spark, "mark"))
     store.put_state("kv", result.select(F.lit(MARK_KEY).alias("kv_key"),
                                         F.date_format("new_mark", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("kv_value")),
@@ -420,7 +420,7 @@ def register_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     cat = load_catalog(spark, base_dir)
     src = load_sources(spark, base_dir)
-    new = writes.register_samples(cat, src.lims_flowcell, src.lims_sample, src.lims_study).persist()
+    new = stored(writes.register_samples(cat, src.lims_flowcell, src.lims_sample, src.lims_study), "new-samples")
     store = CatalogStore(spark, cat, run_dir(spark, "register-samples"))
     req = spark.createDataFrame([("lims", "new samples from flowcell data", None)], "source string, rationale string, day string")
     notes = writes.register_notes(None, req)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -64,3 +64,10 @@ def run_dir(spark: SparkSession, label: str) -> str:
     root = shared_dir(spark)
     name = f"{label}-{uuid.uuid4().hex[:12]}"
     return os.path.join(root, name)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder of its own and read again, for results that are used more than once."""
+    path = os.path.join(run_dir(df.sparkSession, label), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
