@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from tagcatalog.llm.shared import saved, table, texts_of
 from tagcatalog.llm.spans import all_of, digits, labelled, listed, matches, number_of
 
+# Patterns begin with a look-ahead for what a match begins with: that rules out most places at little cost.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
+IP = r"(?=[0-9])(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9]){15,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 
 #: Numbers of 7 digits or more that stand alone. One ends where the next begins: after three, three and four digits, after
 #: groups joined by dots or hyphens, or after a long run of digits; otherwise groups with any gaps belong together.
-NUMBER = (r"(?<![0-9A-Za-z+.-])(?:\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}|(?:\(?[0-9]{1,5}\)?\x20)?[0-9]{1,9}(?:[.-][0-9]{1,9}){1,9}+"
+NUMBER = (r"(?=[0-9(])(?<![0-9A-Za-z+.-])(?:\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}|(?:\(?[0-9]{1,5}\)?\x20)?[0-9]{1,9}(?:[.-][0-9]{1,9}){1,9}+"
           r"|(?:\(?[0-9]{1,5}\)?[\x20.-]{1,2})?[0-9]{7,30}+|\(?[0-9]{1,6}(?:[\x20().-]{1,2}[0-9]{1,6}){1,9}+)(?![0-9A-Za-z])")
 #: Written like a phone or identity number: groups of two to five digits with the same kind of gaps.
 SHAPED = r"^(\(?[0-9]{2,4}\)?[\x20.-]{1,2}){1,4}[0-9]{2,5}$"
@@ -51,13 +52,13 @@ FOR_NAME = r"(?i:name|named|dear|contact|patient|signed|sincerely|regards|born|e
 _NAME_CUE = rf"(?:\b(?:{TITLES})\.?|\b{FOR_NAME}(?:\x20(?i:is|was|ist|es|est))?[:,]?)\s{{1,2}}"
 _NAME_WORD = r"\p{Lu}(?:'\p{Lu})?\p{Ll}++(?:\p{Lu}\p{Ll}++)?+"
 #: Two to four capitalised words of which a title or such a word announces the first, or a gazetteer knows it.
-NAME = (rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?!(?:{TITLES}|{FOR_NAME})(?!\p{{L}}))(?:(?:{FIRST_NAMES})(?!\p{{L}})|(?<={_NAME_CUE}){_NAME_WORD})"
+NAME = (rf"(?=\p{{Lu}}[\p{{L}}']*+(?:\x20\p{{Lu}}\.)?+[\x20-]\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?!(?:{TITLES}|{FOR_NAME})(?!\p{{L}}))(?:(?:{FIRST_NAMES})(?!\p{{L}})|(?<={_NAME_CUE}){_NAME_WORD})"
         rf"(?:\x20\p{{Lu}}\.)?+(?:[\x20-]{_NAME_WORD}){{1,3}}+(?!\p{{L}})")
 
 _STREET_WORD = r"\p{Lu}[\p{L}'-]{0,30}+"
 _POSTCODE = rf"(?:,?\s(?:{_STREET_WORD},?\s){{0,2}}(?:[A-Z]{{2}}\s)?[0-9]{{5}}(?![0-9])(?:\x20{_STREET_WORD})?)?"
 #: A house number beside the name of a street, as written in the four languages, with town and postcode if they follow.
-ADDRESS = (rf"(?<![\p{{L}}\p{{N}}.,-])(?:[0-9]{{1,5}}[A-Za-z]?,?\x20(?:(?:{_STREET_WORD}\x20){{1,3}}(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Blvd|Way|Court)(?!\p{{L}})\.?"
+ADDRESS = (rf"(?=[0-9\p{{Lu}}])(?<![\p{{L}}\p{{N}}.,-])(?:[0-9]{{1,5}}[A-Za-z]?,?\x20(?:(?:{_STREET_WORD}\x20){{1,3}}(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Blvd|Way|Court)(?!\p{{L}})\.?"
            rf"|(?:rue|avenue|boulevard|place|chemin|impasse|quai)\x20(?:(?:de|du|des|la|le)\x20){{0,2}}(?:l'|d')?{_STREET_WORD}(?:\x20{_STREET_WORD}){{0,2}})"
            rf"|(?:\p{{Lu}}[\p{{L}}-]{{1,30}}(?:straße|strasse|str\.|weg|allee|platz|gasse)|(?:Calle|Avenida|Plaza|Paseo|Camino)\x20(?:(?:de|del|la|las|los|el)\x20){{0,2}}"
            rf"{_STREET_WORD}(?:\x20{_STREET_WORD}){{0,2}}),?\x20[0-9]{{1,4}}[a-z]?(?![\p{{L}}\p{{N}}])){_POSTCODE}")
