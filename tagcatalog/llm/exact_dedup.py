@@ -62,7 +62,10 @@ def decided_alone(docs: DataFrame) -> DataFrame:
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document for each text."""
+    """``docs`` with one document for each text.
+
+    Missing texts equal empty ones. Rows that repeat both ``doc_id`` and text count once; rows without a ``doc_id`` stay.
+    """
     return with_decisions(docs, decided_alone(docs))
 
 

@@ -297,7 +297,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document, that of the smallest ``doc_id``, for each near-duplicate group."""
+    """``docs`` with one document, that of the smallest ``doc_id``, for each near-duplicate group.
+
+    Missing texts and texts without words are nobody's duplicate and stay. Rows that repeat both ``doc_id`` and text count
+    once; rows without a ``doc_id`` stay.
+    """
     groups = near_duplicate_groups(docs)
     return with_decisions(docs, groups.select("doc_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
 

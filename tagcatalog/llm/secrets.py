@@ -80,7 +80,10 @@ def masked(text: Column, found: Column, mark: str = "[secret]") -> Column:
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``text`` masked, and ``n_chars``, if there, counted anew for those texts."""
+    """``docs`` with every secret in ``text`` masked, and ``n_chars``, if there, counted anew for those texts.
+
+    All rows stay, repeated ones too. Missing texts stay missing.
+    """
     ledger = new_ledger(docs.sparkSession)
     ledger.scan(docs)
     findings = saved(ledger.findings(), "findings")

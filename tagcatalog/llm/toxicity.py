@@ -306,7 +306,10 @@ def _clean_only(field: Field) -> Callable[[Iterable[pa.RecordBatch]], Iterator[p
 
 
 def without_toxic(docs: DataFrame, field: Field) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text has no toxic word (those that score below 0.5)."""
+    """The rows of ``docs``, with all their columns, whose text has no toxic word (those that score below 0.5).
+
+    Missing and empty texts have none and stay. Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     return docs.mapInArrow(_clean_only(field), docs.schema)
 
 
