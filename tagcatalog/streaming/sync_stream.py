@@ -96,17 +96,18 @@ def process_latest(latest: DataFrame, batch_id: int, store: CatalogStore, src: S
 
 
 def start_sync_stream(spark: SparkSession, store: CatalogStore, src: Sources, landing: str, checkpoint: str,
-                      params: SyncParams = SyncParams(), stream_id: str = "stream", max_files_per_trigger: int = 1,
+                      params: SyncParams = SyncParams(), stream_id: str = "stream", max_bytes_per_trigger: int = 1 << 30,
                       available_now: bool = True, processing_time: Optional[str] = None) -> SyncStream:
     """Start the streaming sync over listing files landing in ``landing``; returns the running queries.
 
-    With ``available_now`` they process every file present, in micro-batches of at most
-    ``max_files_per_trigger`` files, and stop; otherwise they trigger every ``processing_time``.
+    With ``available_now`` they process every file present, in micro-batches of about ``max_bytes_per_trigger``, and
+    stop; otherwise they trigger every ``processing_time``. Each micro-batch compares its files with the whole catalog,
+    so their number follows the volume that landed, not the number of files that it is split into.
     """
     work, note_id = prepare_stream(spark, store, src, params, stream_id)
 
     def start(name: str, rows, mode: str, each_batch) -> StreamingQuery:
-        fetches = spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
+        fetches = spark.readStream.schema(LISTING_SCHEMA).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(landing)
         writer = (rows(fetches).writeStream.queryName(f"{name}_{stream_id}").outputMode(mode).foreachBatch(each_batch)
                   .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"))
         if available_now:
