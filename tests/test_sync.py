@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from helpers import assert_same, duck
 from tagcatalog.functions.values import norm
 from tagcatalog.jobs.sync import SYNC_CATALOG_SQL, SYNC_PARAMS
-from tagcatalog.model import MANUAL_EDIT_SCHEMA, load_catalog, load_sources
+from tagcatalog.model import MANUAL_EDIT_SCHEMA, RAW_JSON, load_catalog, load_sources
+from tagcatalog.plans import sync as plans_sync
 from tagcatalog.plans.edits import apply_edits
 from tagcatalog.plans.store import STORE_TABLES, CatalogStore
 from tagcatalog.plans.sync import saved_mark, sync_catalog
@@ -144,3 +145,24 @@ def test_corrected_values_stay_corrected_and_merged_batches_hold_the_same(synced
     assert {k: v for k, v in third.added.items() if v} == {} and _sizes(again) == after
     assert apply_edits(spark, again, edits, "r0003", "2019-01-22 00:00:00").count() == len(expected)
     assert store.read("log").where("batch = 'r0003'").count() == 0 and _sizes(again) == after
+
+
+def test_listed_files_get_their_ids_before_their_attributes_become_rows(spark, sf001):
+    files = spark.createDataFrame([], "full_path string, id_sample_lims string, size bigint, avus array<struct<attribute:string,value:string>>")
+    rows, _ = plans_sync.listing_tag_rows(load_catalog(spark, sf001), files.unionByName(files), 1)
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    analysed = rows._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" not in plan and analysed.index("Generate") < analysed.index("Join Inner, (full_path")
+
+
+def test_stored_documents_are_compared_only_with_those_that_edits_removed(spark, sf001):
+    store = CatalogStore(spark, load_catalog(spark, sf001), tempfile.mkdtemp(prefix="store-"))
+    layer = spark.createDataFrame([(1, -1, RAW_JSON, "Removed", 1, False), (2, -2, RAW_JSON, "shown", 1, True)],
+                                  "id bigint, file_id bigint, tag_id bigint, value string, note_id bigint, shown boolean")
+    store.put_state("file_tag_edits", layer, "earlier", 90)
+    assert [r["id"] for r in store.removed_rows("file_tag").collect()] == [1]
+    run = plans_sync.SyncRun(spark, store, None, SYNC_PARAMS, "r")
+    run.note_id = 1
+    rows = spark.createDataFrame([(-1, RAW_JSON, "removed "), (-3, RAW_JSON, "New"), (-3, RAW_JSON, "new")], "file_id bigint, tag_id bigint, value string")
+    run.add(7, "file_tag", rows, entity="file", tags=[RAW_JSON], lacking=True)
+    assert [(r["file_id"], r["value"]) for r in store.added_by("file_tag", "r").collect()] == [(-3, "New")]
