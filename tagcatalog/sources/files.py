@@ -96,9 +96,11 @@ def weekday_slot(day: dt.date) -> str:
     return WEEKDAYS[day.weekday()]
 
 
-# Row count and an order-independent checksum (sum of 64-bit row hashes) of a table, computed in one pass.
+# Row count and an order-independent checksum (sums of the three parts of 64-bit row hashes) of a table, computed in one pass.
+# Parts of 22 bits add up as plain longs, which is much faster than decimals and has room for 2^41 rows.
 def _fingerprint(columns: Sequence[str]) -> list[Column]:
-    return [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.xxhash64(*columns).cast("decimal(38,0)")), F.lit(0)).alias("checksum")]
+    part = lambda shift: F.shiftrightunsigned(F.xxhash64(*columns), shift).bitwiseAND(F.lit((1 << 22) - 1))
+    return [F.count(F.lit(1)).alias("rows"), *(F.coalesce(F.sum(part(s)), F.lit(0)).alias(f"checksum_{s}") for s in (0, 22, 44))]
 
 
 def _published(spark: SparkSession, folder: str) -> int:

@@ -176,3 +176,28 @@ def test_a_small_batch_is_matched_without_shuffling_the_tag_table(spark, sf0001)
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert "In(tag_id, [3576,3577])" in plan
     assert "3575" not in scan
+
+
+def test_a_large_batch_of_tags_is_sorted_for_its_join_only_and_reads_each_table_once(spark, sf0001):
+    from tagcatalog.operators import enrich, writes
+    cat = load_catalog(spark, sf0001)
+    files = spark.createDataFrame([(1, 5, [("type", "bam"), ("type", "BAM "), ("other", "x"), ("lane", "")]), (2, None, None)],
+                                  "file_id long, size long, avus array<struct<attribute:string,value:string>>")
+    rows = enrich.file_listing_tags(files, enrich.mapping_frame(spark, enrich.AVU_TO_FILE_TAG), "file_id")
+    assert sorted(tuple(r) for r in rows.collect()) == [(1, 1, ""), (1, 8, "5"), (1, 3576, "BAM "), (1, 3576, "bam"), (2, 1, "")]
+    new = writes.add_tags(cat.with_tables(file_tag=cat.file_tag.where("file_id > 2")), "file", rows)
+    plan = _plan(new)
+    assert plan.count("file_tag.parquet") == 1
+    assert plan.rindex("SortAggregate") < plan.index("LeftAnti")
+    assert sorted(tuple(r) for r in new.collect()) == [(1, 1, ""), (1, 8, "5"), (1, 3576, "BAM "), (2, 1, "")]
+
+
+def test_the_files_of_a_fetch_are_sorted_once_whatever_their_number(spark):
+    from tagcatalog.sources import listing
+    one = lambda name, size: f'{{"collection":"/seq/1","data_object":"{name}","size":"{size}","avus":[]}}'
+    fetches = spark.createDataFrame([(1, "100", f"[{one('b', 3)},{one('a', 2)},{one('b', 1)}]"), (2, "200", "[]")],
+                                    "fetch_id long, id_sample_lims string, body string").selectExpr("*", "timestamp'2018-01-01' AS fetched_at")
+    files = listing.listed_files(fetches)
+    assert [tuple(r) for r in files.select("full_path", "size").orderBy("full_path").collect()] == [("/seq/1/a", 2), ("/seq/1/b", 1)]
+    plan = files._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array(") + plan.count("array_sort(") == 1
