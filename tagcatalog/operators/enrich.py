sync_with_corrections: read the file tags once for the late stages

Symptom: sync_with_corrections read the table of file tags 18 times in one run, stored documents included.
Evidence: Over ten times the sf0.1 tables, 76 of the 97 million rows read came from that table; 12 of the scans belonged to the stages over the whole catalog, 2 to the manual edits.
Fix: The late stages read a copy with only the tags that they use; submission details and new samples are worked out once; the edits take the rows that they concern from each table once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1920 -> 1687 s, shuffle 6.62 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 3.66 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 887 -> 631 MB; at 6 GB of input CPU 7074 -> 5077 s, shuffle 42.88 -> 25.44 GB, spill 5.61 -> 0.40 GB, read 31.89 -> 21.56 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 1367 -> 1367 MB.

@@ -311,21 +311,26 @@ def missing_of_listing(cat: Catalog, listed: DataFrame, samples: DataFrame, stor
                        F.coalesce("new_tags", F.lit(0)).alias("new_tags"), F.col("_stored").isNull().alias("new_json"))
 
 
-def file_run_lane(cat: Catalog, with_index: bool = False) -> DataFrame:
-    """Per file, the smallest integer run, lane (and tag index) tag values; non-integer text is ignored."""
+def file_run_lane(cat: Catalog, with_index: bool = False, without: Optional[int] = None) -> DataFrame:
+    """Per file, the smallest integer run, lane (and tag index) tag values; non-integer text is ignored.
+
+    With ``without``, only files that lack that tag, found in the same pass.
+    """
     tags = [RUN, LANE] + ([TAG_INDEX] if with_index else [])
     aggs = [F.min(F.when(F.col("tag_id") == RUN, as_int("value"))).alias("id_run"),
             F.min(F.when(F.col("tag_id") == LANE, as_int("value"))).alias("lane")]
     if with_index:
         aggs.append(F.min(F.when(F.col("tag_id") == TAG_INDEX, as_int("value"))).alias("tag_index"))
-    return cat.file_tag.where(F.col("tag_id").isin(tags)).groupBy("file_id").agg(*aggs)
+    if without is None:
+        return cat.file_tag.where(F.col("tag_id").isin(tags)).groupBy("file_id").agg(*aggs)
+    return (cat.file_tag.where(F.col("tag_id").isin(tags + [without])).groupBy("file_id")
+            .agg(*aggs, F.bool_or(F.col("tag_id") == without).alias("_has")).where(~F.col("_has")).drop("_has"))
 
 
 def enrich_lane_metrics(cat: Catalog, lane_metrics: DataFrame) -> DataFrame:
     """Instrument and completion tags for files lacking them, from their (run, lane) metrics."""
-    have = cat.file_tag.where(F.col("tag_id") == INSTRUMENT_NAME).select("file_id")
-    files = cat.file.select(F.col("id").alias("file_id")).join(have, "file_id", "left_anti")
-    keys = (file_run_lane(cat).join(files, "file_id", "left_semi")
+    files = cat.file.select(F.col("id").alias("file_id"))
+    keys = (file_run_lane(cat, without=INSTRUMENT_NAME).join(files, "file_id", "left_semi")
             .where((F.col("id_run") > 0) & (F.col("lane") > 0)))
     lm = lane_metrics.select(F.col("id_run"), F.col("position").cast("bigint").alias("lane"), *LANE_METRICS_TO_TAG.keys())
     joined = keys.join(lm, ["id_run", "lane"], "inner")
@@ -401,11 +406,9 @@ def match_submissions(cat: Catalog, archive: DataFrame, fragments: Sequence[str]
     one. Two equi-joins (with and without the index) replace a per-file loop; the smallest
     matching submission id is taken.
     """
-    have = cat.file_tag.where(F.col("tag_id") == ARCHIVED_NAME).select("file_id")
     files = (cat.file.select(F.col("id").alias("file_id"), "full_path")
-             .where(is_bam_or_cram("full_path") & ~path_has_any("full_path", fragments))
-             .join(have, "file_id", "left_anti"))
-    keys = (file_run_lane(cat, with_index=True).join(files, "file_id", "left_semi")
+             .where(is_bam_or_cram("full_path") & ~path_has_any("full_path", fragments)))
+    keys = (file_run_lane(cat, with_index=True, without=ARCHIVED_NAME).join(files, "file_id", "left_semi")
             .where(F.col("id_run").isNotNull() & F.col("lane").isNotNull()))
     subs = archive.select(F.col("run").alias("id_run"), F.col("lane").cast("bigint").alias("lane"), "mux", "sub_id")
     with_idx = (keys.where(F.col("tag_index").isNotNull())

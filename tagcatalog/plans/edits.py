@@ -58,6 +58,13 @@ def accepted_edits(judged: DataFrame) -> DataFrame:
         F.to_date("edited_at").alias("day")).withColumn("note_id", writes.stable_id("source", "rationale", "day"))
 
 
+def touched_rows(cat: Catalog, accepted: DataFrame, table: str) -> DataFrame:
+    """The rows of a table whose ids an edit names: all that the edits can change or ask for."""
+    rows = getattr(cat, table)
+    mine = [c for c in KEYS if c in rows.columns]
+    return rows.join(accepted.where(F.col("table_name") == table).select(mine).distinct(), mine, "left_semi").select(rows.columns)
+
+
 def layers_of_edits(cat: Catalog, accepted: DataFrame) -> dict[str, DataFrame]:
     """What the edits change in each table that can be edited, as a layer over it."""
     of = lambda table: accepted.where(F.col("table_name") == table)
@@ -126,10 +133,13 @@ def apply_edits(spark: SparkSession, store: CatalogStore, edits: DataFrame, run_
     notes = writes.register_notes(synced.note, accepted)
     store.append("note", notes.where(~F.col("existing")), run_id, STAGE)
     log = log_of_run(store, run_id, user, ts_literal(now))
-    for table, layer in layers_of_edits(synced, accepted).items():
+    # Each table is read once, for the few rows that the edits concern.
+    touched = synced.with_tables(**{t: spark.read.parquet(store.put(f"touched_{t}", touched_rows(synced, accepted, t), run_id)) for t in EDITED_TABLES})
+    for table, layer in layers_of_edits(touched, accepted).items():
         old = store.state(edits_of(table), before=(run_id, STAGE))
         store.put_state(edits_of(table), layer, run_id, STAGE)
         changes = _log_of_edits(old, store.state(edits_of(table)), table, user, ts_literal(now))
         log = changes if log is None else log.unionByName(changes)
     store.put("log", log, run_id)
-    return spark.read.parquet(store.put("edited_rows", named_rows(store.catalog(), accepted), run_id))
+    edited = touched.with_tables(**{t: writes.with_edits(getattr(touched, t), store.state(edits_of(t))) for t in EDITED_TABLES})
+    return spark.read.parquet(store.put("edited_rows", named_rows(edited, accepted), run_id))

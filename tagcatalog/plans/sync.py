@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tagcatalog.functions.values import ts_literal
 from tagcatalog.model import (
-    ARCHIVED_NAME, ARCHIVED_SIZE, EXTERNAL_SAMPLE_ID, EXTERNAL_STUDY_ID, LAB_SAMPLE_NAME, LIMS_SAMPLE_ID, LIMS_STUDY_ID,
-    RAW_JSON, SAMPLE_ACCESSION, SEQUENCING_LIMS, SIZE, STORAGE_SEQ, STUDY_CODE, STUDY_NAME, TAXON, Catalog, Sources,
+    ARCHIVED_NAME, ARCHIVED_SIZE, EXTERNAL_SAMPLE_ID, EXTERNAL_STUDY_ID, LAB_SAMPLE_NAME, LANE, LIMS_SAMPLE_ID, LIMS_STUDY_ID,
+    RAW_JSON, RUN, SAMPLE_ACCESSION, SEQUENCING_LIMS, SIZE, STORAGE_SEQ, STUDY_CODE, STUDY_NAME, TAG_INDEX, TAXON, Catalog, Sources,
 )
 from tagcatalog.operators import enrich, writes
 from tagcatalog.operators.views import is_small, restrict_to
@@ -142,6 +142,10 @@ STEPS = {
 }
 
 
+# The file tags that the stages over the whole catalog read or write.
+CATALOG_STAGE_TAGS = (RUN, LANE, TAG_INDEX, *enrich.LANE_METRICS_TO_TAG.values(), *enrich.SUBMISSION_TO_TAG.values(), ARCHIVED_NAME, ARCHIVED_SIZE)
+
+
 class SyncRun:
     """One run of the sync against a store; stages are numbered so that replays are exact."""
 
@@ -151,13 +155,24 @@ class SyncRun:
         self.counts: list = []
         self.now = ts_literal(_now_text(params))
         self.note_id: Optional[int] = None
+        self.copies: dict = {}
 
     def cat(self, stage: int) -> Catalog:
-        return self.store.catalog(before=(self.run, stage))
+        return self.store.catalog(before=(self.run, stage), copies=self.copies)
 
     def all_rows(self, stage: int) -> Catalog:
         """The catalog with the rows that manual edits removed: nothing in it is new."""
-        return self.store.catalog(before=(self.run, stage), edits="beside")
+        return self.store.catalog(before=(self.run, stage), edits="beside", copies=self.copies)
+
+    def stored(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows that several steps of the run need, written to the store and read back."""
+        return self.spark.read.parquet(self.store.put(name, rows, self.run))
+
+    def narrow_file_tags(self, stage: int, tags: Sequence[int]) -> None:
+        """From this stage on, the run sees only these tags of files. The whole table, most of which is other tags and
+        stored documents, is read once for that, and not again by each stage."""
+        rows = self.store.catalog(before=(self.run, stage), edits="ignored").file_tag.where(F.col("tag_id").isin(*tags))
+        self.copies["file_tag"] = (self.stored("file_tags_of_run", rows), stage)
 
     def add(self, stage: int, table: str, rows: DataFrame, entity: Optional[str] = None, label: str = "",
             tags: Optional[Sequence[int]] = None, small: bool = False, lacking: bool = False) -> None:
@@ -212,7 +227,7 @@ def start_stages(run: SyncRun) -> WorkSet:
     flowcells = work_flowcells(cat, src, p, old_mark).join(
         src.lims_sample.select("id_sample_tmp"), "id_sample_tmp", "left_semi").cache()
     samples = run.spark.read.parquet(run.store.put("samples", work_samples(cat, flowcells), run.run))
-    new_samples = writes.register_samples(cat, flowcells.drop("id_sample_lims"), src.lims_sample, src.lims_study)
+    new_samples = run.stored("new_samples", writes.register_samples(cat, flowcells.drop("id_sample_lims"), src.lims_sample, src.lims_study))
     sample_rows, sample_tags = writes.new_sample_rows(new_samples, F.lit(run.note_id))
     run.add(2, "sample", sample_rows)
     run.add(2, "sample_tag", sample_tags, entity="sample", label="sample_tag:new_samples",
@@ -279,6 +294,7 @@ def catalog_stages(run: SyncRun, work: WorkSet) -> None:
     """Stages 10-17 over the whole catalog: lane metrics, LIMS back-fills, study codes, accessions, same-data
     relations, and last the mark (which never moves back)."""
     src, p, store = run.src, run.params, run.store
+    run.narrow_file_tags(10, CATALOG_STAGE_TAGS)
     run.add(10, "file_tag", enrich.enrich_lane_metrics(run.cat(10), src.lane_metrics), entity="file",
             label="file_tag:lane_metrics", tags=list(enrich.LANE_METRICS_TO_TAG.values()))
 
@@ -298,7 +314,7 @@ def catalog_stages(run: SyncRun, work: WorkSet) -> None:
             label="file_tag:submissions", tags=list(enrich.SUBMISSION_TO_TAG.values()))
     run.add(14, "file_tag", enrich.refresh_accessions(run.cat(14), src.archive_submission), entity="file",
             label="file_tag:accessions", tags=list(enrich.SUBMISSION_TO_TAG.values()))
-    details = enrich.submission_details(run.cat(15), src.archive_submission)
+    details = run.stored("submission_details", enrich.submission_details(run.cat(15), src.archive_submission))
     run.add(15, "file_tag", details.where(F.col("entity") == "file").select(F.col("id").alias("file_id"), "tag_id", "value"),
             entity="file", label="file_tag:archive", tags=[ARCHIVED_NAME, ARCHIVED_SIZE])
     run.add(15, "sample_tag", details.where(F.col("entity") == "sample").select(F.col("id").alias("sample_id"), "tag_id", "value"),

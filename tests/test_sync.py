@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from helpers import assert_same, duck
 from tagcatalog.functions.values import norm
 from tagcatalog.jobs.sync import SYNC_CATALOG_SQL, SYNC_PARAMS
-from tagcatalog.model import MANUAL_EDIT_SCHEMA, RAW_JSON, load_catalog, load_sources
+from tagcatalog.model import (
+    FILE_TAG_SCHEMA, INSTRUMENT_NAME, LANE, LANE_METRICS_SCHEMA, MANUAL_EDIT_SCHEMA, RAW_JSON, RUN, load_catalog, load_sources,
+)
+from tagcatalog.operators import enrich
 from tagcatalog.plans import sync as plans_sync
 from tagcatalog.plans.edits import apply_edits
 from tagcatalog.plans.store import STORE_TABLES, CatalogStore
 from tagcatalog.plans.sync import saved_mark, sync_catalog
+from tests_support import tiny_catalog
 
 
 @pytest.fixture(scope="module")
@@ -166,3 +170,49 @@ def test_stored_documents_are_compared_only_with_those_that_edits_removed(spark,
     rows = spark.createDataFrame([(-1, RAW_JSON, "removed "), (-3, RAW_JSON, "New"), (-3, RAW_JSON, "new")], "file_id bigint, tag_id bigint, value string")
     run.add(7, "file_tag", rows, entity="file", tags=[RAW_JSON], lacking=True)
     assert [(r["file_id"], r["value"]) for r in store.added_by("file_tag", "r").collect()] == [(-3, "New")]
+
+
+def _tag_run(spark, file_tags):
+    """A run over a store whose catalog has files 1 to 5 and these tags (file_id, tag_id, value)."""
+    store = CatalogStore(spark, tiny_catalog(spark, file_tags), tempfile.mkdtemp(prefix="store-"))
+    return plans_sync.SyncRun(spark, store, None, SYNC_PARAMS, "r")
+
+
+def test_late_stages_see_the_same_tags_without_reading_the_whole_table_again(spark):
+    run = _tag_run(spark, [(1, RUN, "7"), (1, RUN, "7"), (1, RAW_JSON, "{}"), (2, RUN, None), (2, LANE, "old"), (3, LANE, "")])
+    rows = lambda tags: spark.createDataFrame([(100 + i, *t, 1) for i, t in enumerate(tags)], FILE_TAG_SCHEMA)
+    run.store.append("file_tag", rows([(4, RUN, "8"), (4, 7, "other")]), "earlier", 5)
+    run.store.append("file_tag", rows([(4, LANE, "1")]), "r", 6)
+    layer = rows([(2, LANE, "old")]).withColumn("id", F.lit(4)).withColumn("shown", F.lit(False))
+    run.store.put_state("file_tag_edits", layer, "earlier", 90)
+    seen = lambda cat: sorted(map(str, cat.file_tag.where(F.col("tag_id").isin(RUN, LANE)).collect()))
+    plain = seen(run.cat(10)), seen(run.all_rows(10))
+    run.narrow_file_tags(10, [RUN, LANE])
+    assert (seen(run.cat(10)), seen(run.all_rows(10))) == plain and (len(plain[0]), len(plain[1])) == (6, 7)
+    assert run.cat(10).file_tag.where(~F.col("tag_id").isin(RUN, LANE)).count() == 0
+    run.store.append("file_tag", rows([(5, RUN, "9")]), "r", 10)
+    run.store.append("file_tag", rows([(5, LANE, "9")]), "r", 13)
+    assert len(seen(run.cat(10))) == 6 and len(seen(run.cat(13))) == 7 and len(seen(run.cat(14))) == 8
+    assert "ExistingRDD" not in run.cat(13).file_tag._jdf.queryExecution().executedPlan().toString()
+
+
+def test_files_that_lack_a_tag_are_found_in_the_pass_over_their_runs_and_lanes(spark):
+    tags = [(1, RUN, "7"), (1, LANE, "1"), (2, RUN, "7"), (2, LANE, "1"), (2, INSTRUMENT_NAME, None), (3, RUN, "7"), (3, RUN, "7"), (3, RUN, "x"),
+            (3, LANE, "1"), (4, RUN, None), (4, LANE, "1"), (9, RUN, "7"), (9, LANE, "1"), (None, RUN, "7"), (None, LANE, "1")]
+    cat = tiny_catalog(spark, tags)
+    metrics = spark.createDataFrame([(7, 1, "b", "HS1", None, 1, None, None)] * 2 + [(None, 1, "b", "HS2", None, 1, None, None)], LANE_METRICS_SCHEMA)
+    found = enrich.enrich_lane_metrics(cat, metrics)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, INSTRUMENT_NAME, "HS1"), (3, INSTRUMENT_NAME, "HS1")]
+    once = enrich.file_run_lane(cat, without=INSTRUMENT_NAME)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in once and once.count("LogicalRDD") == 1
+
+
+def test_edits_take_the_rows_that_they_concern_from_each_table_once(spark):
+    run = _tag_run(spark, [(1, 3576, "bam"), (1, 3576, "BAM "), (1, 3577, "5"), (2, 3576, None), (3, 3576, "bam")])
+    day = dt.datetime(2019, 1, 20)
+    # Edits made up here.
+    edits = spark.createDataFrame([(1, day, "me", "file_tag", "update", None, 1, 3576, "bam", "cram", None),
+                                   (2, day, "me", "file_tag", "insert", None, 2, 3576, None, "bam", None)], MANUAL_EDIT_SCHEMA)
+    found = apply_edits(spark, run.store, edits, "r", "2019-01-21 00:00:00").collect()
+    assert sorted((r["file_id"], r["value"], r["present"]) for r in found) == [(1, "bam", False), (1, "cram", True), (2, "bam", True)]
+    assert sorted((r["file_id"], r["value"] or "") for r in run.store.read("touched_file_tag").collect()) == [(1, "BAM "), (1, "bam"), (2, "")]
