@@ -201,3 +201,16 @@ def test_the_files_of_a_fetch_are_sorted_once_whatever_their_number(spark):
     assert [tuple(r) for r in files.select("full_path", "size").orderBy("full_path").collect()] == [("/seq/1/a", 2), ("/seq/1/b", 1)]
     plan = files._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("sort_array(") + plan.count("array_sort(") == 1
+
+
+def test_a_small_batch_is_computed_once_if_its_ids_are_known(spark, sf0001):
+    from tagcatalog.operators import writes
+    cat = load_catalog(spark, sf0001)
+    held = [r["file_id"] for r in cat.file_tag.where("tag_id = 3576 and value is not null").select("file_id").distinct().orderBy("file_id").limit(2).collect()]
+    ids = spark.createDataFrame([(i,) for i in [*held, -1, None]], "file_id long")
+    batch = spark.range(4).select(F.element_at(F.array(*map(F.lit, held), F.lit(-1), F.lit(None).cast("long")), F.col("id").cast("int") + 1).alias("file_id"),
+                                  F.lit(3576).alias("tag_id"), F.lit("bam").alias("value"), F.lit(1).alias("sample_id"))
+    for once, twice in ((writes.add_tags(cat, "file", batch, [3576], True, ids), writes.add_tags(cat, "file", batch, [3576], True)),
+                        (writes.link_samples_files(cat, batch, True, ids), writes.link_samples_files(cat, batch, True))):
+        assert (_plan(once).count("Range ("), _plan(twice).count("Range (")) == (1, 2)
+        assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
