reingest_missing_json: compare listed tags with the catalog once

Symptom: reingest_missing_json shuffled 499 MB over ten times the sf0.1 tables.
Evidence: 226 MB came from the report of what is missing, which shuffled every attribute three times together with its file's path; 108 MB came from the stage that then compared the same attributes with the catalog again.
Fix: Listed files get their catalog id before their attributes become rows. The tags that the catalog lacks are stored once; the report counts them and the stage adds them. The samples to repair are worked out once, too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1109 -> 924 s, shuffle 5.50 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.20 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 336 -> 377 MB; at 6 GB of input CPU 4172 -> 2836 s, shuffle 34.89 -> 20.06 GB, spill 2.31 -> 0.23 GB, read 9.09 -> 7.20 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 1326 -> 1326 MB; with hot keys, at 1 GB of input CPU 1026 -> 871 s, shuffle 4.26 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.32 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagcatalog.functions.naming import is_bam_or_cram, path_has_any
-from tagcatalog.functions.values import as_int, nonempty, norm, strict_json, time_text
+from tagcatalog.functions.values import as_int, nonempty, strict_json, time_text
 from tagcatalog.model import (
     ARCHIVED_NAME, ARCHIVED_SIZE, EXPERIMENT_ACCESSION, EXTERNAL_STUDY_ID, INSTRUMENT_MODEL, INSTRUMENT_NAME,
     LANE, LIMS_SAMPLE_ID, LIMS_STUDY_ID, QC_COMPLETE, RAW_JSON, RUN, RUN_ACCESSION, RUN_COMPLETE,
@@ -22,6 +22,7 @@ from tagcatalog.model import (
     SUBMISSION_ACCESSION, SUBMISSION_ID, TAG_INDEX, Catalog,
 )
 from tagcatalog.operators.views import dictionary
+from tagcatalog.operators.writes import add_tags, stable_id
 from tagcatalog.sources.listing import LISTED_OBJECT, file_avus
 
 # Listing attribute -> file tag id. Other attributes are ignored.
@@ -187,19 +188,20 @@ def sample_listing_tags(files: DataFrame, mapping: DataFrame) -> DataFrame:
     return avus.join(dictionary(mapping), "attribute", "inner").select("id_sample_lims", "tag_id", "value")
 
 
-def listing_to_tags(files: DataFrame, mapping: DataFrame, sample_mapping: Optional[DataFrame] = None) -> DataFrame:
+def listing_to_tags(files: DataFrame, mapping: DataFrame, sample_mapping: Optional[DataFrame] = None,
+                    repeats: bool = False) -> DataFrame:
     """Tag rows from listed files: (entity, entity_key, tag_id, value).
 
     File rows: the storage flag (tag 1, value ''), the size (tag 8) and every mapped AVU; sample
     rows (keyed by LIMS sample id) for the AVUs that also describe the sample. NULL or empty
-    values give no row; repeated AVUs give one row.
+    values give no row; repeated AVUs give one row, unless ``repeats`` leaves it to the caller to put them together.
     """
     out = file_listing_tags(files, mapping).select(
         F.lit("file").alias("entity"), F.col("full_path").alias("entity_key"), "tag_id", "value")
     if sample_mapping is not None:
         out = out.unionByName(sample_listing_tags(files, sample_mapping).select(
             F.lit("sample").alias("entity"), F.col("id_sample_lims").alias("entity_key"), "tag_id", "value"))
-    return out.distinct()
+    return out if repeats else out.distinct()
 
 
 def listed_lanelets(files: DataFrame) -> DataFrame:
@@ -283,29 +285,42 @@ def refetch_missing_json(cat: Catalog) -> DataFrame:
     return per_sample.join(lims_id, "sample_id", "left").select("sample_id", "id_sample_lims", "files_without_json")
 
 
-def missing_of_listing(cat: Catalog, listed: DataFrame, samples: DataFrame, storage: int = STORAGE_SEQ) -> DataFrame:
+def _id_of_path(file_id: Column, storage: int) -> Column:
+    """The id of a listed file: the catalog's, or for a new file the one under which it is registered."""
+    return F.coalesce(file_id, stable_id(F.lit(int(storage)), F.col("full_path")))
+
+
+def missing_file_tags(cat: Catalog, listed: DataFrame, storage: int = STORAGE_SEQ) -> DataFrame:
+    """The tags (fetch_id, file_id, tag_id, value) that admitted listed files have and the catalog lacks, once per fetch.
+
+    Files get their id before their attributes become rows, so that paths are not shuffled with each attribute.
+    """
+    paths = cat.file.where(F.col("storage") == storage).select("full_path", F.col("id").alias("file_id"))
+    files = (listed.where(F.col("admitted") & F.col("full_path").isNotNull()).select("fetch_id", "full_path", "size", "avus")
+             .join(paths, "full_path", "left").withColumn("full_path", F.struct("fetch_id", _id_of_path(F.col("file_id"), storage).alias("file_id"))))
+    stated = listing_to_tags(files, mapping_frame(listed.sparkSession, AVU_TO_FILE_TAG), repeats=True).select("entity_key.*", "tag_id", "value")
+    return add_tags(cat, "file", stated, [*AVU_TO_FILE_TAG.values(), STORAGE_SEQ, SIZE], per=["fetch_id"])
+
+
+def missing_of_listing(cat: Catalog, listed: DataFrame, samples: DataFrame, storage: int = STORAGE_SEQ,
+                       file_tags: Optional[DataFrame] = None) -> DataFrame:
     """What the catalog lacks of the listed files of some samples, one row per sample and path.
 
     ``listed`` holds the files of each sample's latest fetch, ``samples`` catalog samples (sample_id, id_sample_lims).
     Rejected files count only where the catalog has them, and can lack nothing but the stored document. ``new_tags``
-    is the number of distinct tags and values (compared in their normal form) that the listing states and the file lacks.
+    is the number of distinct tags and values (compared in their normal form) that the listing states and the file lacks
+    (``file_tags``: these tags, if ``missing_file_tags`` has found them already).
     """
-    spark = listed.sparkSession
     paths = cat.file.where(F.col("storage") == storage).groupBy("full_path").agg(F.min("id").alias("file_id"))
     files = (listed.where(F.col("full_path").isNotNull()).join(paths, "full_path", "left")
              .where(F.col("admitted") | F.col("file_id").isNotNull()))
     # Several samples can list one path: the tags are those of each sample's own fetch.
-    own = F.concat_ws(":", "fetch_id", "full_path")
-    stated = (listing_to_tags(files.where("admitted").withColumn("full_path", own), mapping_frame(spark, AVU_TO_FILE_TAG))
-              .select(F.col("entity_key").alias("_own"), "tag_id", norm("value").alias("_n")).distinct()
-              .join(files.select(own.alias("_own"), "file_id"), "_own"))
-    held = (cat.file_tag.where(F.col("tag_id").isin(*AVU_TO_FILE_TAG.values(), STORAGE_SEQ, SIZE))
-            .select("file_id", "tag_id", norm("value").alias("_n")))
-    lacking = stated.join(held, ["file_id", "tag_id", "_n"], "left_anti").groupBy("_own").agg(F.count(F.lit(1)).alias("new_tags"))
+    file_tags = missing_file_tags(cat, listed, storage) if file_tags is None else file_tags
+    lacking = file_tags.groupBy("fetch_id", F.col("file_id").alias("_id")).agg(F.count(F.lit(1)).alias("new_tags"))
     links = cat.sample_file.select("sample_id", "file_id").distinct().withColumn("_linked", F.lit(True))
     stored = cat.file_tag.where(F.col("tag_id") == RAW_JSON).select("file_id").distinct().withColumn("_stored", F.lit(True))
-    rows = (files.join(samples.select("sample_id", "id_sample_lims"), "id_sample_lims").withColumn("_own", own)
-            .join(lacking, "_own", "left").join(links, ["sample_id", "file_id"], "left").join(stored, "file_id", "left"))
+    rows = (files.join(samples.select("sample_id", "id_sample_lims"), "id_sample_lims").withColumn("_id", _id_of_path(F.col("file_id"), storage))
+            .join(lacking, ["fetch_id", "_id"], "left").join(links, ["sample_id", "file_id"], "left").join(stored, "file_id", "left"))
     return rows.select("sample_id", "full_path", "admitted", F.col("file_id").isNull().alias("new_file"),
                        (F.col("admitted") & F.col("_linked").isNull()).alias("new_link"),
                        F.coalesce("new_tags", F.lit(0)).alias("new_tags"), F.col("_stored").isNull().alias("new_json"))

@@ -112,7 +112,7 @@ def new_sample_rows(new_samples: DataFrame, note_id: Column) -> tuple[DataFrame,
 
 
 def add_tags(cat: Catalog, entity: str, rows: DataFrame, tag_ids: Optional[Sequence[int]] = None,
-             small_batch: bool = False, entities: Optional[DataFrame] = None) -> DataFrame:
+             small_batch: bool = False, entities: Optional[DataFrame] = None, per: Sequence[str] = ()) -> DataFrame:
     """Tag rows of the batch that the entity does not hold yet, compared on the normalised value.
 
     ``rows`` has ``<entity>_id``, tag_id and value. A differing value is added beside the old one;
@@ -123,12 +123,13 @@ def add_tags(cat: Catalog, entity: str, rows: DataFrame, tag_ids: Optional[Seque
     tags are then compared with nothing. ``small_batch`` says the caller has checked the batch's
     size (``is_small``): the existing rows are then first narrowed to the batch's entities without
     a shuffle of the tag table (see ``restrict_to``). ``entities`` holds these ids if they are known; otherwise the
-    batch is computed a second time to find them.
+    batch is computed a second time to find them. With ``per``, batch rows count once for each value of these columns,
+    which are returned as well.
     """
     id_col = f"{entity}_id"
     # Most values are their own normal form; only other spellings are shuffled beside it.
     spelt = F.when(F.col("value") != norm("value"), F.col("value"))
-    batch = rows.where(F.col("value").isNotNull()).select(id_col, "tag_id", norm("value").alias("_n"), spelt.alias("_spelt"))
+    batch = rows.where(F.col("value").isNotNull()).select(*per, id_col, "tag_id", norm("value").alias("_n"), spelt.alias("_spelt"))
     existing = cat.tag_table(entity)
     if tag_ids is not None:
         existing = existing.where(F.col("tag_id").isin([int(t) for t in tag_ids]))
@@ -137,8 +138,8 @@ def add_tags(cat: Catalog, entity: str, rows: DataFrame, tag_ids: Optional[Seque
         existing = restrict_to(existing, rows if entities is None else entities, [id_col], small=True)
     # Repeats are put together after the join, which has sorted the rows by the same key: grouping text sorts them as well.
     key = [id_col, "tag_id", "_n"]
-    return (batch.join(existing, key, "left_anti").groupBy(key).agg(F.min(F.coalesce("_spelt", "_n")).alias("value"))
-            .select(id_col, "tag_id", "value"))
+    return (batch.join(existing, key, "left_anti").groupBy(*per, *key).agg(F.min(F.coalesce("_spelt", "_n")).alias("value"))
+            .select(*per, id_col, "tag_id", "value"))
 
 
 def tag_table_rows(new_rows: DataFrame, entity: str, note_id: Column) -> DataFrame:

@@ -237,12 +237,14 @@ def start_stages(run: SyncRun) -> WorkSet:
     return WorkSet(flowcells, samples, old_mark_text)
 
 
-def listing_stages(run: SyncRun, listed: DataFrame, fc_run: DataFrame, small: Optional[bool] = None) -> None:
+def listing_stages(run: SyncRun, listed: DataFrame, fc_run: DataFrame, small: Optional[bool] = None,
+                   file_tags: Optional[DataFrame] = None) -> None:
     """Stages 3-7 for the listed files of a run's samples: register files, link, tag, store their documents.
 
     ``listed`` holds the files of each sample's latest fetch, with lanelet keys. Rejected files take no part, but for
     those that the catalog holds already: they get their document. Every row these stages add belongs to a file or
     sample of ``listed``, so one size check of it (``small``, checked here when not given) bounds all of them.
+    ``file_tags`` are the listing tags that the files lack, if they are known (see ``enrich.missing_file_tags``).
     """
     src, p = run.src, run.params
     small = is_small(listed) if small is None else small
@@ -260,8 +262,8 @@ def listing_stages(run: SyncRun, listed: DataFrame, fc_run: DataFrame, small: Op
                                                F.lit(run.note_id)))
 
     f_rows, s_rows = listing_tag_rows(run.cat(5), files, p.storage)
-    run.add(5, "file_tag", f_rows, entity="file", label="file_tag:listing",
-            tags=list(enrich.AVU_TO_FILE_TAG.values()) + [STORAGE_SEQ, SIZE], small=small, entities=ids)
+    run.add(5, "file_tag", f_rows if file_tags is None else file_tags, entity="file", label="file_tag:listing",
+            tags=list(enrich.AVU_TO_FILE_TAG.values()) + [STORAGE_SEQ, SIZE], small=small, lacking=file_tags is not None, entities=ids)
     run.add(5, "sample_tag", s_rows, entity="sample", label="sample_tag:listing",
             tags=list(enrich.AVU_TO_SAMPLE_TAG.values()), small=small)
 
@@ -386,10 +388,12 @@ def reingest_missing_json(spark: SparkSession, store: CatalogStore, src: Sources
     run = SyncRun(spark, store, src, params, run_id or new_run_id())
     run.register_note(1)
     cat = run.cat(3)
-    samples = enrich.refetch_missing_json(cat).where(F.col("id_sample_lims").isNotNull())
+    samples = run.stored("samples", enrich.refetch_missing_json(cat).where(F.col("id_sample_lims").isNotNull()))
     wanted = samples.select("id_sample_lims").distinct()
     latest = lst.latest_listed_files(src.listing.join(wanted, "id_sample_lims", "left_semi"), admitted_only=False)
     listed = stored_listing(run, latest, wanted)
-    report = store.put("reingested", enrich.missing_of_listing(cat, listed, samples, params.storage), run.run)
-    listing_stages(run, listed, enrich.attach_run(src.lims_flowcell, src.lane_metrics))
+    # Compared with the catalog once, for the report and for the stage that adds them.
+    file_tags = run.stored("missing_file_tags", enrich.missing_file_tags(cat, listed, params.storage))
+    report = store.put("reingested", enrich.missing_of_listing(cat, listed, samples, params.storage, file_tags), run.run)
+    listing_stages(run, listed, enrich.attach_run(src.lims_flowcell, src.lane_metrics), file_tags=file_tags)
     return spark.read.parquet(report)

@@ -216,3 +216,21 @@ def test_edits_take_the_rows_that_they_concern_from_each_table_once(spark):
     found = apply_edits(spark, run.store, edits, "r", "2019-01-21 00:00:00").collect()
     assert sorted((r["file_id"], r["value"], r["present"]) for r in found) == [(1, "bam", False), (1, "cram", True), (2, "bam", True)]
     assert sorted((r["file_id"], r["value"] or "") for r in run.store.read("touched_file_tag").collect()) == [(1, "BAM "), (1, "bam"), (2, "")]
+
+
+def test_what_a_listing_adds_is_counted_per_fetch_and_ids_come_before_attributes(spark):
+    cat = tiny_catalog(spark, [(1, 3576, "BAM "), (1, 1, ""), (1, 8, None), (2, 3576, "bam"), (2, RAW_JSON, "{}")])
+    path = "/seq/1/f{}.bam".format
+    # Listed files made up here: one path in two fetches, repeated and empty attributes, a new file, rejected files, no path.
+    files = [(1, "a", path(1), 5, [("type", "bam"), ("type", "Bam"), ("lane", "1"), ("lane", ""), ("other", "x")], True),
+             (2, "b", path(1), None, [("type", "cram"), ("type", "CRAM "), (None, "1")], True), (2, "b", path(2), 7, None, False),
+             (2, "b", "/seq/1/new.bam", 7, [("lane", "1"), ("lane", "1 ")], True), (2, "b", "/seq/1/no.bam", 7, None, False), (2, "b", None, 7, None, True)]
+    listed = spark.createDataFrame(files, "fetch_id long, id_sample_lims string, full_path string, size long, avus array<struct<attribute:string,value:string>>, admitted boolean")
+    samples = spark.createDataFrame([(10, "a"), (20, "b"), (21, "b"), (30, None)], "sample_id long, id_sample_lims string")
+    found = [tuple(r) for r in enrich.missing_of_listing(cat, listed, samples).collect()]
+    of_b = [(path(1), True, False, True, 1, True), (path(2), False, False, False, 0, False), ("/seq/1/new.bam", True, True, True, 3, True)]
+    assert sorted(found) == sorted([(10, path(1), True, False, True, 2, True)] + [(s, *r) for s in (20, 21) for r in of_b])
+    tags = enrich.missing_file_tags(cat, listed)
+    assert sorted((r["fetch_id"], r["tag_id"], r["value"]) for r in tags.where("file_id = 1").collect()) == [(1, 8, "5"), (1, LANE, "1"), (2, 3576, "CRAM ")]
+    analysed = tags._jdf.queryExecution().analyzed().toString()
+    assert analysed.index("Generate") < analysed.index("Join LeftOuter, (full_path")
